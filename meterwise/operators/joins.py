@@ -97,8 +97,8 @@ def grid_row_estimate(weather: DataFrame, key: str = "site_id", ts: str = "times
 def combine_data(
     targets: DataFrame,
     buildings: DataFrame,
-    weather: DataFrame,
-    offsets: DataFrame,
+    weather: DataFrame | None,
+    offsets: DataFrame | None,
     lag_vars: Sequence[str] = DEFAULT_LAG_VARS,
     max_lag: int = DEFAULT_MAX_LAG,
     measures: Sequence[str] = WEATHER_MEASURES,
@@ -111,24 +111,26 @@ def combine_data(
     training weather. Weather matches on site and an exact grid hour, so
     null or between-hour times and times outside the grid get null weather
     but still get the site's offset and local time.
+
+    Every join is a left join on a key that is unique on the right, so the
+    row count is that of ``targets``. Passing ``weather=None`` or
+    ``offsets=None`` leaves out that join and its columns, for jobs that
+    need only the reading and building side.
     """
-    grid = weather_features_grid(weather, lag_vars, max_lag, measures)
-    grid_bytes = grid_row_estimate(weather) * (8 * len(grid.columns) + 16)
-    if grid_bytes <= max_broadcast_bytes:
-        grid = F.broadcast(grid)
     enriched = join_buildings(targets, buildings)
-    enriched = enriched.join(grid, ["site_id", "timestamp"], "left")
-    enriched = add_time_segments(align_local_time(enriched, offsets))
-    weather_cols = [c for c in grid.columns if c not in ("site_id", "timestamp")]
-    front = [c for c in targets.columns]
-    return enriched.select(
-        *front,
-        *BUILDING_COLUMNS,
-        *weather_cols,
-        "hour_offset",
-        "timestamp_local",
-        *TIME_SEGMENTS,
-    )
+    weather_cols: list[str] = []
+    if weather is not None:
+        grid = weather_features_grid(weather, lag_vars, max_lag, measures)
+        grid_bytes = grid_row_estimate(weather) * (8 * len(grid.columns) + 16)
+        if grid_bytes <= max_broadcast_bytes:
+            grid = F.broadcast(grid)
+        enriched = enriched.join(grid, ["site_id", "timestamp"], "left")
+        weather_cols = [c for c in grid.columns if c not in ("site_id", "timestamp")]
+    local_cols: list[str] = []
+    if offsets is not None:
+        enriched = add_time_segments(align_local_time(enriched, offsets))
+        local_cols = ["hour_offset", "timestamp_local", *TIME_SEGMENTS]
+    return enriched.select(*targets.columns, *BUILDING_COLUMNS, *weather_cols, *local_cols)
 
 
 __all__ = [

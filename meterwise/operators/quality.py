@@ -92,12 +92,18 @@ def latest_per_key(
 def null_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Percentage of null values per column (and per group), as a long table."""
     aggs = [
-        (F.avg(F.col(c).isNull().cast("double")) * F.lit(100.0)).alias(c) for c in columns
+        (F.lit(100.0) * F.count_if(F.col(c).isNull()) / F.count(F.lit(1))).alias(c) for c in columns
     ]
     wide = df.groupBy(*by).agg(*aggs)
     return wide.unpivot(list(by), list(columns), "column_name", "null_pct")
 
 
+NARROW_REPORT_SCHEMA = (
+    "table_name string, column_name string, stored_type string, "
+    "min_value double, max_value double, narrow_type string"
+)
+
+
 def narrow_type_report(df: DataFrame, table_name: str) -> DataFrame:
     """Per numeric column: stored type, range, and the narrowest type that holds it.
 
@@ -117,17 +123,9 @@ def narrow_type_report(df: DataFrame, table_name: str) -> DataFrame:
             kind = "float"
         else:
             continue
-        rows.append((field.name, dt.simpleString().upper().replace("BIGINT", "BIGINT"), kind))
+        rows.append((field.name, dt.simpleString().upper(), kind))
     if not rows:
-        return df.sparkSession.createDataFrame([], "table_name string, column_name string, stored_type string, min_value double, max_value double, narrow_type string")
-    stored_names = {
-        "TINYINT": "TINYINT",
-        "SMALLINT": "SMALLINT",
-        "INT": "INT",
-        "BIGINT": "BIGINT",
-        "FLOAT": "FLOAT",
-        "DOUBLE": "DOUBLE",
-    }
+        return df.sparkSession.createDataFrame([], NARROW_REPORT_SCHEMA)
     aggs = []
     for name, _stored, kind in rows:
         c = F.col(name).cast("double")
@@ -137,7 +135,7 @@ def narrow_type_report(df: DataFrame, table_name: str) -> DataFrame:
     structs = []
     for name, stored, kind in rows:
         lo, hi = F.col(f"{name}__min"), F.col(f"{name}__max")
-        stored_type = stored_names.get(stored, stored)
+        stored_type = stored
         if kind == "int":
             narrow = F.when(lo.isNull(), F.lit(stored_type))
             for tname, lim in int_limits:

@@ -34,8 +34,15 @@ def combined_training_rows(
     lag_vars=DEFAULT_LAG_VARS,
     max_lag: int = DEFAULT_MAX_LAG,
     keep_received_at: bool = False,
+    with_weather: bool = True,
+    with_local_time: bool = True,
 ) -> DataFrame:
-    """Every training reading joined to building, filled weather with lags, and local time."""
+    """Every training reading joined to building, filled weather with lags, and local time.
+
+    ``with_weather=False`` or ``with_local_time=False`` leave out those joins
+    for jobs that use only reading and building columns; the rows and their
+    remaining columns are the same.
+    """
     readings = load_readings(spark, data_dir)
     if not keep_received_at:
         readings = readings.drop("received_at")
@@ -43,8 +50,8 @@ def combined_training_rows(
     return combine_data(
         readings,
         load_buildings(spark, data_dir),
-        weather,
-        site_offsets(weather),
+        weather if with_weather else None,
+        site_offsets(weather) if with_local_time else None,
         lag_vars=lag_vars,
         max_lag=max_lag,
     )
@@ -60,14 +67,14 @@ def combined_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tagged_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_training_rows(spark: SparkSession, data_dir: str, **parts) -> DataFrame:
     """Combined training rows with the faulty-meter ``problem_tag``."""
-    return tag_problems(combined_training_rows(spark, data_dir))
+    return tag_problems(combined_training_rows(spark, data_dir, **parts))
 
 
-def clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_training_rows(spark: SparkSession, data_dir: str, **parts) -> DataFrame:
     """Combined training rows of meters not known to be faulty."""
-    return tagged_training_rows(spark, data_dir).where(F.col("problem_tag") == 0).drop("problem_tag")
+    return tagged_training_rows(spark, data_dir, **parts).where(F.col("problem_tag") == 0).drop("problem_tag")
 
 
 def combine_training_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,15 +22,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "meterwise", **conf: str) -> SparkSession:
     """Create or reuse a session with the library's recommended settings.
 
-    Keyword arguments override settings, with dots written as underscores
-    replaced by the caller (``{"spark.sql.shuffle.partitions": "8"}`` style
-    keys are passed via ``**{...}``).
+    Extra settings are passed as keyword arguments keyed by their full name,
+    e.g. ``build_session("local[8]", **{"spark.sql.shuffle.partitions": "8"})``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -29,8 +29,6 @@ def write_table(
     spark = df.sparkSession
     target = path or new_table_path(spark, name)
     out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("errorifexists")
