@@ -103,6 +103,7 @@ def combine_data(
     max_lag: int = DEFAULT_MAX_LAG,
     measures: Sequence[str] = WEATHER_MEASURES,
     max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+    grid: DataFrame | None = None,
 ) -> DataFrame:
     """Model-ready rows: one per target row, with building, weather, lags and local time.
 
@@ -115,15 +116,21 @@ def combine_data(
     Every join is a left join on a key that is unique on the right, so the
     row count is that of ``targets``. Passing ``weather=None`` or
     ``offsets=None`` leaves out that join and its columns, for jobs that
-    need only the reading and building side.
+    need only the reading and building side. A precomputed ``grid`` (the
+    output of :func:`weather_features_grid`, for example a written table)
+    replaces the one built from ``weather``, as a stream does so the grid is
+    not rebuilt for every micro-batch.
     """
     enriched = join_buildings(targets, buildings)
     weather_cols: list[str] = []
-    if weather is not None:
-        grid = weather_features_grid(weather, lag_vars, max_lag, measures)
-        grid_bytes = grid_row_estimate(weather) * (8 * len(grid.columns) + 16)
-        if grid_bytes <= max_broadcast_bytes:
-            grid = F.broadcast(grid)
+    if grid is not None or weather is not None:
+        if grid is None:
+            grid = weather_features_grid(weather, lag_vars, max_lag, measures)
+            grid_bytes = grid_row_estimate(weather) * (8 * len(grid.columns) + 16)
+            if grid_bytes <= max_broadcast_bytes:
+                grid = F.broadcast(grid)
+        else:
+            grid = broadcast_if_small(grid, max_broadcast_bytes // (8 * len(grid.columns) + 16))
         enriched = enriched.join(grid, ["site_id", "timestamp"], "left")
         weather_cols = [c for c in grid.columns if c not in ("site_id", "timestamp")]
     local_cols: list[str] = []

@@ -955,6 +955,35 @@ SELECT s.split, count(p."timestamp") AS rows, min(p."timestamp") AS first_timest
 FROM (VALUES ('train'), ('holdout')) s(split) LEFT JOIN parts p USING (split) GROUP BY s.split"""
 )
 
+STREAM_DAILY_METER_MEANS_SQL = (
+    "WITH "
+    + LOADED_READINGS_CTE.strip()
+    + """
+SELECT meter, CAST("timestamp" AS DATE) AS dt, count(*) AS rows, avg(meter_reading) AS mean_reading
+FROM loaded_readings
+WHERE "timestamp" IS NOT NULL AND meter IS NOT NULL AND meter_reading IS NOT NULL
+  AND received_at <= "timestamp" + INTERVAL 604800 SECOND
+GROUP BY 1, 2"""
+)
+
+STREAM_ENRICH_READINGS_SQL = (
+    "WITH "
+    + LOADED_READINGS_CTE.strip()
+    + ",\n"
+    + LOADED_WEATHER_CTE.strip()
+    + ","
+    + _grid_ctes("tr", "train_weather")
+    + ",\ntr_lagged AS (SELECT *, "
+    + _lag_cols(_LAG3)
+    + ' FROM tr_filled WINDOW w AS (PARTITION BY site_id ORDER BY "timestamp")),'
+    + OFFSETS_CTE
+    + ","
+    + _combined_ctes("loaded_readings", "tr_lagged", _LAG3_OUT)
+    + "\nSELECT "
+    + _COMBINED_COLS.replace("meter_reading,", "meter_reading, received_at,")
+    + " FROM combined"
+)
+
 REFERENCE_SQL = {
     "site_local_hour_profile": SITE_LOCAL_HOUR_PROFILE_SQL,
     "combine_training_data": COMBINE_TRAINING_DATA_SQL,
@@ -1020,4 +1049,7 @@ REFERENCE_SQL = {
     "time_split_train": TIME_SPLIT_TRAIN_SQL,
     "time_split_holdout": TIME_SPLIT_HOLDOUT_SQL,
     "split_summary": SPLIT_SUMMARY_SQL,
+    "stream_upsert_readings": DEDUPE_READINGS_SQL,
+    "stream_daily_meter_means": STREAM_DAILY_METER_MEANS_SQL,
+    "stream_enrich_readings": STREAM_ENRICH_READINGS_SQL,
 }
