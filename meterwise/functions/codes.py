@@ -15,8 +15,16 @@ def _col(c: str | Column) -> Column:
 
 
 def decode_meter(c: str | Column, labels: Sequence[str] = METER_LABELS) -> Column:
-    """Meter code to its label; null, negative or unknown codes give null."""
-    return F.get(F.array(*[F.lit(x) for x in labels]), _col(c))
+    """Meter code to its label; null, negative or unknown codes give null.
+
+    Filters on the label are not pushed into the scan; to skip data, filter
+    the raw code first (see :func:`meter_codes`).
+    """
+    c = _col(c)
+    out = None
+    for code, label in enumerate(labels):
+        out = F.when(c == code, F.lit(label)) if out is None else out.when(c == code, F.lit(label))
+    return out
 
 
 def nan_to_null(c: str | Column) -> Column:
@@ -25,6 +33,14 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def meter_codes(names: Sequence[str], labels: Sequence[str] = METER_LABELS) -> list[int]:
+    """Stored codes of the given meter labels."""
+    unknown = [n for n in names if n not in labels]
+    if unknown:
+        raise ValueError(f"unknown meter types: {unknown}")
+    return [labels.index(n) for n in names]
+
+
 def encode_meter(c: str | Column, labels: Sequence[str] = METER_LABELS) -> Column:
     """Meter label back to its code; unknown labels give null."""
     c = _col(c)

@@ -153,37 +153,44 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] = (), points: in
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` over pairwise-complete rows.
 
-    One aggregate pass computes, for each unordered pair, the count and the
-    centred sums of squares and products over rows where both are non-null.
-    r is null when n < 2 or either column has no variance there. Returns
-    (col_a, col_b, n, r) with len(columns)^2 rows.
+    Each row emits one (pair, x, y) entry per unordered pair where both
+    values are present, inside the scan's stage; a group-by over the pairs
+    then keeps the count and the centred sums of squares and products,
+    combined map-side into one small hash table per task. The plan has four
+    aggregates whatever the number of columns. r is null when n < 2 or
+    either column has no variance there. Returns (col_a, col_b, n, r) with
+    len(columns)^2 rows.
     """
     cols = list(columns)
-    aggs = []
-    names = {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            tag = f"p{i}_{j}"
-            names[(a, b)] = names[(b, a)] = tag
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [
-                F.regr_count(y, x).alias(f"{tag}_n"),
-                F.regr_sxx(y, x).alias(f"{tag}_xx"),
-                F.regr_syy(y, x).alias(f"{tag}_yy"),
-                F.regr_sxy(y, x).alias(f"{tag}_xy"),
-            ]
-    wide = df.agg(*aggs)
-    entries = []
-    for a in cols:
-        for b in cols:
-            tag = names[(a, b)]
-            n, xx, yy, xy = (F.col(f"{tag}_{s}") for s in ("n", "xx", "yy", "xy"))
-            r = F.when((n >= 2) & (xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))
-            entries.append(
-                F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.cast("bigint").alias("n"), r.alias("r"))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("col_a"),
+                F.lit(b).alias("col_b"),
+                F.col(a).cast("double").alias("x"),
+                F.col(b).cast("double").alias("y"),
             )
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            for a, b in pairs
+        ]
+    )
+    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    x, y = F.col("x"), F.col("y")
+    stats = long.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+    )
+    swapped = stats.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", F.col("syy").alias("sxx"), F.col("sxx").alias("syy"), "sxy"
+    )
+    spark = df.sparkSession
+    everything = spark.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
+    both = everything.join(F.broadcast(stats.unionByName(swapped)), ["col_a", "col_b"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    r = F.when((n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    return both.select("col_a", "col_b", n.cast("bigint").alias("n"), r.alias("r"))
 
 
 def fit_mean_covariance(df: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:

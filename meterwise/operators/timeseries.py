@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.config import DEFAULT_MAX_LAG, PEAK_LOCAL_HOUR, WEATHER_MEASURES
-from meterwise.functions.time import hour_sequence, is_on_hour, shift_hours
+from meterwise.functions.time import epoch_micros, hour_sequence, is_on_hour, shift_hours
 
 
 def grid_bounds(df: DataFrame, ts: str = "timestamp") -> Column:
@@ -145,22 +145,25 @@ def add_lags(
 ) -> DataFrame:
     """Add ``{var}_lag_{k}`` for k = 1..max_lag, ordered by k and then variable.
 
-    A lag is the value at the same key exactly k hours earlier: the row k
-    places back, kept only when it is that many hours back, so a series
-    with gaps still lags by time, not by position.
+    A lag is the value at the same key exactly k hours earlier, null when
+    there is no row then or its value is null. Each lag is a one-row range
+    frame ``[t - k h, t - k h]`` over the time in seconds, so a series with
+    gaps still lags by time, not by position, and all lags share one sort.
     """
     if max_lag < 1:
         raise ValueError("max_lag must be at least 1")
     missing = [v for v in lag_vars if v not in df.columns]
     if missing:
         raise ValueError(f"lag variables not in the input: {missing}")
-    w = _series_window(key, ts)
+    seconds = "_epoch_seconds"
+    base = df.withColumn(seconds, (epoch_micros(ts) / 1_000_000).cast("long"))
+    order = Window.partitionBy(key).orderBy(seconds)
     lags = []
     for k in range(1, max_lag + 1):
-        exact = F.lag(ts, k).over(w) == shift_hours(F.col(ts), F.lit(-k))
+        frame = order.rangeBetween(-3600 * k, -3600 * k)
         for v in lag_vars:
-            lags.append(F.when(exact, F.lag(v, k).over(w)).alias(f"{v}_lag_{k}"))
-    return df.select(*df.columns, *lags)
+            lags.append(F.first(v).over(frame).alias(f"{v}_lag_{k}"))
+    return base.select(*df.columns, *lags)
 
 
 def site_offsets(

@@ -120,8 +120,8 @@ def daily_mean_by_floor_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_entity_vs_rest(spark: SparkSession, data_dir: str, building: int = SUSPECT_BUILDING) -> DataFrame:
     """Daily mean steam reading of one building beside that of all other buildings."""
-    rows = load_readings(spark, data_dir).where(
-        (F.col("meter") == "steam") & F.col("timestamp").isNotNull() & F.col("meter_reading").isNotNull()
+    rows = load_readings(spark, data_dir, meters=["steam"]).where(
+        F.col("timestamp").isNotNull() & F.col("meter_reading").isNotNull()
     )
     mine = F.col("building_id") == building
     return rows.groupBy(_dt()).agg(
@@ -137,7 +137,7 @@ def _ranked_top(df: DataFrame, order, k: int) -> DataFrame:
 
 def top_steam_buildings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` buildings with the highest mean steam reading, ties to the smaller id."""
-    rows = load_readings(spark, data_dir).where((F.col("meter") == "steam") & F.col("meter_reading").isNotNull())
+    rows = load_readings(spark, data_dir, meters=["steam"]).where(F.col("meter_reading").isNotNull())
     per = rows.groupBy("building_id").agg(
         F.avg("meter_reading").alias("mean_reading"), F.count(F.lit(1)).alias("readings")
     )
@@ -208,8 +208,8 @@ def site_steam_peers(spark: SparkSession, data_dir: str, building: int = SUSPECT
     """Clean steam readings of the other buildings at the suspect building's site."""
     buildings = load_buildings(spark, data_dir)
     peers = (F.col("site_id") == _suspect_site(buildings, building)) & (F.col("building_id") != building)
-    rows = tag_rows(load_readings(spark, data_dir)).where(
-        (F.col("meter") == "steam") & F.col("meter_reading").isNotNull() & (F.col("problem_tag") == 0)
+    rows = tag_rows(load_readings(spark, data_dir, meters=["steam"])).where(
+        F.col("meter_reading").isNotNull() & (F.col("problem_tag") == 0)
     )
     return semi_join_buildings(rows, buildings, peers).select("building_id", "timestamp", "meter_reading")
 
@@ -224,7 +224,7 @@ def cohort_comparison(
     """
     buildings = load_buildings(spark, data_dir)
     site = _suspect_site(buildings, building)
-    rows = load_readings(spark, data_dir).where((F.col("meter") == "steam") & F.col("meter_reading").isNotNull())
+    rows = load_readings(spark, data_dir, meters=["steam"]).where(F.col("meter_reading").isNotNull())
     rows = rows.join(broadcast_if_small(buildings.select("building_id", "site_id", "square_feet")), "building_id", "left")
     other = F.col("building_id") != building
     labels = F.array(

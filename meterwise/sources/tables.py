@@ -8,12 +8,14 @@ Parquet scan of whatever query uses it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterwise.config import WEATHER_MEASURES
-from meterwise.functions.codes import decode_meter, nan_to_null
+from meterwise.functions.codes import decode_meter, meter_codes, nan_to_null
 from meterwise.functions.time import parse_timestamp
 from meterwise.schemas import RAW_SCHEMAS
 
@@ -72,8 +74,17 @@ def type_weather(raw: DataFrame, dataset: str | None = None) -> DataFrame:
     return raw.select(*cols)
 
 
-def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_readings(read_raw(spark, data_dir, "meter_readings"))
+def load_readings(spark: SparkSession, data_dir: str, meters: Sequence[str] | None = None) -> DataFrame:
+    """Loaded readings; with ``meters``, only those meter types.
+
+    The meter filter is applied to the stored code before decoding, so it
+    reaches the Parquet scan as a pushed filter (and prunes partitions of a
+    table partitioned by meter).
+    """
+    raw = read_raw(spark, data_dir, "meter_readings")
+    if meters is not None:
+        raw = raw.where(F.col("meter").isin(meter_codes(meters)))
+    return type_readings(raw)
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ Spark's streaming aggregation state, kept in the checkpoint; its size is
 days x meters, whatever the data volume. Each micro-batch appends the
 updated running totals to a log (a replayed batch appends identical totals,
 which reading ignores), and a day is published to the final table once
-arrivals have moved past that day's last admissible arrival.
+arrivals have moved past that day's last admissible arrival, plus a slack
+for files that land slightly out of order. Should a published day still
+change (input far out of arrival order), a corrected version is published
+and readers take the latest, so the final table is never wrong for long.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ FINAL = T.StructType(
         T.StructField("dt", T.DateType()),
         T.StructField("rows", T.LongType()),
         T.StructField("mean_reading", T.DoubleType()),
+        T.StructField("_batch", T.LongType()),
     ]
 )
 
@@ -94,10 +98,10 @@ def stream_daily_meter_means(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
-        done = closed_days(latest_totals(spark, log_path), lateness_seconds, slack_seconds)
-        published = read_or_empty(spark, final_path, FINAL).select("meter", "dt")
-        fresh = means(done).join(published, ["meter", "dt"], "left_anti")
-        fresh.write.mode("append").parquet(final_path)
+        done = means(closed_days(latest_totals(spark, log_path), lateness_seconds, slack_seconds))
+        published = latest_published(read_or_empty(spark, final_path, FINAL))
+        fresh = done.join(published, ["meter", "dt", "rows", "mean_reading"], "left_anti")
+        fresh.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(final_path)
 
     query = (
         running.writeStream.outputMode("update")
@@ -110,7 +114,13 @@ def stream_daily_meter_means(
     return means(latest_totals(spark, log_path))
 
 
+def latest_published(final: DataFrame) -> DataFrame:
+    """The latest published version of each day."""
+    best = final.groupBy("meter", "dt").agg(F.max_by(F.struct("rows", "mean_reading"), "_batch").alias("v"))
+    return best.select("meter", "dt", "v.rows", "v.mean_reading")
+
+
 def published_days(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Days already published as final by the stream over ``source_dir``."""
+    """Days published as final by the stream over ``source_dir``, latest version each."""
     base = stream_root(spark, "daily_meter_means", source_dir, root)
-    return read_or_empty(spark, f"{base}/final", FINAL).dropDuplicates(["meter", "dt"])
+    return latest_published(read_or_empty(spark, f"{base}/final", FINAL))

@@ -79,3 +79,10 @@ def compare(spark_df, data_dir: str, sql: str, rel: float = 1e-7, abs_: float =
             if len(problems) > 5:
                 break
     return problems
+
+
+def same_rows(a, b, rel: float = 1e-9, abs_: float = 1e-9) -> bool:
+    """True when two row lists hold the same rows, in any order, floats within tolerance."""
+    x = sorted((tuple(_norm(v) for v in r) for r in a), key=_key)
+    y = sorted((tuple(_norm(v) for v in r) for r in b), key=_key)
+    return len(x) == len(y) and all(all(_close(p, q, rel, abs_) for p, q in zip(r, s)) for r, s in zip(x, y))
