@@ -150,47 +150,122 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] = (), points: in
     return summed.select(*by, F.col("point").cast("int").alias("point"), "y", density.alias("density"))
 
 
+_MOMENT_FIELDS = ("n", "ma", "mb", "m2a", "m2b", "cab", "mna", "mxa", "mnb", "mxb")
+
+
+def _pairwise_moments(p: int):
+    """Per-partition function: masked pairwise moments of p columns, merged over batches.
+
+    For every pair (a, b) over the rows where both are present: the count,
+    both means, both centred sums of squares, the centred co-moment and both
+    ranges. Batches are centred on their own column means before any product
+    (so large means cancel nothing) and merged with the parallel-moments
+    update. One output row per partition, holding the upper triangle.
+    """
+    iu = np.triu_indices(p)
+
+    def run(batches):
+        n = np.zeros((p, p))
+        mean = np.zeros((p, p))
+        m2 = np.zeros((p, p))
+        co = np.zeros((p, p))
+        lo = np.full((p, p), np.inf)
+        hi = np.full((p, p), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            if x.shape[0] == 0:
+                continue
+            m = ~np.isnan(x)
+            mf = m.astype(float)
+            cnt = mf.T @ mf
+            present = m.sum(axis=0)
+            shift = np.where(present > 0, np.nansum(x, axis=0) / np.maximum(present, 1), 0.0)
+            xc = np.where(m, x - shift, 0.0)
+            s1 = xc.T @ mf
+            s2 = (xc * xc).T @ mf
+            pp = xc.T @ xc
+            safe = np.maximum(cnt, 1)
+            b_mean = shift[:, None] + s1 / safe
+            b_m2 = s2 - s1 * s1 / safe
+            b_co = pp - s1 * s1.T / safe
+            for j in range(p):
+                rows = m[:, j]
+                if rows.any():
+                    sub = np.where(m[rows], x[rows], np.nan)
+                    with np.errstate(all="ignore"):
+                        lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
+                        hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+            total = n + cnt
+            tsafe = np.maximum(total, 1)
+            delta = b_mean - mean
+            mean = np.where(total > 0, mean + delta * cnt / tsafe, 0.0)
+            m2 = m2 + b_m2 + delta * delta * n * cnt / tsafe
+            co = co + b_co + delta * delta.T * n * cnt / tsafe
+            n = total
+        import pandas as pd
+
+        out = {
+            "a": iu[0].astype("int32"),
+            "b": iu[1].astype("int32"),
+            "n": n[iu],
+            "ma": mean[iu],
+            "mb": mean.T[iu],
+            "m2a": m2[iu],
+            "m2b": m2.T[iu],
+            "cab": co[iu],
+            "mna": lo[iu],
+            "mxa": hi[iu],
+            "mnb": lo.T[iu],
+            "mxb": hi.T[iu],
+        }
+        frame = pd.DataFrame(out)
+        yield frame[frame["n"] > 0]
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` over pairwise-complete rows.
 
-    Each row emits one (pair, x, y) entry per unordered pair where both
-    values are present, inside the scan's stage; a group-by over the pairs
-    then keeps the count and the centred sums of squares and products,
-    combined map-side into one small hash table per task. The plan has four
-    aggregates whatever the number of columns. r is null when n < 2 or
-    either column has no variance there. Returns (col_a, col_b, n, r) with
-    len(columns)^2 rows.
+    Each partition reduces its rows to the pairwise moments of the columns
+    (numpy matrix products over Arrow batches, see :func:`_pairwise_moments`),
+    so what leaves a task is p(p+1)/2 small rows however many rows it read.
+    Spark then merges the partitions' moments exactly, per pair, in two small
+    group-bys. r is null when n < 2 or either column is constant on the
+    pair's rows (its least and greatest values are equal). Returns (col_a,
+    col_b, n, r) with len(columns)^2 rows.
     """
     cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.col(a).cast("double").alias("x"),
-                F.col(b).cast("double").alias("y"),
-            )
-            for a, b in pairs
-        ]
+    p = len(cols)
+    schema = "a int, b int, " + ", ".join(f"{f} double" for f in _MOMENT_FIELDS)
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = values.mapInPandas(_pairwise_moments(p), schema)
+    totals = parts.groupBy("a", "b").agg(
+        F.sum("n").alias("total_n"),
+        (F.sum(F.col("n") * F.col("ma")) / F.sum("n")).alias("mean_a"),
+        (F.sum(F.col("n") * F.col("mb")) / F.sum("n")).alias("mean_b"),
+    )
+    da, db = F.col("ma") - F.col("mean_a"), F.col("mb") - F.col("mean_b")
+    merged = parts.join(totals, ["a", "b"]).groupBy("a", "b").agg(
+        F.first("total_n").alias("total_n"),
+        F.sum(F.col("m2a") + F.col("n") * da * da).alias("sxx"),
+        F.sum(F.col("m2b") + F.col("n") * db * db).alias("syy"),
+        F.sum(F.col("cab") + F.col("n") * da * db).alias("sxy"),
+        (F.min("mna") == F.max("mxa")).alias("const_a"),
+        (F.min("mnb") == F.max("mxb")).alias("const_b"),
     )
-    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    x, y = F.col("x"), F.col("y")
-    stats = long.groupBy("col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
+    swapped = merged.where(F.col("a") != F.col("b")).select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "total_n", F.col("syy").alias("sxx"), F.col("sxx").alias("syy"),
+        "sxy", F.col("const_b").alias("const_a"), F.col("const_a").alias("const_b"),
     )
-    swapped = stats.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", F.col("syy").alias("sxx"), F.col("sxx").alias("syy"), "sxy"
+    names = df.sparkSession.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)], "a int, b int, col_a string, col_b string"
     )
-    spark = df.sparkSession
-    everything = spark.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
-    both = everything.join(F.broadcast(stats.unionByName(swapped)), ["col_a", "col_b"], "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    r = F.when((n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    return both.select("col_a", "col_b", n.cast("bigint").alias("n"), r.alias("r"))
+    both = names.join(F.broadcast(merged.unionByName(swapped)), ["a", "b"], "left")
+    n = F.coalesce(F.col("total_n"), F.lit(0.0)).cast("bigint")
+    ok = (n >= 2) & ~F.col("const_a") & ~F.col("const_b") & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
+    return both.select("col_a", "col_b", n.alias("n"), r.alias("r"))
 
 
 def fit_mean_covariance(df: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
