@@ -15,6 +15,7 @@ JOBS = {
     "load_weather": loading.load_weather,
     "validate_readings": loading.validate_readings,
     "dedupe_readings": loading.dedupe_readings,
+    "zero_reading_runs": loading.zero_reading_runs,
     "narrow_types_report": loading.narrow_types_report,
     "category_levels": loading.category_levels,
     "preview_rows": loading.preview_rows,
@@ -33,6 +34,7 @@ JOBS = {
     "weather_time_coverage": weather.weather_time_coverage,
     "mahalanobis_weather": weather.mahalanobis_weather,
     "weather_features": weather.weather_features,
+    "weather_gap_runs": weather.weather_gap_runs,
     "daily_mean": profiles.daily_mean,
     "daily_mean_by_meter": profiles.daily_mean_by_meter,
     "daily_mean_by_site": profiles.daily_mean_by_site,

@@ -202,3 +202,23 @@ def site_offsets(
         F.col("hour_max_temp").cast("int").alias("hour_max_temp"),
         (F.col("hour_max_temp") - F.lit(peak_hour)).cast("int").alias("hour_offset"),
     )
+
+
+def hourly_runs(
+    df: DataFrame, keys: Sequence[str], ts: str = "timestamp", min_hours: int = 1
+) -> DataFrame:
+    """Maximal runs of consecutive whole hours per key, from rows that hold a condition.
+
+    ``df`` has at most one row per key and hour, each an hour where the
+    condition holds. Within a key, hours whose offset from their row number
+    is equal belong to one run (gaps and islands). The window is per key
+    over hourly rows, so it is bounded by the time span. Returns (keys...,
+    ``run_start``, ``run_end``, ``hours``) for runs of at least ``min_hours``.
+    """
+    hour_index = (epoch_micros(ts) / 3_600_000_000).cast("long")
+    order = Window.partitionBy(*keys).orderBy(ts)
+    tagged = df.select(*keys, ts, (hour_index - F.row_number().over(order)).alias("_run"))
+    runs = tagged.groupBy(*keys, "_run").agg(
+        F.min(ts).alias("run_start"), F.max(ts).alias("run_end"), F.count(F.lit(1)).alias("hours")
+    )
+    return runs.where(F.col("hours") >= min_hours).select(*keys, "run_start", "run_end", "hours")

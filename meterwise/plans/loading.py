@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.features import is_holiday
+from meterwise.functions.time import is_on_hour
 from meterwise.operators.quality import (
     check_readings,
     latest_per_key,
     narrow_type_report,
 )
+from meterwise.operators.timeseries import hourly_runs
 from meterwise.schemas import RAW_SCHEMAS
 from meterwise.sources.sinks import checkpointed, write_table
 from meterwise.sources.tables import (
@@ -75,6 +77,18 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(deduplicated_readings(spark, data_dir), "deduplicated_readings")
 
 
+def zero_reading_runs(spark: SparkSession, data_dir: str, min_hours: int = 2) -> DataFrame:
+    """Per building meter, runs of at least ``min_hours`` consecutive hours reading exactly 0.
+
+    Readings are first reduced to the latest delivery per building, meter and
+    whole hour; a missing hour ends a run. Long zero runs are the usual sign
+    of a meter that stopped reporting rather than a building using nothing.
+    """
+    hourly = deduplicated_readings(spark, data_dir).where(is_on_hour("timestamp"))
+    zeros = hourly.where(F.col("meter_reading") == 0)
+    return hourly_runs(zeros, ["building_id", "meter"], min_hours=min_hours)
+
+
 def narrow_types_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range and narrowest holding type of every numeric column of the five raw tables."""
     reports = [narrow_type_report(read_raw(spark, data_dir, t), t) for t in RAW_SCHEMAS]

@@ -180,17 +180,24 @@ def entity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_comparison(spark: SparkSession, data_dir: str, building: int = SUSPECT_BUILDING) -> DataFrame:
-    """Each meter type's median reading beside one building's median and mean on that meter."""
+    """Each meter type's median reading beside one building's median and mean on that meter.
+
+    Each reading is tagged with the scopes it belongs to ('all', and
+    'suspect' for the building's own rows), so both medians come from one
+    exact-quantile pass grouped by (scope, meter), and the mean from the same
+    scan.
+    """
     rows = load_readings(spark, data_dir).where(F.col("meter").isNotNull() & F.col("meter_reading").isNotNull())
-    overall = exact_quantiles(rows, "meter_reading", [0.5], ["meter"]).select(
-        "meter", F.col("value").alias("meter_median")
-    )
-    mine = rows.where(F.col("building_id") == building)
-    med = exact_quantiles(mine, "meter_reading", [0.5], ["meter"]).select("meter", F.col("value").alias("suspect_median"))
-    mean = mine.groupBy("meter").agg(F.avg("meter_reading").alias("suspect_mean"))
-    return overall.join(med, "meter", "left").join(mean, "meter", "left").select(
-        "meter", "meter_median", "suspect_median", "suspect_mean"
+    mine = F.col("building_id") == building
+    scopes = F.array(F.lit("all"), F.when(mine, F.lit("suspect")))
+    scoped = rows.select(F.explode(scopes).alias("scope"), "meter", "meter_reading").where(F.col("scope").isNotNull())
+    med = exact_quantiles(scoped, "meter_reading", [0.5], ["scope", "meter"])
+    medians = med.groupBy("meter").agg(
+        F.max(F.when(F.col("scope") == "all", F.col("value"))).alias("meter_median"),
+        F.max(F.when(F.col("scope") == "suspect", F.col("value"))).alias("suspect_median"),
     )
+    mean = rows.where(mine).groupBy("meter").agg(F.avg("meter_reading").alias("suspect_mean"))
+    return medians.join(mean, "meter", "left").select("meter", "meter_median", "suspect_median", "suspect_mean")
 
 
 def semi_join_cohort(spark: SparkSession, data_dir: str, min_sqft: int = LARGE_BUILDING_SQFT) -> DataFrame:

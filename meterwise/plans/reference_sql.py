@@ -984,6 +984,46 @@ STREAM_ENRICH_READINGS_SQL = (
     + " FROM combined"
 )
 
+ZERO_READING_RUNS_SQL = (
+    "WITH "
+    + LOADED_READINGS_CTE.strip()
+    + """,
+deduped AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY building_id, meter, "timestamp"
+                                 ORDER BY received_at DESC, meter_reading DESC NULLS LAST) AS rn
+    FROM loaded_readings WHERE "timestamp" IS NOT NULL AND meter IS NOT NULL
+  ) WHERE rn = 1
+),
+zeros AS (
+  SELECT building_id, meter, "timestamp",
+         CAST(epoch("timestamp") / 3600 AS BIGINT) - row_number() OVER (PARTITION BY building_id, meter ORDER BY "timestamp") AS g
+  FROM deduped WHERE minute("timestamp") = 0 AND second("timestamp") = 0 AND meter_reading = 0
+)
+SELECT building_id, meter, min("timestamp") AS run_start, max("timestamp") AS run_end, count(*) AS hours
+FROM zeros GROUP BY building_id, meter, g HAVING count(*) >= 2"""
+)
+
+WEATHER_GAP_RUNS_SQL = (
+    _WEATHER_ONLY
+    + _grid_ctes("tr", "train_weather")
+    + ","
+    + _grid_ctes("te", "test_weather")
+    + """,
+missing AS (
+  SELECT 'train' AS dataset, site_id, "timestamp" FROM tr_unfilled WHERE filled_in IS NULL
+  UNION ALL
+  SELECT 'test', site_id, "timestamp" FROM te_unfilled WHERE filled_in IS NULL
+),
+grouped AS (
+  SELECT *, CAST(epoch("timestamp") / 3600 AS BIGINT)
+            - row_number() OVER (PARTITION BY dataset, site_id ORDER BY "timestamp") AS g
+  FROM missing
+)
+SELECT dataset, site_id, min("timestamp") AS run_start, max("timestamp") AS run_end, count(*) AS hours
+FROM grouped GROUP BY dataset, site_id, g"""
+)
+
 REFERENCE_SQL = {
     "site_local_hour_profile": SITE_LOCAL_HOUR_PROFILE_SQL,
     "combine_training_data": COMBINE_TRAINING_DATA_SQL,
@@ -1049,6 +1089,8 @@ REFERENCE_SQL = {
     "time_split_train": TIME_SPLIT_TRAIN_SQL,
     "time_split_holdout": TIME_SPLIT_HOLDOUT_SQL,
     "split_summary": SPLIT_SUMMARY_SQL,
+    "zero_reading_runs": ZERO_READING_RUNS_SQL,
+    "weather_gap_runs": WEATHER_GAP_RUNS_SQL,
     "stream_upsert_readings": DEDUPE_READINGS_SQL,
     "stream_daily_meter_means": STREAM_DAILY_METER_MEANS_SQL,
     "stream_enrich_readings": STREAM_ENRICH_READINGS_SQL,

@@ -13,6 +13,7 @@ from meterwise.operators.quality import null_profile as null_percentages
 from meterwise.operators.stats import fit_mean_covariance, mahalanobis_sq
 from meterwise.operators.timeseries import (
     add_lags,
+    hourly_runs,
     match_grid,
     merged_grid,
     site_offsets,
@@ -131,3 +132,18 @@ def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.select(
         "dataset", "site_id", "timestamp", "precip_depth_1_hr_bin", "wind_direction_sin", "wind_direction_cos", "wind_speed_sqrt"
     )
+
+
+def weather_gap_runs(spark: SparkSession, data_dir: str, min_hours: int = 1) -> DataFrame:
+    """Per dataset and site, runs of consecutive grid hours without any observation.
+
+    These are the hours the gap fill carries forward; long runs show where
+    filled weather is furthest from a real observation.
+    """
+    parts = []
+    for dataset in ("train", "test"):
+        grid = merged_grid(load_weather_split(spark, data_dir, dataset))
+        missing = grid.where(F.col("filled_in").isNull()).select("site_id", "timestamp")
+        runs = hourly_runs(missing, ["site_id"], min_hours=min_hours)
+        parts.append(runs.select(F.lit(dataset).alias("dataset"), *runs.columns))
+    return parts[0].unionByName(parts[1])
