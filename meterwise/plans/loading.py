@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,11 +125,23 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def sample_readings(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A reproducible uniform sample of ``n`` raw readings without replacement.
 
-    Each row draws a seeded random key and the ``n`` smallest keys win; Spark
-    plans this as a per-partition top-n merged once, never a full sort.
+    Every row draws a seeded uniform key and the sample is the ``n`` rows with
+    the smallest keys. Only rows whose key falls under a threshold set ten
+    standard deviations above the expected need take part in the final
+    top-n, so each task sends a handful of rows to the merge instead of ``n``;
+    should fewer than ``n`` pass (practically never), the plain top-n over all
+    rows is used. The result is the same either way.
     """
     raw = read_raw(spark, data_dir, "meter_readings")
-    return raw.withColumn("_key", F.rand(seed)).orderBy("_key").limit(n).drop("_key")
+    keyed = raw.withColumn("_key", F.rand(seed))
+    total = raw.count()
+    if total <= n:
+        return raw
+    fraction = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
+    picked = checkpointed(keyed.where(F.col("_key") < fraction).orderBy("_key").limit(n))
+    if picked.count() < n:
+        picked = keyed.orderBy("_key").limit(n)
+    return picked.drop("_key")
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
