@@ -52,10 +52,12 @@ def semi_join_buildings(targets: DataFrame, buildings: DataFrame, predicate) ->
     return targets.join(broadcast_if_small(keep), "building_id", "left_semi")
 
 
-def align_local_time(df: DataFrame, offsets: DataFrame, ts: str = "timestamp") -> DataFrame:
+def align_local_time(
+    df: DataFrame, offsets: DataFrame, ts: str = "timestamp", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Attach ``hour_offset`` by site and ``timestamp_local = ts - hour_offset`` hours."""
     base = df.drop("hour_offset") if "hour_offset" in df.columns else df
-    off = broadcast_if_small(offsets.select("site_id", "hour_offset"))
+    off = broadcast_if_small(offsets.select("site_id", "hour_offset"), max_rows)
     out = base.join(off, "site_id", "left")
     return out.withColumn("timestamp_local", shift_hours(F.col(ts), -F.col("hour_offset")))
 
@@ -104,6 +106,7 @@ def combine_data(
     measures: Sequence[str] = WEATHER_MEASURES,
     max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     grid: DataFrame | None = None,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Model-ready rows: one per target row, with building, weather, lags and local time.
 
@@ -121,7 +124,7 @@ def combine_data(
     replaces the one built from ``weather``, as a stream does so the grid is
     not rebuilt for every micro-batch.
     """
-    enriched = join_buildings(targets, buildings)
+    enriched = join_buildings(targets, buildings, max_rows=max_broadcast_rows)
     weather_cols: list[str] = []
     if grid is not None or weather is not None:
         if grid is None:
@@ -135,7 +138,7 @@ def combine_data(
         weather_cols = [c for c in grid.columns if c not in ("site_id", "timestamp")]
     local_cols: list[str] = []
     if offsets is not None:
-        enriched = add_time_segments(align_local_time(enriched, offsets))
+        enriched = add_time_segments(align_local_time(enriched, offsets, max_rows=max_broadcast_rows))
         local_cols = ["hour_offset", "timestamp_local", *TIME_SEGMENTS]
     return enriched.select(*targets.columns, *BUILDING_COLUMNS, *weather_cols, *local_cols)
 

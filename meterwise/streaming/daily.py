@@ -4,9 +4,12 @@ A reading counts only when it arrives at most seven days after the hour it
 covers; this is decided per row from its own two times, so it never depends
 on how rows are batched. The running (count, sum) per meter and day is
 Spark's streaming aggregation state, kept in the checkpoint; its size is
-days x meters, whatever the data volume. Each micro-batch appends the
-updated running totals to a log (a replayed batch appends identical totals,
-which reading ignores), and a day is published to the final table once
+days x meters, whatever the data volume. Each micro-batch writes a full
+snapshot of the totals (the previous batch's snapshot with this batch's
+updated days replacing theirs) as its own partition, reading only that one
+previous partition, so a batch costs days x meters rows however long the
+stream has run; a replayed batch rewrites identical rows, which reading
+ignores. A day is published to the final table once
 arrivals have moved past that day's last admissible arrival, plus a slack
 for files that land slightly out of order. Should a published day still
 change (input far out of arrival order), a corrected version is published
@@ -30,9 +33,10 @@ TOTALS = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("total", T.DoubleType()),
         T.StructField("last_arrival", T.TimestampNTZType()),
-        T.StructField("_batch", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
+TOTAL_COLUMNS = ("meter", "dt", "rows", "total", "last_arrival")
 FINAL = T.StructType(
     [
         T.StructField("meter", T.StringType()),
@@ -55,11 +59,18 @@ def admissible(readings: DataFrame, lateness_seconds: int = STREAM_LATENESS_SECO
     )
 
 
-def latest_totals(spark: SparkSession, log_path: str) -> DataFrame:
-    """Per meter and day, the running totals of the latest batch that updated them."""
+def totals_at(spark: SparkSession, log_path: str, batch_id: int | None = None) -> DataFrame:
+    """Totals of every meter and day as of one batch (the latest when ``batch_id`` is None).
+
+    Reads a single partition of the snapshot log; empty before the first batch.
+    """
     log = read_or_empty(spark, log_path, TOTALS)
-    best = log.groupBy("meter", "dt").agg(F.max_by(F.struct("rows", "total", "last_arrival"), "_batch").alias("t"))
-    return best.select("meter", "dt", "t.rows", "t.total", "t.last_arrival")
+    if batch_id is None:
+        latest = log.agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            return log.select(*TOTAL_COLUMNS).limit(0)
+        batch_id = latest
+    return log.where(F.col("batch_id") == batch_id).dropDuplicates(["meter", "dt"]).select(*TOTAL_COLUMNS)
 
 
 def means(totals: DataFrame) -> DataFrame:
@@ -97,8 +108,12 @@ def stream_daily_meter_means(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
-        done = means(closed_days(latest_totals(spark, log_path), lateness_seconds, slack_seconds))
+        updated = batch.select(*TOTAL_COLUMNS)
+        previous = totals_at(spark, log_path, batch_id - 1)
+        kept = previous.join(updated.select("meter", "dt"), ["meter", "dt"], "left_anti")
+        snapshot = kept.unionByName(updated).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        snapshot.write.mode("append").partitionBy("batch_id").parquet(log_path)
+        done = means(closed_days(totals_at(spark, log_path, batch_id), lateness_seconds, slack_seconds))
         published = latest_published(read_or_empty(spark, final_path, FINAL))
         fresh = done.join(published, ["meter", "dt", "rows", "mean_reading"], "left_anti")
         fresh.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(final_path)
@@ -111,7 +126,7 @@ def stream_daily_meter_means(
         .start()
     )
     query.awaitTermination()
-    return means(latest_totals(spark, log_path))
+    return means(totals_at(spark, log_path))
 
 
 def latest_published(final: DataFrame) -> DataFrame:

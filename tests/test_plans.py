@@ -42,3 +42,27 @@ def test_steam_filter_reaches_reading_scan(spark, small_dir):
     text = plan_text(profiles.top_steam_buildings(spark, small_dir))
     assert "PushedFilters: [IsNotNull(meter), EqualTo(meter,2)]" in text
     assert "ReadSchema: struct<building_id:bigint,meter:int,meter_reading:double>" in text
+
+
+def test_shuffle_joins_give_the_broadcast_result(spark, small_dir):
+    from compare import same_rows
+
+    from meterwise.operators.joins import combine_data
+    from meterwise.operators.timeseries import site_offsets
+    from meterwise.sources.tables import load_buildings, load_readings, load_weather_split
+
+    readings = load_readings(spark, small_dir)
+    weather = load_weather_split(spark, small_dir, "train")
+    parts = (readings, load_buildings(spark, small_dir), weather, site_offsets(weather))
+    broadcast = combine_data(*parts).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = combine_data(*parts, max_broadcast_bytes=0, max_broadcast_rows=0)
+        text = plan_text(shuffled)
+        rows = shuffled.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+    assert same_rows(broadcast, rows)
