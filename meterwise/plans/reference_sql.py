@@ -619,8 +619,8 @@ q AS (
 ),
 f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
 SELECT {g}f.n, f.q1, f.median, f.q3,
-       min(s.{value}) FILTER (WHERE s.{value} BETWEEN f.lo AND f.hi) AS whisker_low,
-       max(s.{value}) FILTER (WHERE s.{value} BETWEEN f.lo AND f.hi) AS whisker_high,
+       CAST(min(s.{value}) FILTER (WHERE s.{value} BETWEEN f.lo AND f.hi) AS DOUBLE) AS whisker_low,
+       CAST(max(s.{value}) FILTER (WHERE s.{value} BETWEEN f.lo AND f.hi) AS DOUBLE) AS whisker_high,
        count(*) FILTER (WHERE s.{value} < f.lo OR s.{value} > f.hi) AS outliers
 FROM {source} s JOIN f {join}
 GROUP BY {g}f.n, f.q1, f.median, f.q3"""
@@ -902,7 +902,7 @@ def _correlation(source: str, cols: list[str]) -> str:
     for a in cols:
         for b in cols:
             parts.append(
-                f"SELECT '{a}' AS col_a, '{b}' AS col_b, regr_count({b}, {a}) AS n, "
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST(regr_count({b}, {a}) AS BIGINT) AS n, "
                 f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
                 f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS r FROM {source}"
             )

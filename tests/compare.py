@@ -11,14 +11,30 @@ import duckdb
 TABLES = ("buildings", "meter_readings", "meter_requests", "weather_train", "weather_test")
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+# Spark type names and the DuckDB type names of the same values.
+SPARK_TO_DUCKDB = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "smallint": "SMALLINT",
+    "tinyint": "TINYINT",
+    "double": "DOUBLE",
+    "float": "FLOAT",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "array<string>": "VARCHAR[]",
+}
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple], list[str]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    rel = con.sql(sql)
+    types = [str(t) for t in rel.types]
+    cols = list(rel.columns)
+    return cols, rel.fetchall(), types
 
 
 def _norm(v):
@@ -62,11 +78,14 @@ def _close(a, b, rel: float, abs_: float) -> bool:
 
 def compare(spark_df, data_dir: str, sql: str, rel: float = 1e-7, abs_: float = 1e-9) -> list[str]:
     """Differences between the Spark result and the SQL result; empty when they agree."""
-    cols, ref = duckdb_rows(data_dir, sql)
+    cols, ref, types = duckdb_rows(data_dir, sql)
     problems = []
     if [c.lower() for c in cols] != [c.lower() for c in spark_df.columns]:
         problems.append(f"columns differ: spark {spark_df.columns} sql {cols}")
         return problems
+    for (name, spark_type), sql_type in zip(spark_df.dtypes, types):
+        if SPARK_TO_DUCKDB.get(spark_type, spark_type) != sql_type:
+            problems.append(f"type of {name}: spark {spark_type} sql {sql_type}")
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     want = [tuple(_norm(v) for v in r) for r in ref]
     if len(got) != len(want):
