@@ -9,6 +9,7 @@ JOBS = {
     "site_local_hour_profile": combined.site_local_hour_profile,
     "combine_training_data": combined.combine_training_data,
     "combine_test_data": combined.combine_test_data,
+    "forecast_request_coverage": combined.forecast_request_coverage,
     "load_readings": loading.load_readings,
     "load_requests": loading.load_requests,
     "load_buildings": loading.load_buildings,

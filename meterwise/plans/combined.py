@@ -100,3 +100,24 @@ def site_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("air_temperature_lag_1").alias("mean_air_temperature_lag_1"),
         )
     )
+
+
+def forecast_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building meter of the test requests, how many requests each input covers.
+
+    Counts requests with a parsed time, a known building (site), a learned
+    clock offset for that site and a filled test-weather hour; a request
+    lacking any of these gets nulls in the combined test table, so this shows
+    where forecasts will run on missing inputs. One aggregate over the
+    combined test rows.
+    """
+    rows = combined_test_rows(spark, data_dir)
+    return rows.groupBy("building_id", "meter").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("timestamp").alias("with_time"),
+        F.count("site_id").alias("with_site"),
+        F.count("hour_offset").alias("with_offset"),
+        F.count_if(F.col("air_temperature").isNotNull() | F.col("wind_speed").isNotNull() | F.col("precip_depth_1_hr").isNotNull()).alias(
+            "with_weather"
+        ),
+    )

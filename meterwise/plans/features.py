@@ -136,9 +136,11 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model feature table of the combined training rows, all nine derivations on.
 
     ``building_id`` is kept as the row's label column for encoders; the
-    meter, target and time columns are dropped, as for model input.
+    meter, target and time columns are dropped, as for model input. The
+    combined rows are checkpointed first, so the range pass that narrows the
+    types and the output read the same materialised rows.
     """
-    rows = combined_training_rows(spark, data_dir)
+    rows = checkpointed(combined_training_rows(spark, data_dir))
     return FeaturePreprocessor().transform(rows)
 
 

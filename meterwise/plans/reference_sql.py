@@ -984,6 +984,15 @@ STREAM_ENRICH_READINGS_SQL = (
     + " FROM combined"
 )
 
+FORECAST_REQUEST_COVERAGE_SQL = (
+    COMBINE_TEST_DATA_SQL.split("\nSELECT row_id, ")[0]
+    + """
+SELECT building_id, meter, count(*) AS requests, count("timestamp") AS with_time, count(site_id) AS with_site,
+       count(hour_offset) AS with_offset,
+       count(*) FILTER (WHERE air_temperature IS NOT NULL OR wind_speed IS NOT NULL OR precip_depth_1_hr IS NOT NULL) AS with_weather
+FROM combined GROUP BY building_id, meter"""
+)
+
 ZERO_READING_RUNS_SQL = (
     "WITH "
     + LOADED_READINGS_CTE.strip()
@@ -1090,6 +1099,7 @@ REFERENCE_SQL = {
     "time_split_holdout": TIME_SPLIT_HOLDOUT_SQL,
     "split_summary": SPLIT_SUMMARY_SQL,
     "zero_reading_runs": ZERO_READING_RUNS_SQL,
+    "forecast_request_coverage": FORECAST_REQUEST_COVERAGE_SQL,
     "weather_gap_runs": WEATHER_GAP_RUNS_SQL,
     "stream_upsert_readings": DEDUPE_READINGS_SQL,
     "stream_daily_meter_means": STREAM_DAILY_METER_MEANS_SQL,
