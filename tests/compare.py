@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference over the same raw tables."""
+"""Compare a Spark result with the result of a DuckDB statement over the same raw tables."""
 
 from __future__ import annotations
 
