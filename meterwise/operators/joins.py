@@ -38,12 +38,56 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 200_000, seed: int = 7) -> list:
+    """Keys holding at least ``share`` of the rows, estimated from a bounded sample.
+
+    At most 1/share keys can qualify, so the list that reaches the driver is
+    bounded whatever the data size.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    sampled = df.select(key).sample(fraction=min(1.0, sample_rows / total), seed=seed)
+    counts = sampled.where(F.col(key).isNotNull()).groupBy(key).count()
+    n = sampled.count()
+    rows = counts.where(F.col("count") >= F.lit(share * max(n, 1))).collect()
+    return [r[key] for r in rows]
+
+
+def salted_left_join(
+    big: DataFrame, dim: DataFrame, key: str, hot: Sequence, salts: int = 32
+) -> DataFrame:
+    """Left join by ``key`` that spreads each hot key over ``salts`` partitions.
+
+    Rows of hot keys get a salt from a hash of the whole row (deterministic,
+    so a recomputed task gives the same split); only the hot keys' dimension
+    rows are copied once per salt; every other key keeps salt 0. The join is
+    then on (key, salt), so no task receives all rows of a hot key.
+    """
+    if not hot:
+        return big.join(dim, key, "left")
+    is_hot = F.col(key).isin(list(hot))
+    salted = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0)
+    )
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)).cast("array<bigint>"))
+    spread = dim.withColumn("_salt", F.explode(copies.cast("array<bigint>")))
+    return salted.join(spread, [key, "_salt"], "left").drop("_salt")
+
+
 def join_buildings(
     targets: DataFrame, buildings: DataFrame, columns: Sequence[str] = BUILDING_COLUMNS, max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """Left join of building attributes by ``building_id``; unknown buildings get nulls."""
+    """Left join of building attributes by ``building_id``; unknown buildings get nulls.
+
+    A building table proven small is broadcast. A larger one is joined by
+    shuffle, with the readings of buildings that hold a large share of all
+    rows salted over several partitions (see :func:`salted_left_join`).
+    """
     dim = buildings.select("building_id", *columns)
-    return targets.join(broadcast_if_small(dim, max_rows), "building_id", "left")
+    if has_at_most(dim, max_rows):
+        return targets.join(F.broadcast(dim), "building_id", "left")
+    return salted_left_join(targets, dim, "building_id", hot_keys(targets, "building_id"))
 
 
 def semi_join_buildings(targets: DataFrame, buildings: DataFrame, predicate) -> DataFrame:
@@ -96,6 +140,28 @@ def grid_row_estimate(weather: DataFrame, key: str = "site_id", ts: str = "times
     return int(row["keys"]) * days * 24
 
 
+def join_grid_by_shuffle(rows: DataFrame, grid: DataFrame, spread: int = 1024) -> DataFrame:
+    """Left join of rows to the weather grid on (site_id, timestamp) by shuffle.
+
+    Rows with a null site or time can never match a grid hour, but a null key
+    would send all of them to one partition. They get sentinel keys instead,
+    spread over ``spread`` values by a hash of the row, that no grid cell can
+    have (a site id near the bottom of the BIGINT range, a time in year 1).
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(spread))
+    year_one = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    keyed = rows.withColumns(
+        {
+            "_site_key": F.coalesce(F.col("site_id"), F.lit(-(2**62)) - bucket),
+            "_hour_key": F.coalesce(
+                F.col("timestamp"), year_one + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), bucket.cast("int"))
+            ),
+        }
+    )
+    cells = grid.withColumnRenamed("site_id", "_site_key").withColumnRenamed("timestamp", "_hour_key")
+    return keyed.join(cells, ["_site_key", "_hour_key"], "left").drop("_site_key", "_hour_key")
+
+
 def combine_data(
     targets: DataFrame,
     buildings: DataFrame,
@@ -129,12 +195,13 @@ def combine_data(
     if grid is not None or weather is not None:
         if grid is None:
             grid = weather_features_grid(weather, lag_vars, max_lag, measures)
-            grid_bytes = grid_row_estimate(weather) * (8 * len(grid.columns) + 16)
-            if grid_bytes <= max_broadcast_bytes:
-                grid = F.broadcast(grid)
+            small = grid_row_estimate(weather) * (8 * len(grid.columns) + 16) <= max_broadcast_bytes
+        else:
+            small = has_at_most(grid, max_broadcast_bytes // (8 * len(grid.columns) + 16))
+        if small:
+            enriched = enriched.join(F.broadcast(grid), ["site_id", "timestamp"], "left")
         else:
-            grid = broadcast_if_small(grid, max_broadcast_bytes // (8 * len(grid.columns) + 16))
-        enriched = enriched.join(grid, ["site_id", "timestamp"], "left")
+            enriched = join_grid_by_shuffle(enriched, grid)
         weather_cols = [c for c in grid.columns if c not in ("site_id", "timestamp")]
     local_cols: list[str] = []
     if offsets is not None:

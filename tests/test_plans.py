@@ -65,4 +65,5 @@ def test_shuffle_joins_give_the_broadcast_result(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+    assert "xxhash64" in text
     assert same_rows(broadcast, rows)
