@@ -15,7 +15,9 @@ data per task. Instead:
    (group, bucket), to find the value at that rank exactly.
 
 The approximate cut points only spread the work; the answer is exact
-whatever they are. Group columns must be of low cardinality (types,
+whatever they are. A sorted bucket holds about 1/``buckets`` of a group's
+distinct values; raise ``buckets`` for groups with billions of distinct
+values (each distinct value is compared with every cut point). Group columns must be of low cardinality (types,
 cohorts, features): per-group tables of a few hundred rows are broadcast.
 """
 
@@ -155,6 +157,7 @@ def quantile_edges(
     bins: int | Mapping[str, int],
     by: Sequence[str] = (),
     merge_equal: bool = True,
+    buckets: int = 32,
 ) -> DataFrame:
     """Bin edges at fractions j/bins, j = 0..bins, with equal edges merged.
 
@@ -165,7 +168,7 @@ def quantile_edges(
         fractions = {g: bin_fractions(b) for g, b in bins.items()}
     else:
         fractions = bin_fractions(bins)
-    q = exact_quantiles(df, value, fractions, by)
+    q = exact_quantiles(df, value, fractions, by, buckets=buckets)
     if merge_equal:
         q = q.groupBy(*by, "value").agg(F.min("fraction").alias("fraction"))
     w = Window.partitionBy(*by).orderBy("value") if by else Window.orderBy("value")

@@ -84,7 +84,7 @@ def fixed_histogram(
     )
 
 
-def box_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def box_summary(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = 32) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier counts per group.
 
     Quartiles interpolate at position q*(n-1); whiskers are the least and
@@ -93,7 +93,7 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     whisker_high, outliers).
     """
     by = list(by)
-    q = exact_quantiles(df, value, [0.25, 0.5, 0.75], by)
+    q = exact_quantiles(df, value, [0.25, 0.5, 0.75], by, buckets=buckets)
     keys = by or ["_k"]
     if not by:
         q = q.withColumn("_k", F.lit(0))
