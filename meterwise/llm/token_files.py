@@ -91,7 +91,7 @@ def write_token_files(
     """Encode ``docs`` (doc_id, text) into files under ``root`` and list them: part, path, n_docs, n_tokens, start.
 
     ``start`` is the number of ids in all earlier parts. Null text is empty and gives the end id alone; rows with
-    equal ids all count, ordered by text, and null ids come first. No rows give no files. Without ``root`` a new
+    equal ids all count, in the order of a hash of their text, and null ids come first. No rows give no files. Without ``root`` a new
     folder under the session's shared one is used; it must be storage that pyarrow can open from every executor.
     """
     spark = docs.sparkSession
@@ -146,8 +146,9 @@ def write_token_files(
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange(parts, "doc_id", "text")
-        .sortWithinPartitions("doc_id", "text")
+        .withColumn("tie", F.xxhash64("text"))  # a small key: Spark samples the keys to set the ranges
+        .repartitionByRange(parts, "doc_id", "tie")
+        .sortWithinPartitions("doc_id", "tie", "text")
     )
     written = ordered.mapInArrow(write, "part long, path string, n_docs long, n_tokens long").collect()  # a row a part
     rows, start = [], 0
