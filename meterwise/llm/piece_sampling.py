@@ -27,10 +27,10 @@ from meterwise.llm.words import mix
 _LONGEST = 24
 _WORDS = re.compile(rf" {{1,16}}(?= )| ?[^ \n]{{1,{_LONGEST - 1}}}|[ \n]")
 #: Characters sampled together, and where a longer text may be cut.
-_TOGETHER = 1 << 20
+_TOGETHER = 1 << 18
 _CUT = re.compile(r"(?<=[^ ]) ")
 #: Words remembered at once.
-_CAPACITY = 300_000
+_CAPACITY = 150_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Ids from here on stand for characters that only bytes can write.
 _RARE = 1 << 24
@@ -247,8 +247,8 @@ def sample_pieces(docs: DataFrame, key: str = "doc_id", seed: int = 0, alpha: fl
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = piece_sampler(model, alpha)
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 200):
+                batch = whole.slice(at, 200)
                 keys = batch["_key"].to_numpy().view(np.uint64)
                 pieces = _sample_rows(sampler, keys, batch["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), pieces], schema.names)
