@@ -85,6 +85,8 @@ def join_buildings(
     rows salted over several partitions (see :func:`salted_left_join`).
     """
     dim = buildings.select("building_id", *columns)
+    if targets.isStreaming:  # each micro-batch is bounded, and a stream's rows can't be counted ahead
+        return targets.join(dim, "building_id", "left")
     if has_at_most(dim, max_rows):
         return targets.join(F.broadcast(dim), "building_id", "left")
     return salted_left_join(targets, dim, "building_id", hot_keys(targets, "building_id"))

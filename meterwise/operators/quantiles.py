@@ -120,6 +120,9 @@ def exact_quantiles(
     targets = sizes.select(*keys, "n", F.explode(_fraction_array(fractions, keys)).alias("fraction")).withColumn(
         "_pos", F.col("fraction") * (F.col("n") - 1)
     )
+    # a fraction such as 0.7 may miss a whole position by the rounding of doubles
+    whole = F.round("_pos")
+    targets = targets.withColumn("_pos", F.when(F.abs(F.col("_pos") - whole) <= 4e-16 * F.col("n"), whole).otherwise(F.col("_pos")))
     targets = targets.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
     ranks = (
         targets.select(*keys, F.col("_lo").alias("_rank"))

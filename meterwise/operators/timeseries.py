@@ -178,7 +178,7 @@ def site_offsets(
 
     ``hour_offset = hour_max_temp - peak_hour``, not wrapped. With
     ``ties='first'`` the earliest tied hour wins; with ``ties='all'`` every
-    tied hour is a row. Sites without any temperature give no row. The
+    tied hour is a row. Means are exact decimals, so ties never hang on the order of summation. Sites without any temperature give no row. The
     work is one partial aggregate to (site, hour) and a window over at most
     24 rows per site.
     """
@@ -187,7 +187,7 @@ def site_offsets(
     hourly = (
         weather.where(F.col(ts).isNotNull())
         .groupBy(key, F.hour(ts).alias("hour_max_temp"))
-        .agg(F.avg(temperature).alias("_mean"))
+        .agg(F.avg(F.col(temperature).try_cast("decimal(24,10)")).alias("_mean"))
         .where(F.col("_mean").isNotNull())
     )
     w = Window.partitionBy(key)

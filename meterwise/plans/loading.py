@@ -125,20 +125,23 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def sample_readings(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A reproducible uniform sample of ``n`` raw readings without replacement.
 
-    Every row draws a seeded uniform key and the sample is the ``n`` rows with
-    the smallest keys. Only rows whose key falls under a threshold set ten
-    standard deviations above the expected need take part in the final
-    top-n, so each task sends a handful of rows to the merge instead of ``n``;
-    should fewer than ``n`` pass (practically never), the plain top-n over all
-    rows is used. The result is the same either way.
+    Every row's key is a seeded hash of its values, and the sample is the ``n``
+    rows with the smallest keys, so neither files nor partitions change it.
+    Exact repeats share a key and are drawn together. Only rows whose key falls
+    under a threshold set ten standard deviations above the expected need take
+    part in the final top-n, so each task sends a handful of rows to the merge
+    instead of ``n``; should fewer than ``n`` pass (practically never, unless
+    most rows are repeats), the plain top-n over all rows is used. The result is
+    the same either way.
     """
     raw = read_raw(spark, data_dir, "meter_readings")
-    keyed = raw.withColumn("_key", F.rand(seed))
+    keyed = raw.withColumn("_key", F.xxhash64(F.lit(seed), F.to_json(F.struct(*raw.columns))))
     total = raw.count()
     if total <= n:
         return raw
     fraction = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
-    picked = checkpointed(keyed.where(F.col("_key") < fraction).orderBy("_key").limit(n))
+    limit = min(int(fraction * 2**64) - 2**63, 2**63 - 1)
+    picked = checkpointed(keyed.where(F.col("_key") < limit).orderBy("_key").limit(n))
     if picked.count() < n:
         picked = keyed.orderBy("_key").limit(n)
     return picked.drop("_key")

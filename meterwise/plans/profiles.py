@@ -19,7 +19,7 @@ from meterwise.operators.quality import problem_predicate, problem_share as shar
 from meterwise.operators.quality import tag_problems as tag_rows
 from meterwise.operators.quantiles import approx_quantiles, exact_quantiles
 from meterwise.operators.stats import box_summary
-from meterwise.plans.combined import clean_training_rows, combined_training_rows, tagged_training_rows
+from meterwise.plans.combined import clean_training_rows, tagged_training_rows
 from meterwise.sources.tables import load_buildings, load_readings
 
 
@@ -34,7 +34,7 @@ def _daily_mean(rows: DataFrame, *keys) -> DataFrame:
 
 def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean reading and mean log1p reading per UTC date."""
-    rows = combined_training_rows(spark, data_dir, with_weather=False, with_local_time=False)
+    rows = load_readings(spark, data_dir)
     r = F.col("meter_reading")
     return (
         rows.where(F.col("timestamp").isNotNull())
@@ -49,7 +49,7 @@ def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_mean_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and UTC date, the mean reading over all rows and over clean rows, in one pass."""
-    rows = combined_training_rows(spark, data_dir, with_weather=False, with_local_time=False)
+    rows = load_readings(spark, data_dir)
     clean = ~problem_predicate()
     return (
         rows.where(F.col("meter").isNotNull() & F.col("timestamp").isNotNull())

@@ -9,6 +9,7 @@ folder (a laptop or a test) does the library pick a fresh one of its own.
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -40,18 +41,23 @@ def build_session(master: str | None = None, app_name: str = "meterwise", **conf
     return builder.getOrCreate()
 
 
+def configured_dir(spark: SparkSession) -> str | None:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a fresh local one only when unset."""
+    """The session's checkpoint folder; a fresh local one when unset, which only a local session may use."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
+    configured = configured_dir(spark)
     if configured:
         sc.setCheckpointDir(configured)
     else:
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="meterwise-")
         log.warning("spark.checkpoint.dir is unset; using %s for this session", configured)
         sc.setCheckpointDir(configured)

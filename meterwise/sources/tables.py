@@ -119,8 +119,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read a CSV with a header and bind its columns to ``schema`` by name.
 
     Every field is read as text and converted with ``try_cast``, so a bad
-    value becomes null instead of failing the job. Integers go through
-    double first, so text such as ``2008.0`` still reads as 2008; ``NaN``
+    value becomes null instead of failing the job. Integers
+    are read exactly, and text such as ``2008.0`` as 2008; ``NaN``
     text in a floating column becomes null.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
@@ -134,7 +134,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
         dt = field.dataType
         if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             d = c.try_cast("double")
-            val = F.when(d == F.floor(d), d).try_cast(dt)
+            val = F.coalesce(c.try_cast(dt), F.when(d == F.floor(d), d).try_cast(dt))
         elif isinstance(dt, (T.FloatType, T.DoubleType)):
             val = nan_to_null(c.try_cast(dt))
         elif isinstance(dt, T.StringType):
