@@ -111,15 +111,15 @@ def _count(blocks: DataFrame, groups: int) -> DataFrame:
                 totals[r["role"], which[a:b]] += np.frombuffer(r["counts"], np.uint32)
         number = group[0].as_py()
         for r, a, b in zip(rows, at, at[1:], strict=False):
-            yield answer(r["block"], number, totals[0, which[a:b]].tobytes(), totals[1, which[a:b]].tobytes(), 0)
+            yield answer(r["block"], r["role"], number, totals[0, which[a:b]].tobytes(), totals[1, which[a:b]].tobytes(), 0)
         if number % 2 == 0:
-            yield answer(-1, number, b"", b"", int((totals.sum(axis=0) > 0).sum()))
+            yield answer(-1, -1, number, b"", b"", int((totals.sum(axis=0) > 0).sum()))
 
-    def answer(block: int, group: int, fit: bytes, tune: bytes, distinct: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"block": [block], "group": [group], "fit": [fit], "tune": [tune], "distinct": [distinct]})
+    def answer(block: int, role: int, group: int, fit: bytes, tune: bytes, distinct: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"block": [block], "role": [role], "group": [group], "fit": [fit], "tune": [tune], "distinct": [distinct]})
 
     sent = blocks.mapInArrow(send, "group long, block long, role long, keys binary, counts binary")
-    return sent.groupBy("group").applyInArrow(total, "block long, group long, fit binary, tune binary, distinct long")
+    return sent.groupBy("group").applyInArrow(total, "block long, role long, group long, fit binary, tune binary, distinct long")
 
 
 def _bounds(groups: int) -> np.ndarray:
@@ -193,8 +193,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return pa.table({"code": kinds, "n": counts})
 
     def by_block(where: str) -> object:
-        chosen = blocks.where(where)
-        return chosen.groupBy("block").cogroup(answers.where("block != -1").join(chosen.select("block"), "block", "left_semi").groupBy("block"))
+        return blocks.where(where).groupBy("block").cogroup(answers.where("block != -1").where(where).groupBy("block"))
 
     # ratios are kept in steps, so the number of kinds is bounded whatever the number of words
     kinds = by_block(f"role = {TUNE}").applyInArrow(tally, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
