@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterwise.plans import combined, features, loading, profiles, splits, weather
+from meterwise.plans import combined, features, loading, model_inputs, profiles, splits, weather
 from meterwise.streaming import daily, enrich, upsert
 
 JOBS = {
@@ -66,6 +66,10 @@ JOBS = {
     "feature_roles": features.feature_roles,
     "categorical_labels": features.categorical_labels,
     "build_features": features.build_features,
+    "build_test_features": model_inputs.build_test_features,
+    "select_features": model_inputs.select_features,
+    "daily_mean_by_feature_bin": model_inputs.daily_mean_by_feature_bin,
+    "meter_reading_outliers": model_inputs.meter_reading_outliers,
     "quantile_bin_edges": features.quantile_bin_edges,
     "approx_quantile_bin_edges": features.approx_quantile_bin_edges,
     "feature_histograms": features.feature_histograms,
