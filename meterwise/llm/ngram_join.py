@@ -63,11 +63,14 @@ def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
 
     parts = docs.select("text").mapInArrow(count, "segment long, counts binary")
     rows = parts.groupBy("segment").applyInArrow(total, "segment long, counts binary").toLocalIterator()
-    counts = np.zeros(_SLOTS, np.float64)
+    counts = np.zeros(_SLOTS, np.float32)
     for segment, data in rows:  # a fixed number of segments
         counts[segment : segment + _SEGMENT] = np.frombuffer(data, np.uint64)
     usual = 2 * max(1.0, float(np.median(counts)))
-    return np.where(counts < usual, 0, np.log2(np.maximum(counts, 1) / usual).astype(int) + 1).astype(np.uint8)
+    levels = np.zeros(_SLOTS, np.uint8)
+    frequent = np.flatnonzero(counts >= usual)
+    levels[frequent] = np.log2(counts[frequent] / usual).astype(np.uint8) + 1
+    return levels
 
 
 def prefix(found: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
