@@ -3,10 +3,10 @@
 Join strategy. A dimension is broadcast only after a bounded check of its
 size (``limit(n + 1).count()`` or a row estimate from the grid's shape), so
 the readings are then scanned once with no shuffle at all. A dimension
-above the bound is joined by shuffle, where adaptive execution splits the
-partitions of hot keys (one building may hold a large share of all
-readings). Per-site weather windows run before the join, on the small
-weather grid, never on reading-level rows.
+above the bound is joined by shuffle, with the rows of hot buildings spread
+over several tasks. Site clock offsets are joined to the buildings first, so
+the readings need no join of their own by site for them. Per-site weather
+windows run on the small weather grid, never on reading-level rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from meterwise.config import DEFAULT_LAG_VARS, DEFAULT_MAX_LAG, WEATHER_MEASURES
 from meterwise.functions.time import shift_hours, weekday
 from meterwise.operators.timeseries import add_lags, fill_weather, hourly_grid
+from meterwise.sources.sinks import checkpointed
 
 BUILDING_COLUMNS = ("site_id", "primary_use", "square_feet", "year_built", "floor_count")
 TIME_SEGMENTS = ("month", "dayofweek", "hour")
@@ -38,74 +39,67 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 200_000, seed: int = 7) -> list:
-    """Keys holding at least ``share`` of the rows, estimated from a bounded sample.
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = 4_000_000, max_keys: int = 100_000) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows, each with the number of tasks (``_salts``) to spread it over.
 
-    At most 1/share keys can qualify, so the list that reaches the driver is
-    bounded whatever the data size.
+    One count per key, combined map-side. The largest ``max_keys`` are returned, so the table can be broadcast;
+    a key left out is only joined in fewer, larger tasks.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    sampled = df.select(key).sample(fraction=min(1.0, sample_rows / total), seed=seed)
-    counts = sampled.where(F.col(key).isNotNull()).groupBy(key).count()
-    n = sampled.count()
-    rows = counts.where(F.col("count") >= F.lit(share * max(n, 1))).collect()
-    return [r[key] for r in rows]
-
-
-def salted_left_join(
-    big: DataFrame, dim: DataFrame, key: str, hot: Sequence, salts: int = 32
-) -> DataFrame:
-    """Left join by ``key`` that spreads each hot key over ``salts`` partitions.
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    largest = counts.where(F.col("_n") > rows_per_task).orderBy(F.desc("_n"), key).limit(max_keys)
+    return checkpointed(largest.select(key, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_salts")))
 
-    Rows of hot keys get a salt from a hash of the whole row (deterministic,
-    so a recomputed task gives the same split); only the hot keys' dimension
-    rows are copied once per salt; every other key keeps salt 0. The join is
-    then on (key, salt), so no task receives all rows of a hot key.
-    """
-    if not hot:
-        return big.join(dim, key, "left")
-    is_hot = F.col(key).isin(list(hot))
-    salted = big.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0)
-    )
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)).cast("array<bigint>"))
-    spread = dim.withColumn("_salt", F.explode(copies.cast("array<bigint>")))
-    return salted.join(spread, [key, "_salt"], "left").drop("_salt")
 
+def salted_left_join(big: DataFrame, dim: DataFrame, key: str, rows_per_task: int = 4_000_000) -> DataFrame:
+    """Left join by ``key`` in which no task receives all rows of a hot key.
 
-def join_buildings(
-    targets: DataFrame, buildings: DataFrame, columns: Sequence[str] = BUILDING_COLUMNS, max_rows: int = BROADCAST_MAX_ROWS
+    Rows of a hot key get a salt from a hash of the whole row (deterministic, so a recomputed task gives the same
+    split), out of as many as its share of the rows asks for; the key's ``dim`` rows are copied once per salt. Rows
+    without a key match nothing and are spread as well. Every other key keeps salt 0.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    salts = F.lit(1)
+    hot = hot_keys(big, key, rows_per_task)
+    if not hot.isEmpty():
+        hot = F.broadcast(hot)
+        big, dim = big.join(hot, key, "left"), dim.join(hot, key, "left")
+        salts = F.coalesce("_salts", F.lit(1))
+    spread = F.when(F.col(key).isNull(), F.lit(1024)).otherwise(salts)
+    salted = big.withColumn("_salt", F.pmod(row_hash, spread).cast("int")).drop("_salts")
+    copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_by_building(
+    targets: DataFrame, dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, sized: DataFrame | None = None
 ) -> DataFrame:
-    """Left join of building attributes by ``building_id``; unknown buildings get nulls.
+    """Left join of ``dim``, which has one row per ``building_id``.
 
-    A building table proven small is broadcast. A larger one is joined by
-    shuffle, with the readings of buildings that hold a large share of all
-    rows salted over several partitions (see :func:`salted_left_join`).
+    A table proven small is broadcast. A larger one is joined by shuffle, with hot buildings spread over several
+    tasks (see :func:`salted_left_join`). ``sized`` is a cheaper table with as many rows as ``dim``, to be counted
+    in its place.
     """
-    dim = buildings.select("building_id", *columns)
     if targets.isStreaming:  # each micro-batch is bounded, and a stream's rows can't be counted ahead
         return targets.join(dim, "building_id", "left")
-    if has_at_most(dim, max_rows):
+    if has_at_most(dim if sized is None else sized, max_rows):
         return targets.join(F.broadcast(dim), "building_id", "left")
-    return salted_left_join(targets, dim, "building_id", hot_keys(targets, "building_id"))
+    return salted_left_join(targets, dim, "building_id")
 
 
-def semi_join_buildings(targets: DataFrame, buildings: DataFrame, predicate) -> DataFrame:
+def semi_join_buildings(
+    targets: DataFrame, buildings: DataFrame, predicate, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Rows of ``targets`` whose building passes ``predicate``; no building column is added."""
     keep = buildings.where(predicate).select("building_id")
-    return targets.join(broadcast_if_small(keep), "building_id", "left_semi")
+    if has_at_most(keep, max_rows):
+        return targets.join(F.broadcast(keep), "building_id", "left_semi")
+    marked = salted_left_join(targets, keep.distinct().withColumn("_keep", F.lit(True)), "building_id")
+    return marked.where("_keep").select(targets.columns)
 
 
-def align_local_time(
-    df: DataFrame, offsets: DataFrame, ts: str = "timestamp", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Attach ``hour_offset`` by site and ``timestamp_local = ts - hour_offset`` hours."""
-    base = df.drop("hour_offset") if "hour_offset" in df.columns else df
-    off = broadcast_if_small(offsets.select("site_id", "hour_offset"), max_rows)
-    out = base.join(off, "site_id", "left")
-    return out.withColumn("timestamp_local", shift_hours(F.col(ts), -F.col("hour_offset")))
+def align_local_time(df: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Add ``timestamp_local``, which is ``ts`` less the row's ``hour_offset``."""
+    return df.withColumn("timestamp_local", shift_hours(F.col(ts), -F.col("hour_offset")))
 
 
 def add_time_segments(df: DataFrame, ts: str = "timestamp_local") -> DataFrame:
@@ -192,7 +186,11 @@ def combine_data(
     replaces the one built from ``weather``, as a stream does so the grid is
     not rebuilt for every micro-batch.
     """
-    enriched = join_buildings(targets, buildings, max_rows=max_broadcast_rows)
+    attributes = buildings.select("building_id", *BUILDING_COLUMNS)
+    if offsets is not None:  # joined to the buildings, which are far fewer than the targets
+        site_offsets = broadcast_if_small(offsets.select("site_id", "hour_offset"), max_broadcast_rows)
+        attributes = attributes.join(site_offsets, "site_id", "left")
+    enriched = join_by_building(targets, attributes, max_broadcast_rows, sized=buildings)
     weather_cols: list[str] = []
     if grid is not None or weather is not None:
         if grid is None:
@@ -207,7 +205,7 @@ def combine_data(
         weather_cols = [c for c in grid.columns if c not in ("site_id", "timestamp")]
     local_cols: list[str] = []
     if offsets is not None:
-        enriched = add_time_segments(align_local_time(enriched, offsets, max_rows=max_broadcast_rows))
+        enriched = add_time_segments(align_local_time(enriched))
         local_cols = ["hour_offset", "timestamp_local", *TIME_SEGMENTS]
     return enriched.select(*targets.columns, *BUILDING_COLUMNS, *weather_cols, *local_cols)
 
@@ -220,7 +218,7 @@ __all__ = [
     "combine_data",
     "has_at_most",
     "hourly_grid",
-    "join_buildings",
+    "join_by_building",
     "semi_join_buildings",
     "weather_features_grid",
 ]

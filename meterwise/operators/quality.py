@@ -61,12 +61,12 @@ def check_readings(raw: DataFrame, buildings: DataFrame) -> DataFrame:
     """Every raw reading with ``reason``: its first failing check, null when it passes.
 
     Known buildings are marked by a left join against the distinct building
-    ids, broadcast when their count is proven small.
+    ids.
     """
-    from meterwise.operators.joins import broadcast_if_small
+    from meterwise.operators.joins import join_by_building
 
     ids = buildings.select("building_id").distinct().withColumn("_known", F.lit(True))
-    joined = raw.join(broadcast_if_small(ids), "building_id", "left")
+    joined = join_by_building(raw, ids)
     reason = validation_reason(joined, F.coalesce(F.col("_known"), F.lit(False)))
     return joined.select(*raw.columns, reason.alias("reason"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.operators.quantiles import _with_group, exact_quantiles
+from meterwise.sources.sinks import checkpointed
 
 
 def _bin_counts(mapping: Mapping[str, int], group: str) -> Column:
@@ -239,7 +240,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     p = len(cols)
     schema = "a int, b int, " + ", ".join(f"{f} double" for f in _MOMENT_FIELDS)
     values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
-    parts = values.mapInPandas(_pairwise_moments(p), schema)
+    parts = checkpointed(values.mapInPandas(_pairwise_moments(p), schema))  # read twice below; a few rows per task
     totals = parts.groupBy("a", "b").agg(
         F.sum("n").alias("total_n"),
         (F.sum(F.col("n") * F.col("ma")) / F.sum("n")).alias("mean_a"),
@@ -254,14 +255,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         (F.min("mna") == F.max("mxa")).alias("const_a"),
         (F.min("mnb") == F.max("mxb")).alias("const_b"),
     )
-    swapped = merged.where(F.col("a") != F.col("b")).select(
+    one_way = F.struct("a", "b", "total_n", "sxx", "syy", "sxy", "const_a", "const_b")
+    other_way = F.struct(
         F.col("b").alias("a"), F.col("a").alias("b"), "total_n", F.col("syy").alias("sxx"), F.col("sxx").alias("syy"),
         "sxy", F.col("const_b").alias("const_a"), F.col("const_a").alias("const_b"),
     )
+    ways = F.when(F.col("a") == F.col("b"), F.array(one_way)).otherwise(F.array(one_way, other_way))
+    mirrored = merged.select(F.inline(ways))
     names = df.sparkSession.createDataFrame(
         [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)], "a int, b int, col_a string, col_b string"
     )
-    both = names.join(F.broadcast(merged.unionByName(swapped)), ["a", "b"], "left")
+    both = names.join(F.broadcast(mirrored), ["a", "b"], "left")
     n = F.coalesce(F.col("total_n"), F.lit(0.0)).cast("bigint")
     ok = (n >= 2) & ~F.col("const_a") & ~F.col("const_b") & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))

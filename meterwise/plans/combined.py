@@ -14,12 +14,16 @@ from meterwise.config import DEFAULT_LAG_VARS, DEFAULT_MAX_LAG
 from meterwise.operators.joins import combine_data
 from meterwise.operators.quality import tag_problems
 from meterwise.operators.timeseries import site_offsets
-from meterwise.sources.sinks import write_table
+from meterwise.sources.sinks import checkpointed, write_table
 from meterwise.sources.tables import (
     load_buildings,
     load_readings,
     load_requests,
     load_weather_split,
+    read_csv_table,
+    type_buildings,
+    type_readings,
+    type_weather,
 )
 
 
@@ -36,14 +40,18 @@ def combined_training_rows(
     keep_received_at: bool = False,
     with_weather: bool = True,
     with_local_time: bool = True,
+    readings: DataFrame | None = None,
 ) -> DataFrame:
     """Every training reading joined to building, filled weather with lags, and local time.
 
+    ``readings`` are loaded readings to use in place of all of them.
+
     ``with_weather=False`` or ``with_local_time=False`` leave out those joins
     for jobs that use only reading and building columns; the rows and their
     remaining columns are the same.
     """
-    readings = load_readings(spark, data_dir)
+    if readings is None:
+        readings = load_readings(spark, data_dir)
     if not keep_received_at:
         readings = readings.drop("received_at")
     weather = load_weather_split(spark, data_dir, "train")
@@ -82,6 +90,17 @@ def combine_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(combined_training_rows(spark, data_dir), "combined_training")
 
 
+def combine_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Write and return the combined training table, read from folders of CSV files as the raw data is delivered.
+
+    The buildings and the weather, which the joins read several times, are parsed once.
+    """
+    readings = type_readings(read_csv_table(spark, csv_dir, "meter_readings")).drop("received_at")
+    buildings = checkpointed(type_buildings(read_csv_table(spark, csv_dir, "buildings")))
+    weather = checkpointed(type_weather(read_csv_table(spark, csv_dir, "weather_train")))
+    return write_table(combine_data(readings, buildings, weather, site_offsets(weather)), "combined_from_csv")
+
+
 def combine_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the combined test table."""
     return write_table(combined_test_rows(spark, data_dir), "combined_test")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterwise.config import LARGE_BUILDING_SQFT, SUSPECT_BUILDING
 from meterwise.functions.features import floor_count_bin, is_holiday, is_weekend_day, precip_bin
 from meterwise.functions.time import is_on_hour
-from meterwise.operators.joins import broadcast_if_small, semi_join_buildings
+from meterwise.operators.joins import broadcast_if_small, join_by_building, semi_join_buildings
 from meterwise.operators.quality import problem_predicate, problem_share as share_of_problems
 from meterwise.operators.quality import tag_problems as tag_rows
 from meterwise.operators.quantiles import approx_quantiles, exact_quantiles
@@ -232,7 +232,7 @@ def cohort_comparison(
     buildings = load_buildings(spark, data_dir)
     site = _suspect_site(buildings, building)
     rows = load_readings(spark, data_dir, meters=["steam"]).where(F.col("meter_reading").isNotNull())
-    rows = rows.join(broadcast_if_small(buildings.select("building_id", "site_id", "square_feet")), "building_id", "left")
+    rows = join_by_building(rows, buildings.select("building_id", "site_id", "square_feet"))
     other = F.col("building_id") != building
     labels = F.array(
         F.when(F.col("building_id") == building, F.lit("suspect")),

@@ -3,8 +3,9 @@
 The cutoff is an order statistic of all non-null timestamps: the value at
 0-based position p = round(0.8 * n), capped at n - 1. It is found by the
 distributed rank lookup of :mod:`meterwise.operators.quantiles`, never by
-sorting the whole table in one task. The tagged rows are checkpointed once
-so the cutoff and both splits read the same materialised rows.
+sorting the whole table in one task. The joins keep every reading once, so
+the cutoff comes from a scan of the readings' times alone, and each split is
+joined and written once, from its own readings.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.operators.quality import tag_problems
 from meterwise.operators.quantiles import order_statistic
-from meterwise.plans.combined import tagged_training_rows
-from meterwise.sources.sinks import checkpointed, write_table
+from meterwise.plans.combined import combined_training_rows
+from meterwise.sources.sinks import write_table
+from meterwise.sources.tables import load_readings
 
 
 def split_cutoff(rows: DataFrame, fraction: float = 0.8, ts: str = "timestamp") -> Column:
@@ -35,25 +38,34 @@ def time_split(rows: DataFrame, fraction: float = 0.8, ts: str = "timestamp", fl
     return train, holdout, cutoff
 
 
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpointed(tagged_training_rows(spark, data_dir))
+def _split_readings(spark: SparkSession, data_dir: str, fraction: float):
+    """The split's readings, not yet joined."""
+    return time_split(tag_problems(load_readings(spark, data_dir).drop("received_at")), fraction)
+
+
+def train_rows(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
+    """The clean combined rows before the time cutoff."""
+    return combined_training_rows(spark, data_dir, readings=_split_readings(spark, data_dir, fraction)[0])
+
+
+def holdout_rows(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
+    """The clean combined rows from the time cutoff on."""
+    return combined_training_rows(spark, data_dir, readings=_split_readings(spark, data_dir, fraction)[1])
 
 
 def time_split_train(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Write and return the clean combined rows before the time cutoff."""
-    train, _, _ = time_split(_tagged(spark, data_dir), fraction)
-    return write_table(train, "split_train")
+    return write_table(train_rows(spark, data_dir, fraction), "split_train")
 
 
 def time_split_holdout(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Write and return the clean combined rows from the time cutoff on."""
-    _, holdout, _ = time_split(_tagged(spark, data_dir), fraction)
-    return write_table(holdout, "split_holdout")
+    return write_table(holdout_rows(spark, data_dir, fraction), "split_holdout")
 
 
 def split_summary(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Row count, first and last timestamp of each split, and the shared cutoff."""
-    train, holdout, cutoff = time_split(_tagged(spark, data_dir), fraction)
+    train, holdout, cutoff = _split_readings(spark, data_dir, fraction)
     both = train.select(F.lit("train").alias("split"), "timestamp").unionByName(
         holdout.select(F.lit("holdout").alias("split"), "timestamp")
     )

@@ -18,6 +18,7 @@ from meterwise.config import WEATHER_MEASURES
 from meterwise.functions.codes import decode_meter, meter_codes, nan_to_null
 from meterwise.functions.time import parse_timestamp
 from meterwise.schemas import RAW_SCHEMAS
+from meterwise.sources.sinks import checkpointed
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -116,30 +117,48 @@ def load_split(spark: SparkSession, data_dir: str, dataset: str) -> tuple[DataFr
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV with a header and bind its columns to ``schema`` by name.
+    """Read CSV files with headers and bind their columns to ``schema`` by name.
 
-    Every field is read as text and converted with ``try_cast``, so a bad
-    value becomes null instead of failing the job. Integers
-    are read exactly, and text such as ``2008.0`` as 2008; ``NaN``
-    text in a floating column becomes null.
+    ``path`` is a file or a folder of files, which hold the same columns, each in an order of its own. Quoted fields
+    may hold commas, doubled quotes and line breaks. An empty field is null, and so is a value that doesn't convert.
+    Integers are read exactly, and text such as ``2008.0`` as 2008; ``NaN`` in a floating column becomes null.
+    A column that the files lack is null; a file without a header raises an error.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
+    reader = spark.read.option("quote", '"').option("escape", '"').option("multiLine", True)
+    width = len(reader.csv(path).columns)
+    if width == 0:
+        return spark.createDataFrame([], schema)
+    raw = reader.schema(", ".join(f"_c{i} string" for i in range(width))).csv(path)
+    rows = raw.select(F.array(*raw.columns).alias("_cells"), F.col("_metadata.file_path").alias("_file"))
+    # a row of values can hold column names in its text columns only, so a header is a row with more of them
+    texts = sum(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    names = F.array(*[F.lit(f.name) for f in schema.fields])
+    is_header = F.size(F.array_intersect("_cells", names)) >= min(texts + 1, len(schema.fields))
+    headers = checkpointed(rows.where(is_header).groupBy("_file").agg(F.first("_cells").alias("_header")))
+    bound = rows.where(~is_header).join(F.broadcast(headers), "_file", "left")  # one row per file
+    header = F.coalesce("_header", F.raise_error(F.concat(F.lit("no header in "), "_file")).cast("array<string>"))
+    cells = bound.select("_cells", header.alias("_header"))
     cols = []
     for field in schema.fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        c = F.col(f"`{field.name}`")
+        c = F.nullif(F.get("_cells", F.array_position("_header", field.name).cast("int") - 1), F.lit(""))
         dt = field.dataType
         if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             d = c.try_cast("double")
             val = F.coalesce(c.try_cast(dt), F.when(d == F.floor(d), d).try_cast(dt))
         elif isinstance(dt, (T.FloatType, T.DoubleType)):
             val = nan_to_null(c.try_cast(dt))
-        elif isinstance(dt, T.StringType):
-            val = c
         else:
             val = c.try_cast(dt)
         cols.append(val.alias(field.name))
-    return raw.select(*cols)
+    return cells.select(*cols)
+
+
+def read_csv_table(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
+    """A raw table from its folder of CSV files, ``csv_dir/table``."""
+    return read_csv_typed(spark, f"{csv_dir.rstrip('/')}/{table}", RAW_SCHEMAS[table])
+
+
+def import_csv(spark: SparkSession, csv_dir: str, data_dir: str, tables: Sequence[str] = tuple(RAW_SCHEMAS)) -> None:
+    """Write raw tables delivered as folders of CSV files as the Parquet tables that every job reads."""
+    for table in tables:
+        read_csv_table(spark, csv_dir, table).write.mode("errorifexists").parquet(table_path(data_dir, table))
