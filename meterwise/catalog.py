@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterwise.plans import combined, features, loading, model_inputs, profiles, splits, weather
+from meterwise.plans import combined, features, forecasting, loading, model_inputs, profiles, splits, weather
 from meterwise.streaming import daily, enrich, upsert
 
 JOBS = {
@@ -82,6 +82,7 @@ JOBS = {
     "time_split_train": splits.time_split_train,
     "time_split_holdout": splits.time_split_holdout,
     "split_summary": splits.split_summary,
+    "forecast_readings": forecasting.forecast_readings,
     "stream_upsert_readings": upsert.stream_upsert_readings,
     "stream_daily_meter_means": daily.stream_daily_meter_means,
     "stream_enrich_readings": enrich.stream_enrich_readings,

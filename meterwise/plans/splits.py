@@ -38,19 +38,19 @@ def time_split(rows: DataFrame, fraction: float = 0.8, ts: str = "timestamp", fl
     return train, holdout, cutoff
 
 
-def _split_readings(spark: SparkSession, data_dir: str, fraction: float):
-    """The split's readings, not yet joined."""
+def split_readings(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> tuple[DataFrame, DataFrame, Column]:
+    """(train, holdout, cutoff) of the clean loaded readings, not yet joined."""
     return time_split(tag_problems(load_readings(spark, data_dir).drop("received_at")), fraction)
 
 
 def train_rows(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """The clean combined rows before the time cutoff."""
-    return combined_training_rows(spark, data_dir, readings=_split_readings(spark, data_dir, fraction)[0])
+    return combined_training_rows(spark, data_dir, readings=split_readings(spark, data_dir, fraction)[0])
 
 
 def holdout_rows(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """The clean combined rows from the time cutoff on."""
-    return combined_training_rows(spark, data_dir, readings=_split_readings(spark, data_dir, fraction)[1])
+    return combined_training_rows(spark, data_dir, readings=split_readings(spark, data_dir, fraction)[1])
 
 
 def time_split_train(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
@@ -65,7 +65,7 @@ def time_split_holdout(spark: SparkSession, data_dir: str, fraction: float = 0.8
 
 def split_summary(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Row count, first and last timestamp of each split, and the shared cutoff."""
-    train, holdout, cutoff = _split_readings(spark, data_dir, fraction)
+    train, holdout, cutoff = split_readings(spark, data_dir, fraction)
     both = train.select(F.lit("train").alias("split"), "timestamp").unionByName(
         holdout.select(F.lit("holdout").alias("split"), "timestamp")
     )
