@@ -50,16 +50,25 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = 4_000_000, max_keys:
     return checkpointed(largest.select(key, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_salts")))
 
 
-def salted_left_join(big: DataFrame, dim: DataFrame, key: str, rows_per_task: int = 4_000_000) -> DataFrame:
-    """Left join by ``key`` in which no task receives all rows of a hot key.
+def salted_join(
+    big: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    rows_per_task: int = 4_000_000,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Left or inner join by ``key`` in which no task receives all rows of a hot key.
 
     Rows of a hot key get a salt from a hash of the whole row (deterministic, so a recomputed task gives the same
     split), out of as many as its share of the rows asks for; the key's ``dim`` rows are copied once per salt. Rows
-    without a key match nothing and are spread as well. Every other key keeps salt 0.
+    without a key match nothing and are spread as well. Every other key keeps salt 0. ``hot`` names the hot keys, as
+    :func:`hot_keys` does, where the caller knows them already.
     """
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
     salts = F.lit(1)
-    hot = hot_keys(big, key, rows_per_task)
+    if hot is None:
+        hot = hot_keys(big, key, rows_per_task)
     if not hot.isEmpty():
         hot = F.broadcast(hot)
         big, dim = big.join(hot, key, "left"), dim.join(hot, key, "left")
@@ -67,7 +76,7 @@ def salted_left_join(big: DataFrame, dim: DataFrame, key: str, rows_per_task: in
     spread = F.when(F.col(key).isNull(), F.lit(1024)).otherwise(salts)
     salted = big.withColumn("_salt", F.pmod(row_hash, spread).cast("int")).drop("_salts")
     copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def join_by_building(
@@ -76,14 +85,14 @@ def join_by_building(
     """Left join of ``dim``, which has one row per ``building_id``.
 
     A table proven small is broadcast. A larger one is joined by shuffle, with hot buildings spread over several
-    tasks (see :func:`salted_left_join`). ``sized`` is a cheaper table with as many rows as ``dim``, to be counted
+    tasks (see :func:`salted_join`). ``sized`` is a cheaper table with as many rows as ``dim``, to be counted
     in its place.
     """
     if targets.isStreaming:  # each micro-batch is bounded, and a stream's rows can't be counted ahead
         return targets.join(dim, "building_id", "left")
     if has_at_most(dim if sized is None else sized, max_rows):
         return targets.join(F.broadcast(dim), "building_id", "left")
-    return salted_left_join(targets, dim, "building_id")
+    return salted_join(targets, dim, "building_id")
 
 
 def semi_join_buildings(
@@ -93,7 +102,7 @@ def semi_join_buildings(
     keep = buildings.where(predicate).select("building_id")
     if has_at_most(keep, max_rows):
         return targets.join(F.broadcast(keep), "building_id", "left_semi")
-    marked = salted_left_join(targets, keep.distinct().withColumn("_keep", F.lit(True)), "building_id")
+    marked = salted_join(targets, keep.distinct().withColumn("_keep", F.lit(True)), "building_id")
     return marked.where("_keep").select(targets.columns)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from compare import same_rows
 from pyspark.sql import functions as F
 
-from meterwise.operators.joins import hot_keys, salted_left_join, semi_join_buildings
+from meterwise.operators.joins import hot_keys, salted_join, semi_join_buildings
 from meterwise.sources.tables import load_buildings, load_readings
 
 
@@ -18,7 +18,7 @@ def test_salted_join_gives_the_plain_result(spark, odd_dir):
     readings, buildings = load_readings(spark, odd_dir), load_buildings(spark, odd_dir)
     plain = readings.join(buildings, "building_id", "left")
     for rows_per_task in (3, 10**9):
-        salted = salted_left_join(readings, buildings, "building_id", rows_per_task)
+        salted = salted_join(readings, buildings, "building_id", rows_per_task=rows_per_task)
         assert salted.columns == plain.columns
         assert same_rows(salted.collect(), plain.collect())
 
