@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterwise.operators.joins import salted_join
 from meterwise.sources.sinks import write_table
 
 _SPACE = b" \t\n\x0b\x0c\r"
+#: Rows of one line that a task joins, and the most lines that are spread over several tasks.
+_TASK_ROWS, _HOT_LINES = 1_000_000, 10_000
 
 
 def _line_key(line: str, min_chars: int) -> bytes | None:
@@ -51,8 +54,12 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40)
         .agg(F.count_distinct("_doc").alias("n"), F.max("_doc").alias("last"))
         .where(F.col("n") >= min_docs)
     )
+    repeated = write_table(repeated, "repeated_lines")
+    # a line may stand in a third of all documents, so its rows are spread over several tasks
+    hot = repeated.orderBy(F.desc("n"), "line").limit(_HOT_LINES).where(F.col("n") > _TASK_ROWS)
+    hot = hot.select("line", F.ceil(F.col("n") / _TASK_ROWS).cast("int").alias("_salts"))
     drops = (
-        lines.join(repeated, "line")
+        salted_join(lines, repeated, "line", "inner", hot=hot)
         .where(F.col("_doc") != F.col("last"))
         .groupBy("_doc")
         .agg(F.collect_set("line").alias("_drops"))  # at most the lines of one document
