@@ -92,9 +92,12 @@ def bin_by_edges(value: Column, edges: Sequence[float]) -> Column:
     return out.otherwise(F.lit("none"))
 
 
-def learned_edges(df: DataFrame, value: str, bins: int) -> list[float]:
-    """The merged exact quantile edges of ``value``: at most bins + 1 numbers reach the driver."""
-    edges = quantile_edges(df.select(F.col(value).cast("double").alias(value)), value, bins)
+def learned_edges(df: DataFrame, value: str, bins: int, weight: str | None = None) -> list[float]:
+    """The merged exact quantile edges of ``value``: at most bins + 1 numbers reach the driver.
+
+    With ``weight``, a row counts as that many.
+    """
+    edges = quantile_edges(df.withColumn(value, F.col(value).cast("double")), value, bins, weight=weight)
     return [float(r["edge"]) for r in edges.orderBy("edge_index").collect()]
 
 

@@ -7,17 +7,14 @@ data per task. Instead:
 
 1. Count each distinct (group, value) once; map-side combining collapses
    hot values such as the many zero readings.
-2. Cut each group's distinct values into ``buckets`` ranges at approximate
-   quantiles (a sketch of bounded size per group).
-3. Total the counts per bucket: a table of groups x buckets rows, whose
-   running sums give each bucket's first rank.
-4. Only the buckets that hold a wanted rank are sorted, by a window over
-   (group, bucket), to find the value at that rank exactly.
+2. Where a group has more distinct values than one task should sort, cut it
+   into ranges at approximate quantiles (a sketch of bounded size per group),
+   total the counts per range, and keep only the ranges that hold a wanted
+   rank. Repeat until every range left is small enough.
+3. Sort each range left to find the value at the rank exactly.
 
 The approximate cut points only spread the work; the answer is exact
-whatever they are. A sorted bucket holds about 1/``buckets`` of a group's
-distinct values; raise ``buckets`` for groups with billions of distinct
-values (each distinct value is compared with every cut point). Group columns must be of low cardinality (types,
+whatever they are. Group columns must be of low cardinality (types,
 cohorts, features): per-group tables of a few hundred rows are broadcast.
 """
 
@@ -31,6 +28,8 @@ from pyspark.sql import functions as F
 from meterwise.sources.sinks import checkpointed
 
 _ALL = "_all_rows"
+#: Distinct values that one task sorts at most.
+SORTED_VALUES = 1_000_000
 
 
 def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -39,9 +38,41 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct non-null (group, value) pairs with their row counts ``_cnt``."""
-    return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
+def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Distinct non-null (group, value) pairs with their row counts ``_cnt``, or sums of ``weight``."""
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(count.alias("_cnt"))
+
+
+def narrow_to_ranks(
+    counts: DataFrame, value: str, ranks: DataFrame, by: Sequence[str], buckets: int = 32, most: int = SORTED_VALUES
+) -> tuple[DataFrame, DataFrame]:
+    """Cut groups into ranges of at most ``most`` distinct values and keep those that hold a wanted rank.
+
+    Returns the counts with their ``_range``, and the ranks with the range they fall in and ``_place``, the rank
+    counted from that range's start. Each round divides the ranges by about ``buckets``.
+    """
+    if buckets < 2 or most < 1:
+        raise ValueError("buckets must be at least 2 and most at least 1")
+    keys = [*by, "_range"]
+    counts = counts.withColumn("_range", F.lit(0).cast("long"))
+    ranks = ranks.select(*by, "_rank", F.lit(0).cast("long").alias("_range"), F.col("_rank").alias("_place"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    outer = F.expr(f"_range div {buckets}")
+    before = Window.partitionBy(*by, outer).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    while (counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) > most:
+        bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, cuts).alias("_cuts"))
+        inner = F.size(F.filter("_cuts", lambda c: c < F.col(value)))
+        counts = counts.join(F.broadcast(bounds), keys).withColumn("_range", F.col("_range") * buckets + inner).drop("_cuts")
+        starts = counts.groupBy(*keys).agg(F.sum("_cnt").alias("_total"))
+        starts = starts.select(
+            *keys, outer.alias("_outer"), "_total", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")
+        )
+        place = F.col("_place") - F.col("_start")
+        ranks = ranks.withColumnRenamed("_range", "_outer").join(F.broadcast(starts), [*by, "_outer"])
+        ranks = checkpointed(ranks.where((place >= 0) & (place < F.col("_total"))).select(*keys, "_rank", place.alias("_place")))
+        counts = checkpointed(counts.join(F.broadcast(ranks.select(*keys).distinct()), keys, "left_semi"))
+    return counts, ranks
 
 
 def values_at_ranks(
@@ -50,7 +81,7 @@ def values_at_ranks(
     ranks: DataFrame,
     by: Sequence[str],
     buckets: int = 32,
-    accuracy: int = 10000,
+    most: int = SORTED_VALUES,
 ) -> DataFrame:
     """The value at each wanted 0-based rank of each group.
 
@@ -58,33 +89,13 @@ def values_at_ranks(
     :func:`value_counts`; ``ranks`` has (by..., ``_rank``) rows. Returns
     (by..., ``_rank``, value). A rank outside its group gives no row.
     """
-    if buckets < 2:
-        raise ValueError("buckets must be at least 2")
-    by = list(by)
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*by).agg(F.percentile_approx(value, cuts, accuracy).alias("_cuts"))
-    v = F.col(value)
-    bucketed = counts.join(F.broadcast(bounds), by).select(
-        *by, value, "_cnt", F.size(F.filter("_cuts", lambda c: c < v)).alias("_bucket")
-    )
-    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_bcnt"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.withColumn("_bstart", F.coalesce(F.sum("_bcnt").over(before), F.lit(0)))
-    hits = (
-        ranks.join(F.broadcast(starts), by)
-        .where((F.col("_rank") >= F.col("_bstart")) & (F.col("_rank") < F.col("_bstart") + F.col("_bcnt")))
-        .select(*by, "_rank", "_bucket", "_bstart")
-    )
-    hit_buckets = hits.select(*by, "_bucket", "_bstart").distinct()
-    inside = bucketed.join(F.broadcast(hit_buckets), [*by, "_bucket"])
-    running = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("_end", F.col("_bstart") + F.sum("_cnt").over(running)).withColumn(
-        "_begin", F.col("_end") - F.col("_cnt")
-    )
-    found = F.broadcast(hits.select(*by, "_rank", "_bucket")).join(inside, [*by, "_bucket"])
-    return found.where((F.col("_rank") >= F.col("_begin")) & (F.col("_rank") < F.col("_end"))).select(
-        *by, "_rank", value
-    )
+    counts, ranks = narrow_to_ranks(counts, value, ranks, by, buckets, most)
+    keys = [*by, "_range"]
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = counts.withColumn("_end", F.sum("_cnt").over(running))
+    found = ends.join(F.broadcast(ranks), keys)
+    here = (F.col("_place") < F.col("_end")) & (F.col("_place") >= F.col("_end") - F.col("_cnt"))
+    return found.where(here).select(*by, "_rank", value)
 
 
 def _fraction_array(fractions: Sequence[float] | Mapping[str, Sequence[float]], keys: Sequence[str]):
@@ -106,6 +117,8 @@ def exact_quantiles(
     fractions: Sequence[float] | Mapping[str, Sequence[float]],
     by: Sequence[str] = (),
     buckets: int = 32,
+    weight: str | None = None,
+    most: int = SORTED_VALUES,
 ) -> DataFrame:
     """Quantiles by linear interpolation at 0-based position ``q * (n - 1)``.
 
@@ -113,9 +126,10 @@ def exact_quantiles(
     the single group column to that group's list. Returns (by...,
     ``fraction``, ``value``, ``n``) with one row per group and fraction; ``n``
     counts the group's non-null values. Groups with no values give no rows.
+    With ``weight``, a row counts as that many.
     """
-    base, keys = _with_group(df.select(*by, value), by)
-    counts = checkpointed(value_counts(base, value, keys))
+    base, keys = _with_group(df.select(*by, value, *([weight] if weight else [])), by)
+    counts = checkpointed(value_counts(base, value, keys, weight))
     sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("n"))
     targets = sizes.select(*keys, "n", F.explode(_fraction_array(fractions, keys)).alias("fraction")).withColumn(
         "_pos", F.col("fraction") * (F.col("n") - 1)
@@ -129,7 +143,7 @@ def exact_quantiles(
         .unionByName(targets.select(*keys, F.col("_hi").alias("_rank")))
         .distinct()
     )
-    found = values_at_ranks(counts, value, ranks, keys, buckets=buckets)
+    found = values_at_ranks(counts, value, ranks, keys, buckets, most)
     lo = found.select(*keys, F.col("_rank").alias("_lo"), F.col(value).cast("double").alias("_vlo"))
     hi = found.select(*keys, F.col("_rank").alias("_hi"), F.col(value).cast("double").alias("_vhi"))
     out = targets.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
@@ -161,6 +175,7 @@ def quantile_edges(
     by: Sequence[str] = (),
     merge_equal: bool = True,
     buckets: int = 32,
+    weight: str | None = None,
 ) -> DataFrame:
     """Bin edges at fractions j/bins, j = 0..bins, with equal edges merged.
 
@@ -171,7 +186,7 @@ def quantile_edges(
         fractions = {g: bin_fractions(b) for g, b in bins.items()}
     else:
         fractions = bin_fractions(bins)
-    q = exact_quantiles(df, value, fractions, by, buckets=buckets)
+    q = exact_quantiles(df, value, fractions, by, buckets, weight)
     if merge_equal:
         q = q.groupBy(*by, "value").agg(F.min("fraction").alias("fraction"))
     w = Window.partitionBy(*by).orderBy("value") if by else Window.orderBy("value")

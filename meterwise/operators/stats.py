@@ -28,14 +28,19 @@ def _bin_counts(mapping: Mapping[str, int], group: str) -> Column:
 
 
 def equal_width_histogram(
-    long: DataFrame, bins: Mapping[str, int] | int, group: str | None = None, value: str = "value"
+    long: DataFrame,
+    bins: Mapping[str, int] | int,
+    group: str | None = None,
+    value: str = "value",
+    weight: str | None = None,
 ) -> DataFrame:
     """Equal-width bins from each group's min to max, with zero-count bins kept.
 
     Bins are closed on the left and the last bin also holds the maximum; a
     constant group spans its value +- 0.5. ``bins`` is one count for all
-    groups or a mapping from group value to count. Returns (group, ``bin``,
-    ``bin_low``, ``bin_high``, ``count``).
+    groups or a mapping from group value to count. With ``weight``, a row
+    counts as that many. Returns (group, ``bin``, ``bin_low``, ``bin_high``,
+    ``count``).
     """
     base, keys = _with_group(long.where(F.col(value).isNotNull()), [group] if group else [])
     b = F.lit(int(bins)) if isinstance(bins, int) else _bin_counts(bins, keys[0])
@@ -49,7 +54,8 @@ def equal_width_histogram(
     ).where(F.col("_b").isNotNull())
     bounds = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_b"))
     idx = F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")), F.col("_b") - 1).cast("int")
-    counts = base.join(F.broadcast(bounds), keys).groupBy(*keys, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = base.join(F.broadcast(bounds), keys).groupBy(*keys, idx.alias("bin")).agg(count.alias("count"))
     grid = bounds.select(*keys, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("bin"))
     out = grid.join(counts, [*keys, "bin"], "left").select(
         *([group] if group else []),

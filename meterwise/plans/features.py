@@ -1,8 +1,8 @@
 """Jobs that derive model features and the statistics used to design them.
 
 Jobs that learn something from the combined rows (quantile edges,
-histogram bounds) and then apply it to the same rows materialise those
-rows once with a checkpoint, so the joins behind them run once.
+histogram bounds) first count readings per building, per building and day
+or per feature value, and work on these far fewer weighted rows.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ from meterwise.operators.features import (
     categorical_labels as label_categoricals,
     feature_roles as roles_of,
 )
-from meterwise.operators.quantiles import approx_quantiles, bin_fractions, quantile_edges
+from meterwise.operators.quantiles import approx_quantiles, bin_fractions, quantile_edges, value_counts
+from meterwise.operators.quality import tag_problems
 from meterwise.operators.stats import correlation_matrix, equal_width_histogram, fixed_histogram, kernel_density
 from meterwise.operators.transformers import FeaturePreprocessor
 from meterwise.plans.combined import (
     clean_training_rows,
     combined_training_rows,
-    tagged_training_rows,
 )
 from meterwise.plans.profiles import daily_mean_by_time_segment
 from meterwise.sources.sinks import checkpointed
@@ -71,45 +71,46 @@ def local_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_bins(spark: SparkSession, data_dir: str, bins: int = 8) -> DataFrame:
     """Each building's floor-area quantile bin, with edges from all combined training rows."""
-    rows = combined_training_rows(spark, data_dir, with_weather=False, with_local_time=False)
-    edges = learned_edges(rows, "square_feet", bins)
+    counted = load_readings(spark, data_dir).groupBy("building_id").agg(F.count(F.lit(1)).alias("readings"))
+    rows = combined_training_rows(spark, data_dir, readings=counted, with_weather=False, with_local_time=False)
+    edges = learned_edges(rows, "square_feet", bins, weight="readings")
     b = load_buildings(spark, data_dir)
     return b.select(
         "building_id", "square_feet", bin_by_edges(F.col("square_feet").cast("double"), edges).alias("bin_square_feet")
     )
 
 
+def _building_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building and day: all readings, the clean ones, and count and sum of the clean values, beside its attributes."""
+    value = F.when(F.col("problem_tag") == 0, F.col("meter_reading"))
+    days = tag_problems(load_readings(spark, data_dir)).groupBy("building_id", F.to_date("timestamp").alias("dt"))
+    days = days.agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("problem_tag") == 0).alias("clean"),
+        F.count(value).alias("values"),
+        F.sum(value).alias("total"),
+    )
+    return checkpointed(combined_training_rows(spark, data_dir, readings=days, with_weather=False, with_local_time=False))
+
+
 def daily_mean_by_area_bin(spark: SparkSession, data_dir: str, bins: int = 8) -> DataFrame:
     """Daily mean clean reading per floor-area quantile bin; edges from all combined rows."""
-    rows = checkpointed(
-        tagged_training_rows(spark, data_dir, with_weather=False, with_local_time=False).select(
-            "timestamp", "meter_reading", "square_feet", "problem_tag"
-        )
-    )
-    edges = learned_edges(rows, "square_feet", bins)
-    clean = rows.where((F.col("problem_tag") == 0) & F.col("timestamp").isNotNull())
-    binned = clean.select(
-        F.to_date("timestamp").alias("dt"),
-        bin_by_edges(F.col("square_feet").cast("double"), edges).alias("bin_square_feet"),
-        "meter_reading",
-    )
-    return binned.groupBy("dt", "bin_square_feet").agg(F.avg("meter_reading").alias("mean_reading"))
+    days = _building_days(spark, data_dir)
+    edges = learned_edges(days, "square_feet", bins, weight="readings")
+    area_bin = bin_by_edges(F.col("square_feet").cast("double"), edges).alias("bin_square_feet")
+    clean = days.where((F.col("clean") > 0) & F.col("dt").isNotNull())
+    return clean.groupBy("dt", area_bin).agg(F.try_divide(F.sum("total"), F.sum("values")).alias("mean_reading"))
 
 
 def daily_area_by_age_bin(spark: SparkSession, data_dir: str, bins: int = 6) -> DataFrame:
     """Daily mean floor area of clean readings per building-age quantile bin."""
-    rows = tagged_training_rows(spark, data_dir, with_weather=False, with_local_time=False)
-    rows = checkpointed(
-        rows.select("timestamp", "square_feet", "problem_tag", fx.building_age("year_built").alias("building_age"))
-    )
-    edges = learned_edges(rows, "building_age", bins)
-    clean = rows.where((F.col("problem_tag") == 0) & F.col("timestamp").isNotNull())
-    binned = clean.select(
-        F.to_date("timestamp").alias("dt"),
-        bin_by_edges(F.col("building_age").cast("double"), edges).alias("bin_building_age"),
-        "square_feet",
-    )
-    return binned.groupBy("dt", "bin_building_age").agg(F.avg("square_feet").alias("mean_square_feet"))
+    days = _building_days(spark, data_dir).withColumn("building_age", fx.building_age("year_built"))
+    edges = learned_edges(days, "building_age", bins, weight="readings")
+    age_bin = bin_by_edges(F.col("building_age").cast("double"), edges).alias("bin_building_age")
+    clean = days.where((F.col("clean") > 0) & F.col("dt").isNotNull())
+    known = F.when(F.col("square_feet").isNotNull(), F.col("clean"))
+    area = F.sum(F.col("square_feet").cast("double") * F.col("clean"))
+    return clean.groupBy("dt", age_bin).agg(F.try_divide(area, F.sum(known)).alias("mean_square_feet"))
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +183,8 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms of the profiled building and weather features over clean rows."""
     bins = dict(HISTOGRAM_BIN_COUNTS)
     rows = _with_profile_columns(clean_training_rows(spark, data_dir, with_local_time=False))
-    long = checkpointed(_profiled_long(rows, list(bins)))
-    return equal_width_histogram(long, bins, group="feature").select(
+    counts = checkpointed(value_counts(_profiled_long(rows, list(bins)), "value", ["feature"]))
+    return equal_width_histogram(counts, bins, group="feature", weight="_cnt").select(
         "feature", "bin", "bin_low", "bin_high", "count"
     )
 
@@ -193,7 +194,7 @@ def histogram(spark: SparkSession, data_dir: str, bins: int = 12) -> DataFrame:
     rows = clean_training_rows(spark, data_dir, with_local_time=False).select(
         F.col("air_temperature").alias("value")
     )
-    return equal_width_histogram(checkpointed(rows), bins)
+    return equal_width_histogram(checkpointed(value_counts(rows, "value")), bins, weight="_cnt")
 
 
 def grouped_histogram_raw(spark: SparkSession, data_dir: str) -> DataFrame:

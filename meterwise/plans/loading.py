@@ -57,15 +57,13 @@ def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine raw readings that fail a check, each with its first failing reason.
 
-    Passing rows are written to a clean table and failing rows, with their
-    reason, to a quarantine table; the quarantine table is returned. The
-    checks run once: their result is checkpointed and both tables are cut
-    from it.
+    All rows are written once, to a table partitioned by whether they passed;
+    the partition of failing rows is the quarantine, which is returned.
     """
     raw = read_raw(spark, data_dir, "meter_readings")
-    checked = checkpointed(check_readings(raw, read_raw(spark, data_dir, "buildings")))
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), "clean_readings")
-    return write_table(checked.where(F.col("reason").isNotNull()), "quarantined_readings")
+    checked = check_readings(raw, read_raw(spark, data_dir, "buildings"))
+    checked = write_table(checked.withColumn("passed", F.col("reason").isNull()), "checked_readings", partition_by=["passed"])
+    return checked.where(~F.col("passed")).drop("passed")
 
 
 def deduplicated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +101,8 @@ def narrow_types_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct building uses, exactly as written, as 0-based sorted levels with counts.
 
-    Levels come from one window over the distinct uses only, after the
-    building rows are counted per use; sorting is by code point.
+    The counted uses are cut into ranges, ranked within each, and a range's
+    levels go on where the one before ends; sorting is by code point.
     """
     uses = (
         typed_buildings(spark, data_dir)
@@ -112,8 +110,13 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("primary_use")
         .agg(F.count(F.lit(1)).alias("buildings"))
     )
-    level = (F.row_number().over(Window.orderBy("primary_use")) - 1).cast("int")
-    return uses.select("primary_use", level.alias("level"), "buildings")
+    uses = checkpointed(uses.repartitionByRange("primary_use").withColumn("part", F.spark_partition_id()))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per range
+    starts = uses.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    starts = starts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("primary_use"))
+    level = (F.col("start") + place - 1).cast("int")
+    return uses.join(F.broadcast(starts), "part").select("primary_use", level.alias("level"), "buildings")
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

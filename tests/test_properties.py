@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from compare import same_rows
 
 from meterwise.catalog import JOBS
-from meterwise.operators.quantiles import exact_quantiles
+from meterwise.operators.quantiles import exact_quantiles, narrow_to_ranks, value_counts, values_at_ranks
 from meterwise.plans import features, loading, profiles, weather
 from meterwise.sources.tables import load_readings, read_raw
 
@@ -112,7 +112,7 @@ def test_approx_edges_within_rank_error(spark, small_dir):
 def test_sample_is_reproducible_and_drawn_from_input(spark, small_dir):
     a = loading.sample_readings(spark, small_dir).collect()
     b = loading.sample_readings(spark, small_dir).collect()
-    assert len(a) == 1000 and sorted(a, key=str) == sorted(b, key=str)
+    assert len(a) == 1000 and sorted(map(str, a)) == sorted(map(str, b))  # as text, since NaN differs from itself
     raw = read_raw(spark, small_dir, "meter_readings")
     sample = spark.createDataFrame(a, raw.schema)
     assert sample.exceptAll(raw).count() == 0
@@ -142,7 +142,18 @@ def test_build_features_roles_split(spark, small_dir):
 def test_exact_quantiles_match_numpy(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     qs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = {r.fraction: r.value for r in exact_quantiles(df, "v", qs, buckets=4).collect()}
+    got = {r.fraction: r.value for r in exact_quantiles(df, "v", qs, buckets=4, most=5).collect()}
     want = np.quantile(np.array(values, dtype=float), qs)
     for q, w in zip(qs, want):
         assert math.isclose(got[q], w, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_no_task_sorts_more_values_than_allowed(spark):
+    df = spark.range(5000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7 % 5000).cast("double").alias("v"))
+    ranks = spark.createDataFrame([(0, 0), (0, 1234), (1, 2499)], "g long, _rank long")
+    counts, found = narrow_to_ranks(value_counts(df, "v", ["g"]), "v", ranks, ["g"], buckets=4, most=50)
+    assert counts.groupBy("g", "_range").count().agg(F.max("count")).first()[0] <= 50
+    assert found.count() == 3
+    got = values_at_ranks(value_counts(df, "v", ["g"]), "v", ranks, ["g"], buckets=4, most=50).collect()
+    values = {g: sorted(r.v for r in df.where(F.col("g") == g).collect()) for g in (0, 1)}
+    assert len(got) == 3 and all(r.v == values[r.g][r._rank] for r in got)
