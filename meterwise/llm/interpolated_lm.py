@@ -162,7 +162,9 @@ def learn_weights(seen: np.ndarray, ratios: np.ndarray, counts: np.ndarray, roun
             full = sums.sum(axis=1, keepdims=True)
             mixed = np.where(full > 0, sums / np.maximum(full, 1e-300), mixed)
         weights = mixed
-    return np.maximum(weights, 1e-9) / np.maximum(weights, 1e-9).sum(axis=1, keepdims=True)
+    weights = np.maximum(weights, 1e-9)
+    weights[0, 2] = 0  # nothing is known to follow a word never seen, so its probability goes to the others
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

@@ -176,6 +176,15 @@ def test_mixture_weights_favour_the_better_estimate():
     assert weights[3].argmax() == 2 and weights.sum(axis=1) == pytest.approx(1)
 
 
+def test_probabilities_of_all_words_sum_to_one():
+    counts = np.array([5, 3, 2, 0])  # three known words and one that stands for all others
+    weights = interpolated_lm.learn_weights(np.array([3]), np.array([[1.0, 0.1, 50.0]]), np.array([5.0]))
+    for before, following in ((0, np.zeros(4)), (5, np.array([1, 4, 0, 0]))):
+        p = interpolated_lm.estimates(counts, np.full(4, before), following, 10, 3)
+        own = weights[interpolated_lm.bucket(np.full(4, before))].T
+        assert (own * p).sum() == pytest.approx(1)
+
+
 def test_languages_of_held_out_documents(spark, medium_dir, docs):
     table = spark.read.parquet(f"{medium_dir}/documents.parquet")
     filters = language_filters.fit_language_filters(table.where("doc_id % 2 = 0"))
