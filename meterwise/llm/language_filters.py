@@ -83,7 +83,11 @@ def fit_language_filters(
     make up at least ``min_share`` of all n-grams in its language. Up to 64 languages; none raise ValueError.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    rows = rows.withColumn("at", F.xxhash64("text")).orderBy("at", "lang").limit(max_docs)
+    rows = rows.withColumn("at", F.xxhash64("text"))
+    # hashes are spread evenly, so only rows below this one can be among the smallest; the rest is not sorted
+    share = min(1.0, (1.2 * max_docs + 100) / max(rows.count(), 1))
+    below = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    rows = rows.where(F.col("at") <= below).orderBy("at", "lang").limit(max_docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
