@@ -15,65 +15,66 @@ from pyspark.sql import functions as F
 
 from meterwise.llm.words import mix, word_hashes
 
-#: Positions that count (1) in a window of words. Every mask has the same span.
-MASKS = ("11101001011", "11010011101", "10111100011", "11111111000")
-_SPAN = len(MASKS[0])
-#: Words compared on either side of a hit's window.
-_AROUND = 16
-_REACH = _SPAN + 2 * _AROUND
-#: Items with fewer words prove nothing; items shorter than a mask are matched as a whole.
+#: Positions that count (1) in a window of words. However the words replaced in a passage lie, at least one mask fits
+#: between them, for all passages of eight words or more that ``find_benchmark_passages`` accepts by default.
+MASKS = ("11111", "111011", "1001111", "11010011", "11010101", "1100001011")
+#: Words compared before a hit, and in all. A passage of 36 words or more has a half that counts by itself, so the
+#: shortest one around a hit has at most 35 words, at least five of them from the hit on.
+_BEFORE, _REACH = 30, 65
+#: Items with fewer words prove nothing.
 _SHORTEST = 8
+#: Words hashed in one go; keeps the working arrays inside the processor's cache.
+_CHUNK = 1 << 15
 #: Bits of the filter that documents are checked against first.
 _FILTER_BITS = 1 << 24
 
 
-def _seeds(words: np.ndarray, lengths: tuple[int, ...] = ()) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Start positions and hashes of all masked windows, and of all plain windows of the given shorter lengths."""
-    masks = [[i for i, c in enumerate(m) if c == "1"] for m in MASKS] + [list(range(n)) for n in lengths]
-    for k, places in enumerate(masks):
-        span = _SPAN if k < len(MASKS) else len(places)
-        count = words.size - span + 1
-        if count > 0:
-            total = np.full(count, k if k < len(MASKS) else 100 + len(places), np.uint64)
-            for i in places:
-                total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + count]
-            yield np.arange(count), mix(total)
+def _seeds(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Span of a mask, start positions and hashes of all masked windows."""
+    for start in range(0, words.size, _CHUNK):
+        for k, mask in enumerate(MASKS):
+            count = min(_CHUNK, words.size - start - len(mask) + 1)
+            if count > 0:
+                total = np.full(count, k, np.uint64)
+                for i in (i for i, c in enumerate(mask) if c == "1"):
+                    total = total * np.uint64(0x9E3779B97F4A7C15) + words[start + i : start + i + count]
+                yield len(mask), np.arange(start, start + count), mix(total)
 
 
-def _around(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Short hashes of the words around each position; 0 beyond the text."""
-    padded = np.zeros(words.size + 2 * _REACH, np.uint32)
-    padded[_REACH : _REACH + words.size] = (words >> np.uint64(33)) + np.uint64(1)
-    return padded[(at + _REACH - _AROUND)[:, None] + np.arange(_REACH)]
+def _around(words: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Short hashes of the words around each position; 0 outside its text, which goes from ``first`` to ``end``."""
+    places = at[:, None] + np.arange(-_BEFORE, _REACH - _BEFORE)
+    short = (words[np.clip(places, 0, words.size - 1)] >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
+    return np.where((places >= first[:, None]) & (places < end[:, None]), short, np.uint32(0))
 
 
 def _bits(keys: np.ndarray) -> np.ndarray:
     return np.stack([keys & np.uint64(_FILTER_BITS - 1), keys >> np.uint64(32) & np.uint64(_FILTER_BITS - 1)]).astype(np.int64)
 
 
-def _hits(table: DataFrame, key: str, lengths: tuple[int, ...], keep: object, short: bool) -> DataFrame:
+def _hits(table: DataFrame, key: str, shortest: int = 0, keep: object = None) -> DataFrame:
     """Rows (owner, seed, around, n_words) of the seeds of all texts; with ``keep``, only of those in that filter."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = keep.value if keep is not None else None
         for batch in batches:
             words, starts = word_hashes(batch["text"])
-            owners = batch[key]
-            for i in range(batch.num_rows):
-                own = words[starts[i] : starts[i + 1]]
-                if own.size < _SHORTEST:
-                    continue
-                for at, seeds in _seeds(own, ((own.size,) if own.size < _SPAN else ()) if short else lengths):
-                    if wanted is not None:
-                        a, b = _bits(seeds)
-                        found = (wanted[a >> 3] >> (a & 7).astype(np.uint8)) & (wanted[b >> 3] >> (b & 7).astype(np.uint8)) & 1 > 0
-                        at, seeds = at[found], seeds[found]
-                    if at.size:
-                        around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * _REACH), at.size, [None, pa.py_buffer(_around(own, at).tobytes())])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([owners[i].as_py()] * at.size, pa.int64()), pa.array(seeds.view(np.int64)), around.cast(pa.binary()), pa.array(np.full(at.size, own.size))],
-                            [key, "seed", f"{key}_around", f"{key}_words"],
-                        )
+            for span, at, seeds in _seeds(words):
+                if wanted is not None:
+                    a, b = _bits(seeds)
+                    found = (wanted[a >> 3] >> (a & 7).astype(np.uint8)) & (wanted[b >> 3] >> (b & 7).astype(np.uint8)) & 1 > 0
+                    at, seeds = at[found], seeds[found]
+                row = np.searchsorted(starts, at, "right") - 1
+                inside = (at + span <= starts[row + 1]) & (starts[row + 1] - starts[row] >= shortest)
+                at, seeds, row = at[inside], seeds[inside], row[inside]
+                if at.size:
+                    first, end = starts[row], starts[row + 1]
+                    around = pa.py_buffer(_around(words, at, first, end).tobytes())
+                    around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * _REACH), at.size, [None, around])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch[key].take(pa.array(row)), pa.array(seeds.view(np.int64)), around.cast(pa.binary()), pa.array(end - first)],
+                        [key, "seed", f"{key}_around", f"{key}_words"],
+                    )
 
     return table.select(F.col(key).cast("long"), F.lower("text").alias("text")).mapInArrow(
         emit, f"{key} long, seed long, {key}_around binary, {key}_words long"
@@ -95,44 +96,39 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return table
 
 
-def overlap(doc: np.ndarray, item: np.ndarray, penalty: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of aligned words around a hit: equal words and all words of the best stretch through its window.
-
-    The stretch grows to either side while equal words outweigh ``penalty`` times the different ones.
-    """
-    same = (doc == item) & (doc != 0)
-    gain = np.where(same, 1, -penalty)
-    left = np.cumsum(gain[:, :_AROUND][:, ::-1], axis=1)
-    right = np.cumsum(gain[:, _AROUND + _SPAN :], axis=1)
-    to_left, to_right = (np.where(x.max(axis=1) > 0, x.argmax(axis=1) + 1, 0) for x in (left, right))
-    place = np.arange(_REACH)
-    inside = (place >= _AROUND - to_left[:, None]) & (place < _AROUND + _SPAN + to_right[:, None])
-    return (same & inside).sum(axis=1), (inside & ((doc != 0) | (item != 0))).sum(axis=1)
+def overlap(doc: np.ndarray, item: np.ndarray, min_share: float) -> np.ndarray:
+    """For rows of aligned words: the most equal words in any stretch where they make up at least ``min_share``."""
+    same = np.zeros((doc.shape[0], doc.shape[1] + 1), np.int16)
+    np.cumsum((doc == item) & (doc != 0), axis=1, out=same[:, 1:])
+    best = np.zeros(doc.shape[0], np.int64)
+    for length in range(1, same.shape[1]):
+        most = (same[:, length:] - same[:, :-length]).max(axis=1)
+        best = np.where(most >= min_share * length, np.maximum(best, most), best)
+    return best
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: int = 12, min_share: float = 0.7) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds a passage of: doc_id, item_id, same_words.
 
-    A passage counts with ``min_words`` equal words around a seed hit, or with all of a shorter item's, less one in
-    five, if at least ``min_share`` of its words are equal. Words are parted by ASCII white space and compare in lower case.
-    Items of fewer than 8 words are not looked for. Null texts match nothing, and so do rows with a null id;
-    repeated rows give one result.
+    A passage is a stretch of an item with at least ``min_share`` of its words equal, in the same places. It counts with
+    ``min_words`` equal words, or with all of a shorter item's, less one in five. All such passages are found; with
+    lower limits than the default ones, some can be missed. Words are parted by ASCII white space and compare in lower
+    case. ``same_words`` looks at up to 65 words. Items of fewer than 8 words are not looked for. Null texts match
+    nothing, and so do rows with a null id; repeated rows give one result.
     """
     spark = docs.sparkSession
-    benchmark = benchmark.where("item_id is not null")
-    seeds = _hits(benchmark, "item_id", (), None, True)
-    lengths = tuple(r[0] for r in seeds.where(f"item_id_words < {_SPAN}").select("item_id_words").distinct().collect())
+    seeds = _hits(benchmark.where("item_id is not null"), "item_id", _SHORTEST)
     wanted = spark.sparkContext.broadcast(_filter(seeds))
-    found = _hits(docs.where("doc_id is not null"), "doc_id", lengths, wanted, False).join(seeds, "seed")
+    found = _hits(docs.where("doc_id is not null"), "doc_id", keep=wanted).join(seeds, "seed")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, item = (
                 np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, _REACH) for c in ("doc_id_around", "item_id_around")
             )
-            same, total = overlap(doc, item)
+            same = overlap(doc, item, min_share)
             size = batch["item_id_words"].to_numpy()
-            good = pa.array((same >= np.minimum(min_words, np.ceil(0.8 * size))) & (same >= min_share * total))
+            good = pa.array(same >= np.minimum(min_words, np.ceil(0.8 * size)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], pa.array(same)], ["doc_id", "item_id", "same_words"]).filter(good)
 
     pairs = found.mapInArrow(verify, "doc_id long, item_id long, same_words long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import re
 
@@ -158,6 +159,33 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, docs, nothin
     assert decontamination.find_benchmark_passages(nothing, items).count() == 0
 
 
+def test_benchmark_passages_are_found_wherever_words_were_replaced(spark):
+    rows, items = [], []
+    for size, replaced in ((8, 1), (10, 2), (14, 2), (15, 3), (17, 5)):
+        item = [f"item{size}-{i}" for i in range(size)]
+        items.append((size, " ".join(item)))
+        for places in itertools.combinations(range(size), replaced):
+            rows.append((len(rows), " ".join(["before", *("new" if i in places else w for i, w in enumerate(item)), "after"]), size, size - replaced))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size long, same long")
+    found = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.same_words) for r in found.collect()} == {(i, size, same) for i, _, size, same in rows}
+
+
+def test_every_passage_that_counts_has_a_seed():
+    masks = [(len(m), int(m, 2)) for m in decontamination.MASKS]
+    # the most equal words in a row of words that no mask fits into, by which of its last nine are equal
+    most = {0: 0}
+    for size in range(1, 36):
+        longer = collections.defaultdict(int)
+        for (last, equal), new in itertools.product(most.items(), (0, 1)):
+            row = 2 * last + new
+            if not any(row & mask == mask for span, mask in masks if span <= size):
+                longer[row % 512] = max(longer[row % 512], equal + new)
+        most = longer
+        if size >= 8:
+            assert max(most.values()) < (-(-8 * size // 10) if size < 15 else max(12, -(-7 * size // 10)))
+
+
 def test_scores_follow_the_counts(spark, docs, nothing):
     rows = docs.select("doc_id", "text", (F.col("doc_id") == 3).alias("held_out"))
     got = interpolated_lm.score_documents(rows).collect()
