@@ -79,28 +79,30 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn one filter per language from rows with text and lang; others are passed over.
 
-    Fitted on at most ``max_docs`` rows, those with the smallest hash of their text. A filter holds the n-grams that
-    make up at least ``min_share`` of all n-grams in its language. Up to 64 languages; none raise ValueError.
+    Fitted on about ``max_docs`` distinct texts of each language, those with the smallest hashes, or all if there are
+    fewer. A filter holds the n-grams that make up at least ``min_share`` of all n-grams in its language. Up to 64
+    languages; none raise ValueError.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     rows = rows.withColumn("at", F.xxhash64("text"))
-    # hashes are spread evenly, so only rows below this one can be among the smallest; the rest is not sorted
-    share = min(1.0, (1.2 * max_docs + 100) / max(rows.count(), 1))
-    below = min(int(share * 2**64) - 2**63, 2**63 - 1)
-    rows = rows.where(F.col("at") <= below).orderBy("at", "lang").limit(max_docs)
+    # hashes are spread evenly, so the share of them below a bound gives the number of texts without sorting any
+    bound = ((max_docs / F.approx_count_distinct("at", 0.02) - 0.5) * 2.0**64).alias("bound")
+    sizes = rows.groupBy("lang").agg(bound, F.sum(F.octet_length("text")).alias("size")).collect()
+    bounds = labelled.sparkSession.createDataFrame([(r.lang, r.bound) for r in sizes], "lang string, bound double")
+    rows = rows.join(F.broadcast(bounds), "lang").where("at <= bound").dropDuplicates(["lang", "at"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in set(batch["lang"].to_pylist()):
                 texts = batch.filter(pa.compute.equal(batch["lang"], lang))["text"]
                 found = [g for text in texts for g in _grams(text.as_py())]
-                grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": [lang] * grams.size, "gram": grams.astype(np.int64), "n": counts.astype(np.int64)}
-                )
+                if sum(g.size for g in found):
+                    grams, counts = np.unique(np.concatenate(found), return_counts=True)
+                    yield pa.RecordBatch.from_pydict(
+                        {"lang": [lang] * grams.size, "gram": grams.astype(np.int64), "n": counts.astype(np.int64)}
+                    )
 
-    parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.repartition(parts, "at").select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
+    counts = rows.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
     counts = write_table(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_grams")
     # at most 1 / min_share n-grams of a language qualify, so what is collected is bounded
     per_lang = (
@@ -121,7 +123,8 @@ def fit_language_filters(
         for at in _positions(np.array(row.grams, np.int64).astype(np.uint64), slots, hashes):
             table[at] |= kind(1 << i)
     filled = np.array([np.count_nonzero(table & kind(1 << i)) / slots for i in range(len(per_lang))])
-    usual = max(range(len(per_lang)), key=lambda i: per_lang[i].total)
+    size = {r.lang: r["size"] for r in sizes}
+    usual = max(range(len(per_lang)), key=lambda i: size[per_lang[i].lang])
     return LanguageFilters([r.lang for r in per_lang], table, hashes, filled**hashes, usual)
 
 

@@ -224,6 +224,16 @@ def test_languages_of_held_out_documents(spark, medium_dir, docs):
         language_filters.fit_language_filters(table.where("false"))
 
 
+def test_every_labelled_language_is_learned(spark):
+    # made-up texts: many in one language, many copies of one, and a single one in another language
+    common = [(f"the house of number {i} stands by the road", "en") for i in range(3000)]
+    rare = [("žluťoučký kůň úpěl ďábelské ódy", "cs"), ("", "xx"), ("a", "xx")]
+    rows = spark.createDataFrame(common + [("one text copied again and again", "en")] * 3000 + rare, "text string, lang string")
+    filters = language_filters.fit_language_filters(rows, max_docs=50)
+    assert filters.languages == ["cs", "en"] and filters.languages[filters.usual] == "en"
+    assert filters.predict("příliš žluťoučký kůň")[0] == "cs" and filters.predict("a house by the road")[0] == "en"
+
+
 def test_sampled_pieces_decode_to_the_text(docs, nothing):
     first = piece_sampling.decode_pieces(piece_sampling.sample_pieces(docs, seed=1)).collect()
     assert all(r.decoded == r.text for r in first)
