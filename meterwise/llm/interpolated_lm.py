@@ -81,6 +81,27 @@ def _events(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return vocabulary, bigrams, words, before, which
 
 
+def _total(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, the totals of its words or bigrams in one group of hashes, over all blocks."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros((2, distinct.size), np.int64)  # a common word can exceed 32 bits
+    at = np.cumsum([0, *(k.size for k in keys)])
+    for r, a, b in zip(rows, at, at[1:], strict=False):
+        if r["role"] != REST:
+            totals[r["role"], which[a:b]] += np.frombuffer(r["counts"], np.uint32)
+    number = group[0].as_py()
+    for r, a, b in zip(rows, at, at[1:], strict=False):
+        yield _answer(r["block"], r["role"], number, totals[0, which[a:b]].tobytes(), totals[1, which[a:b]].tobytes(), 0)
+    if number % 2 == 0:
+        yield _answer(-1, -1, number, b"", b"", int((totals.sum(axis=0) > 0).sum()))
+
+
+def _answer(block: int, role: int, group: int, fit: bytes, tune: bytes, distinct: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"block": [block], "role": [role], "group": [group], "fit": [fit], "tune": [tune], "distinct": [distinct]})
+
+
 def _count(blocks: DataFrame, groups: int) -> DataFrame:
     """For each block and group of hashes: how often its words and bigrams occur in the fitting and tuning texts.
 
@@ -100,26 +121,8 @@ def _count(blocks: DataFrame, groups: int) -> DataFrame:
                                 {"group": [2 * g + kind], "block": [row["block"]], "role": [row["role"]], "keys": [keys[a:b].tobytes()], "counts": [counts[a:b].tobytes()]}
                             )
 
-    def total(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
-        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.zeros((2, distinct.size), np.uint32)
-        at = np.cumsum([0, *(k.size for k in keys)])
-        for r, a, b in zip(rows, at, at[1:], strict=False):
-            if r["role"] != REST:
-                totals[r["role"], which[a:b]] += np.frombuffer(r["counts"], np.uint32)
-        number = group[0].as_py()
-        for r, a, b in zip(rows, at, at[1:], strict=False):
-            yield answer(r["block"], r["role"], number, totals[0, which[a:b]].tobytes(), totals[1, which[a:b]].tobytes(), 0)
-        if number % 2 == 0:
-            yield answer(-1, -1, number, b"", b"", int((totals.sum(axis=0) > 0).sum()))
-
-    def answer(block: int, role: int, group: int, fit: bytes, tune: bytes, distinct: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"block": [block], "role": [role], "group": [group], "fit": [fit], "tune": [tune], "distinct": [distinct]})
-
     sent = blocks.mapInArrow(send, "group long, block long, role long, keys binary, counts binary")
-    return sent.groupBy("group").applyInArrow(total, "block long, role long, group long, fit binary, tune binary, distinct long")
+    return sent.groupBy("group").applyInArrow(_total, "block long, role long, group long, fit binary, tune binary, distinct long")
 
 
 def _bounds(groups: int) -> np.ndarray:
@@ -130,7 +133,7 @@ def _gather(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Counts of a block's words and of its bigrams: a row for the fitting texts and one for the tuning texts."""
     rows = sorted(answers.to_pylist(), key=lambda r: r["group"])
     return tuple(
-        np.stack([np.frombuffer(b"".join(r[c] for r in rows if r["group"] % 2 == kind), np.uint32) for c in ("fit", "tune")]).astype(np.int64)
+        np.stack([np.frombuffer(b"".join(r[c] for r in rows if r["group"] % 2 == kind), np.int64) for c in ("fit", "tune")])
         for kind in (0, 1)
     )
 

@@ -8,6 +8,8 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -199,6 +201,14 @@ def test_scores_follow_the_counts(spark, docs, nothing):
     assert interpolated_lm.score_documents(nothing.select("doc_id", "text", F.lit(False).alias("held_out"))).count() == 0
 
 
+def test_counts_of_very_common_words_stay_exact():
+    key, count = np.array([7], np.uint64).tobytes(), np.array([3_000_000_000], np.uint32).tobytes()
+    rows = [{"group": g, "block": b, "role": interpolated_lm.FIT, "keys": key, "counts": count} for g in (0, 1) for b in (1, 2)]
+    found = [a for g in (0, 1) for a in interpolated_lm._total((pa.scalar(g),), [pa.RecordBatch.from_pylist(rows[2 * g : 2 * g + 2])])]
+    own = pa.Table.from_batches(found).filter(pa.compute.field("block") == 1)
+    assert [x.tolist() for x in interpolated_lm._gather(own)] == [[[6_000_000_000], [0]]] * 2
+
+
 def test_mixture_weights_favour_the_better_estimate():
     weights = interpolated_lm.learn_weights(np.array([3, 3]), np.array([[1.0, 0.1, 50.0], [1.0, 0.1, 20.0]]), np.array([5.0, 5.0]))
     assert weights[3].argmax() == 2 and weights.sum(axis=1) == pytest.approx(1)
