@@ -129,14 +129,11 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
 
 
 def _bucket_pairs(columns: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
-    """Candidates (a, b, need) of whole buckets, which are sorted by shingle and node.
+    """Candidates (a, b, need) of whole buckets, which are sorted by shingle and node and hold each node once.
 
     A large bucket only links its nodes with the first one; need is 0 there, as that suffices to compare them all.
     """
     shingle, node, size, need = columns
-    new = np.ones(shingle.size, bool)
-    new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
-    shingle, node, size, need = (c[new] for c in columns)
     starts = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1]))) if shingle.size else np.zeros(0, int)
     counts = np.diff(np.append(starts, shingle.size))
     for k in np.unique(counts[counts > 1]).tolist():
@@ -156,9 +153,10 @@ def _bucket_pairs(columns: list[np.ndarray], percent: int) -> Iterator[pa.Record
 
 
 def _sorted_groups(batches: Iterator[pa.RecordBatch], names: list[str], most: int = 0) -> Iterator[list[np.ndarray]]:
-    """Columns of whole groups by the first column, from rows sorted by it.
+    """Columns of whole groups by the first column, from rows sorted by the first two; rows that repeat both are left out.
 
-    With ``most``, a group above that many rows comes in pieces that all begin with its first rows.
+    With ``most``, a group above a thousand times that many rows comes in pieces of more than ``most`` rows, which all
+    begin with its first ones.
     """
     held: list[np.ndarray] = []
     for batch in batches:
@@ -166,6 +164,9 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], names: list[str], most: in
             continue
         columns = [batch[c].to_numpy(zero_copy_only=False) for c in names]
         columns = [np.concatenate(x) for x in zip(held, columns, strict=True)] if held else columns
+        new = np.ones(columns[0].size, bool)
+        new[1:] = (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])
+        columns = [c[new] for c in columns]
         last = int(np.searchsorted(columns[0], columns[0][-1]))
         if last:
             yield [c[:last] for c in columns]
@@ -254,9 +255,7 @@ def _verified_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, widt
 def _clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Each task's distinct nodes and their shingles, from rows sorted by task and node."""
     for task, node, shingles in _sorted_groups(batches, ["task", "node", "shingles"]):
-        new = np.ones(task.size, bool)
-        new[1:] = (task[1:] != task[:-1]) | (node[1:] != node[:-1])
-        task, node, shingles = task[new], node[new].tolist(), shingles[new]
+        node = node.tolist()
         cuts = [*np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1]))).tolist(), task.size]
         yield from ((task[a], a, b, node, shingles) for a, b in zip(cuts, cuts[1:], strict=False))
 

@@ -136,6 +136,15 @@ def test_links_match_all_pairs(monkeypatch):
     assert [forest.find(i) for i in range(150)] == [expected.find(i) for i in range(150)]
 
 
+def test_large_buckets_link_all_sets_despite_repeated_rows():
+    names = ["shingle", "node", "size", "need"]
+    nodes = np.repeat(np.arange(60), 1000)  # each set comes from a thousand tasks
+    table = pa.table([np.full(nodes.size, 5), nodes, np.full(nodes.size, 90), np.full(nodes.size, 2)], names)
+    pieces = ngram_join._sorted_groups(table.to_batches(10_000), names, ngram_join._SMALL)
+    links = [r for p in pieces for found in ngram_join._bucket_pairs(p, 80) for r in found.to_pylist()]
+    assert {(r["a"], r["b"]) for r in links if r["need"] == 0} == {(0, i) for i in range(1, 60)}
+
+
 def test_prefixes_share_what_they_promise():
     rng = np.random.default_rng(6)
     levels = rng.choice([0, 0, 0, 3, 9], ngram_join._SLOTS).astype(np.uint8)
