@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -48,7 +49,7 @@ def _positions(grams: np.ndarray, size: int, hashes: int) -> Iterator[np.ndarray
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``i`` of ``slots[p]`` is set where position ``p`` belongs to an n-gram of ``languages[i]``."""
+    """Bit ``i % 64`` of ``slots[i // 64, p]`` is set where position ``p`` belongs to an n-gram of ``languages[i]``."""
 
     languages: list[str]
     slots: np.ndarray
@@ -62,11 +63,12 @@ class LanguageFilters:
             return "und", 0.0
         total, hits = 0, np.zeros(len(self.languages))
         for grams in _grams(text):
-            masks = None
-            for at in _positions(grams, self.slots.size, self.hashes):
-                masks = self.slots[at] if masks is None else masks & self.slots[at]
+            places = list(_positions(grams, self.slots.shape[1], self.hashes))
             total += grams.size
-            hits += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(len(self.languages))]
+            for first, slots in zip(range(0, hits.size, 64), self.slots, strict=True):
+                masks = functools.reduce(np.bitwise_and, (slots[at] for at in places))
+                own = hits[first : first + 64]
+                own += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(own.size)]
         if not total:
             return self.languages[self.usual], 0.0
         shares = np.clip((hits / total - self.false_rate) / (1 - self.false_rate), 0, 1)
@@ -80,8 +82,8 @@ def fit_language_filters(
     """Learn one filter per language from rows with text and lang; others are passed over.
 
     Fitted on about ``max_docs`` distinct texts of each language, those with the smallest hashes, or all if there are
-    fewer. A filter holds the n-grams that make up at least ``min_share`` of all n-grams in its language. Up to 64
-    languages; none raise ValueError.
+    fewer. A filter holds the n-grams that make up at least ``min_share`` of all n-grams in its language. Without
+    any language with text, ValueError is raised.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     rows = rows.withColumn("at", F.xxhash64("text"))
@@ -115,14 +117,14 @@ def fit_language_filters(
         .orderBy("lang")
         .collect()
     )
-    if not 0 < len(per_lang) <= 64:
-        raise ValueError(f"language filters need 1 to 64 languages with text, not {len(per_lang)}")
-    kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= len(per_lang))
-    table = np.zeros(slots, kind)
+    if not per_lang:
+        raise ValueError("language filters need labelled text")
+    kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= min(len(per_lang), 64))
+    table = np.zeros((-(-len(per_lang) // 64), slots), kind)
     for i, row in enumerate(per_lang):
         for at in _positions(np.array(row.grams, np.int64).astype(np.uint64), slots, hashes):
-            table[at] |= kind(1 << i)
-    filled = np.array([np.count_nonzero(table & kind(1 << i)) / slots for i in range(len(per_lang))])
+            table[i // 64, at] |= kind(1 << i % 64)
+    filled = np.array([np.count_nonzero(table[i // 64] & kind(1 << i % 64)) / slots for i in range(len(per_lang))])
     size = {r.lang: r["size"] for r in sizes}
     usual = max(range(len(per_lang)), key=lambda i: size[per_lang[i].lang])
     return LanguageFilters([r.lang for r in per_lang], table, hashes, filled**hashes, usual)

@@ -253,6 +253,13 @@ def test_every_labelled_language_is_learned(spark):
     assert filters.predict("příliš žluťoučký kůň")[0] == "cs" and filters.predict("a house by the road")[0] == "en"
 
 
+def test_any_number_of_languages_is_learned(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = {f"{a}{b}": f"{a}{b}{a}{a}{b}{b} {b}{a}{b}{a}{a}" for a, b in itertools.islice(itertools.combinations(letters, 2), 130)}  # made up
+    filters = language_filters.fit_language_filters(spark.createDataFrame([(t, k) for k, t in texts.items()], "text string, lang string"))
+    assert [filters.predict(t)[0] for t in texts.values()] == list(texts)
+
+
 def test_sampled_pieces_decode_to_the_text(docs, nothing):
     first = piece_sampling.decode_pieces(piece_sampling.sample_pieces(docs, seed=1)).collect()
     assert all(r.decoded == r.text for r in first)
