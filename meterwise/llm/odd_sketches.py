@@ -109,6 +109,14 @@ def _bucket_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(node[pairs[:, 0]]), pa.array(node[pairs[:, 1]])], ["a", "b"])
 
 
+def _shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (bucket, node) of buckets with several nodes, from rows sorted by both."""
+    for (bucket, node), _ in _buckets(batches):
+        same = bucket[1:] == bucket[:-1]
+        shared = np.append(same, False) | np.insert(same, 0, False)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[shared]), pa.array(node[shared])], ["bucket", "node"])
+
+
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], int | None]]:
     """Columns of whole buckets, each node once. One too large comes in pieces that share its first node, with its key."""
     held: list[np.ndarray] = []
@@ -116,8 +124,9 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarra
     for batch in batches:
         if not batch.num_rows:
             continue
-        sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-        columns = [*(batch[c].to_numpy() for c in ("bucket", "node", "size")), sketches]
+        columns = [c.to_numpy() for c in batch.columns if pa.types.is_integer(c.type)]
+        if "sketch" in batch.schema.names:
+            columns.append(np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(batch.num_rows, -1))
         columns = [np.concatenate(x) for x in zip(held, columns, strict=True)] if held else columns
         new = np.ones(columns[0].size, bool)
         new[1:] = (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])
@@ -307,8 +316,11 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     kind = "doc_id long, node long, n_shingles long, buckets array<long>, sketch binary"
     rows = write_table(docs.mapInArrow(describe, kind), "sketches")
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"))
-    banded = rows.where("sketch is not null").select(F.explode("buckets").alias("bucket"), "node", F.col("n_shingles").alias("size"), "sketch")
-    banded = banded.repartition("bucket").sortWithinPartitions("bucket", "node")
+    # most buckets have one node only: the sketches travel just to the others
+    banded = rows.where("sketch is not null").select(F.explode("buckets").alias("bucket"), "node")
+    banded = banded.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(_shared_buckets, "bucket long, node long")
+    sketches = rows.where("sketch is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    banded = banded.join(sketches, "node").select("bucket", "node", "size", "sketch").repartition("bucket").sortWithinPartitions("bucket", "node")
     clusters = connected_components(banded.mapInArrow(lambda b: _bucket_links(b, percent), "a long, b long")).withColumnRenamed("component", "cluster")
     clusters = clusters.join(nodes.select("node", "n_shingles"), "node")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / _BLOCK).alias("blocks"), F.count("*").alias("members"))
