@@ -167,6 +167,29 @@ def join_grid_by_shuffle(rows: DataFrame, grid: DataFrame, spread: int = 1024) -
     return keyed.join(cells, ["_site_key", "_hour_key"], "left").drop("_site_key", "_hour_key")
 
 
+def join_weather(
+    rows: DataFrame,
+    weather: DataFrame | None,
+    lag_vars: Sequence[str] = DEFAULT_LAG_VARS,
+    max_lag: int = DEFAULT_MAX_LAG,
+    measures: Sequence[str] = WEATHER_MEASURES,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+    grid: DataFrame | None = None,
+) -> DataFrame:
+    """Left join of rows that have a site_id and a timestamp to the gap-filled weather of that site and hour.
+
+    The grid is built from ``weather``, unless a finished one is given. Only a grid proven small is broadcast.
+    """
+    if grid is None:
+        grid = weather_features_grid(weather, lag_vars, max_lag, measures)
+        small = grid_row_estimate(weather) * (8 * len(grid.columns) + 16) <= max_broadcast_bytes
+    else:
+        small = has_at_most(grid, max_broadcast_bytes // (8 * len(grid.columns) + 16))
+    if small:
+        return rows.join(F.broadcast(grid), ["site_id", "timestamp"], "left")
+    return join_grid_by_shuffle(rows, grid)
+
+
 def combine_data(
     targets: DataFrame,
     buildings: DataFrame,
@@ -202,16 +225,9 @@ def combine_data(
     enriched = join_by_building(targets, attributes, max_broadcast_rows, sized=buildings)
     weather_cols: list[str] = []
     if grid is not None or weather is not None:
-        if grid is None:
-            grid = weather_features_grid(weather, lag_vars, max_lag, measures)
-            small = grid_row_estimate(weather) * (8 * len(grid.columns) + 16) <= max_broadcast_bytes
-        else:
-            small = has_at_most(grid, max_broadcast_bytes // (8 * len(grid.columns) + 16))
-        if small:
-            enriched = enriched.join(F.broadcast(grid), ["site_id", "timestamp"], "left")
-        else:
-            enriched = join_grid_by_shuffle(enriched, grid)
-        weather_cols = [c for c in grid.columns if c not in ("site_id", "timestamp")]
+        before = enriched.columns
+        enriched = join_weather(enriched, weather, lag_vars, max_lag, measures, max_broadcast_bytes, grid)
+        weather_cols = [c for c in enriched.columns if c not in before]
     local_cols: list[str] = []
     if offsets is not None:
         enriched = add_time_segments(align_local_time(enriched))
@@ -228,6 +244,7 @@ __all__ = [
     "has_at_most",
     "hourly_grid",
     "join_by_building",
+    "join_weather",
     "semi_join_buildings",
     "weather_features_grid",
 ]

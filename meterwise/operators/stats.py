@@ -157,125 +157,70 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] = (), points: in
     return summed.select(*by, F.col("point").cast("int").alias("point"), "y", density.alias("density"))
 
 
-_MOMENT_FIELDS = ("n", "ma", "mb", "m2a", "m2b", "cab", "mna", "mxa", "mnb", "mxb")
+def column_sums(name: str) -> Column:
+    """Count, total, squares and range of a column's non-null values, as a struct of that name.
+
+    This is what :func:`pair_moments` needs to know of a column that varies within the groups it is given.
+    """
+    x = F.col(name).cast("double")
+    parts = {"n": F.count(x), "total": F.sum(x), "squares": F.sum(x * x), "least": F.min(x), "greatest": F.max(x)}
+    return F.struct(*[v.alias(k) for k, v in parts.items()]).alias(name)
 
 
-def _pairwise_moments(p: int):
-    """Per-partition function: masked pairwise moments of p columns, merged over batches.
+def pair_moments(groups: DataFrame, constant: Sequence[str], summed: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Sums over the rows in which two columns are both present, for every ordered pair of columns.
 
-    For every pair (a, b) over the rows where both are present: the count,
-    both means, both centred sums of squares, the centred co-moment and both
-    ranges. Batches are centred on their own column means before any product
-    (so large means cancel nothing) and merged with the parallel-moments
-    update. One output row per partition, holding the upper triangle.
+    Each row of ``groups`` stands for ``weight`` rows, over which the ``constant`` columns do not vary. The ``summed``
+    ones do, and come as :func:`column_sums`; two different ones of these have no sums here. Constant columns are
+    taken relative to their mean, so large values cancel nothing. Returns a, b, n, sa and saa (sums of a and its
+    squares), sab (of products) and the least and greatest a. What leaves a task is a row for each pair.
     """
-    iu = np.triu_indices(p)
-
-    def run(batches):
-        n = np.zeros((p, p))
-        mean = np.zeros((p, p))
-        m2 = np.zeros((p, p))
-        co = np.zeros((p, p))
-        lo = np.full((p, p), np.inf)
-        hi = np.full((p, p), -np.inf)
-        for pdf in batches:
-            x = pdf.to_numpy(dtype=float)
-            if x.shape[0] == 0:
-                continue
-            m = ~np.isnan(x)
-            mf = m.astype(float)
-            cnt = mf.T @ mf
-            present = m.sum(axis=0)
-            shift = np.where(present > 0, np.nansum(x, axis=0) / np.maximum(present, 1), 0.0)
-            xc = np.where(m, x - shift, 0.0)
-            s1 = xc.T @ mf
-            s2 = (xc * xc).T @ mf
-            pp = xc.T @ xc
-            safe = np.maximum(cnt, 1)
-            b_mean = shift[:, None] + s1 / safe
-            b_m2 = s2 - s1 * s1 / safe
-            b_co = pp - s1 * s1.T / safe
-            for j in range(p):
-                rows = m[:, j]
-                if rows.any():
-                    sub = np.where(m[rows], x[rows], np.nan)
-                    with np.errstate(all="ignore"):
-                        lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
-                        hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
-            total = n + cnt
-            tsafe = np.maximum(total, 1)
-            delta = b_mean - mean
-            mean = np.where(total > 0, mean + delta * cnt / tsafe, 0.0)
-            m2 = m2 + b_m2 + delta * delta * n * cnt / tsafe
-            co = co + b_co + delta * delta.T * n * cnt / tsafe
-            n = total
-        import pandas as pd
-
-        out = {
-            "a": iu[0].astype("int32"),
-            "b": iu[1].astype("int32"),
-            "n": n[iu],
-            "ma": mean[iu],
-            "mb": mean.T[iu],
-            "m2a": m2[iu],
-            "m2b": m2.T[iu],
-            "cab": co[iu],
-            "mna": lo[iu],
-            "mxa": hi[iu],
-            "mnb": lo.T[iu],
-            "mxb": hi.T[iu],
-        }
-        frame = pd.DataFrame(out)
-        yield frame[frame["n"] > 0]
-
-    return run
+    # each row becomes one for each pair, so few small partitions would leave most cores without work
+    groups = checkpointed(groups.repartition(groups.sparkSession.sparkContext.defaultParallelism))
+    centres = groups.selectExpr(*[f"coalesce(avg(`{c}`), 0D) AS `{c}`" for c in constant]).first()
+    sides = {}  # by column: rows that have it, its value (null if summed), sum, sum of squares, least and greatest value
+    for c in constant:
+        x, n = f"(`{c}` - {centres[c]!r}D)", f"if(`{c}` IS NULL, NULL, {weight or 1})"
+        sides[c] = n, x, f"{n} * {x}", f"{n} * {x} * {x}", x, x
+    for c in summed:
+        sides[c] = f"nullif(`{c}`.n, 0)", "NULL", *(f"`{c}`.{part}" for part in ("total", "squares", "least", "greatest"))
+    fields = ("n", "x", "total", "squares", "least", "greatest")
+    structs = [", ".join(f"CAST({v} AS DOUBLE) AS {k}" for k, v in zip(fields, side, strict=True)) for side in sides.values()]
+    all_sides = groups.selectExpr(f"array({', '.join(f'struct({i} AS a, {x})' for i, x in enumerate(structs))}) AS sides")
+    present = all_sides.selectExpr("filter(sides, s -> s.n IS NOT NULL) AS sides")
+    pairs = present.selectExpr("sides", "inline(sides)").selectExpr("*", "inline(transform(sides, s -> struct(s.a AS b, s.n AS bn, s.x AS bx, s.total AS bt)))")
+    found = pairs.groupBy("a", "b").agg(
+        F.expr("sum(if(x IS NULL, n, bn)) AS n"),
+        F.expr("sum(if(x IS NULL, total, x * bn)) AS sa"),
+        F.expr("sum(if(x IS NULL, squares, x * x * bn)) AS saa"),
+        F.expr("sum(if(a = b, squares, coalesce(x * bt, bx * total))) AS sab"),
+        F.expr("min(least) AS least"),
+        F.expr("max(greatest) AS greatest"),
+    )
+    names = F.array(*map(F.lit, sides))
+    return found.select(F.get(names, "a").alias("a"), F.get(names, "b").alias("b"), "n", "sa", "saa", "sab", "least", "greatest")
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair of ``columns`` over pairwise-complete rows.
-
-    Each partition reduces its rows to the pairwise moments of the columns
-    (numpy matrix products over Arrow batches, see :func:`_pairwise_moments`),
-    so what leaves a task is p(p+1)/2 small rows however many rows it read.
-    Spark then merges the partitions' moments exactly, per pair, in two small
-    group-bys. r is null when n < 2 or either column is constant on the
-    pair's rows (its least and greatest values are equal). Returns (col_a,
-    col_b, n, r) with len(columns)^2 rows.
+def correlations(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson r for every ordered pair of ``columns``, from their :func:`pair_moments`.
+
+    r is null when n < 2 or either column is constant on the pair's rows. Returns (col_a, col_b, n, r) with
+    len(columns)^2 rows.
     """
-    cols = list(columns)
-    p = len(cols)
-    schema = "a int, b int, " + ", ".join(f"{f} double" for f in _MOMENT_FIELDS)
-    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
-    parts = checkpointed(values.mapInPandas(_pairwise_moments(p), schema))  # read twice below; a few rows per task
-    totals = parts.groupBy("a", "b").agg(
-        F.sum("n").alias("total_n"),
-        (F.sum(F.col("n") * F.col("ma")) / F.sum("n")).alias("mean_a"),
-        (F.sum(F.col("n") * F.col("mb")) / F.sum("n")).alias("mean_b"),
-    )
-    da, db = F.col("ma") - F.col("mean_a"), F.col("mb") - F.col("mean_b")
-    merged = parts.join(totals, ["a", "b"]).groupBy("a", "b").agg(
-        F.first("total_n").alias("total_n"),
-        F.sum(F.col("m2a") + F.col("n") * da * da).alias("sxx"),
-        F.sum(F.col("m2b") + F.col("n") * db * db).alias("syy"),
-        F.sum(F.col("cab") + F.col("n") * da * db).alias("sxy"),
-        (F.min("mna") == F.max("mxa")).alias("const_a"),
-        (F.min("mnb") == F.max("mxb")).alias("const_b"),
-    )
-    one_way = F.struct("a", "b", "total_n", "sxx", "syy", "sxy", "const_a", "const_b")
-    other_way = F.struct(
-        F.col("b").alias("a"), F.col("a").alias("b"), "total_n", F.col("syy").alias("sxx"), F.col("sxx").alias("syy"),
-        "sxy", F.col("const_b").alias("const_a"), F.col("const_a").alias("const_b"),
-    )
-    ways = F.when(F.col("a") == F.col("b"), F.array(one_way)).otherwise(F.array(one_way, other_way))
-    mirrored = merged.select(F.inline(ways))
-    names = df.sparkSession.createDataFrame(
-        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)], "a int, b int, col_a string, col_b string"
-    )
-    both = names.join(F.broadcast(mirrored), ["a", "b"], "left")
-    n = F.coalesce(F.col("total_n"), F.lit(0.0)).cast("bigint")
-    ok = (n >= 2) & ~F.col("const_a") & ~F.col("const_b") & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
-    return both.select("col_a", "col_b", n.alias("n"), r.alias("r"))
+    moments = checkpointed(moments)  # as many rows as pairs
+    other = moments.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("sa").alias("sb"), F.col("saa").alias("sbb"), (F.col("least") == F.col("greatest")).alias("constant_b"))
+    names = moments.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "a string, b string")
+    both = names.join(F.broadcast(moments), ["a", "b"], "left").join(F.broadcast(other), ["a", "b"], "left")
+    n = F.col("n")
+    xx, yy, xy = (F.col(s) - F.col(p) * F.col(q) / n for s, p, q in (("saa", "sa", "sa"), ("sbb", "sb", "sb"), ("sab", "sa", "sb")))
+    known = (n >= 2) & (F.col("least") < F.col("greatest")) & ~F.col("constant_b") & (xx > 0) & (yy > 0)
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), xy / F.sqrt(xx * yy))))
+    return both.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), F.coalesce(n, F.lit(0)).cast("bigint").alias("n"), F.when(known, r).alias("r"))
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson r for every ordered pair of ``columns`` over the rows where both are present, see :func:`correlations`."""
+    return correlations(pair_moments(df.select(*columns), columns), columns)
 
 
 def fit_mean_covariance(df: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:

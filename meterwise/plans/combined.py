@@ -7,11 +7,11 @@ the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.config import DEFAULT_LAG_VARS, DEFAULT_MAX_LAG
-from meterwise.operators.joins import combine_data
+from meterwise.operators.joins import add_time_segments, align_local_time, broadcast_if_small, combine_data, join_by_building, join_weather
 from meterwise.operators.quality import tag_problems
 from meterwise.operators.timeseries import site_offsets
 from meterwise.sources.sinks import checkpointed, write_table
@@ -106,18 +106,36 @@ def combine_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(combined_test_rows(spark, data_dir), "combined_test")
 
 
+def site_hours(
+    spark: SparkSession, data_dir: str, aggregates: list[Column], lag_vars=DEFAULT_LAG_VARS, max_lag: int = DEFAULT_MAX_LAG
+) -> DataFrame:
+    """Aggregates over the training readings of each site and time, beside the site's filled weather at that time.
+
+    Weather depends on site and hour alone. A job that counts or averages it over readings joins these far fewer rows
+    and weighs them by their number of readings. ``aggregates`` may use the columns of the readings, ``problem_tag``
+    and the building's attributes. Readings without a site or a time form groups as well, with null weather.
+    """
+    buildings = load_buildings(spark, data_dir)
+    readings = tag_problems(load_readings(spark, data_dir))
+    hours = join_by_building(readings, buildings).groupBy("site_id", "timestamp").agg(*aggregates)
+    return join_weather(hours, load_weather_split(spark, data_dir, "train"), lag_vars, max_lag)
+
+
+def weighted_mean(value: str, weight: str) -> Column:
+    """Mean of the non-null values of a column, each counting ``weight`` times."""
+    return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(F.when(F.col(value).isNotNull(), F.col(weight))))
+
+
 def site_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean reading per site and local hour beside mean filled air temperature and its 1-hour lag."""
-    rows = combined_training_rows(spark, data_dir)
-    return (
-        rows.where(F.col("site_id").isNotNull() & F.col("hour").isNotNull())
-        .groupBy("site_id", "hour")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("meter_reading").alias("mean_reading"),
-            F.avg("air_temperature").alias("mean_air_temperature"),
-            F.avg("air_temperature_lag_1").alias("mean_air_temperature_lag_1"),
-        )
+    sums = [F.count("*").alias("rows"), F.count("meter_reading").alias("values"), F.sum("meter_reading").alias("total")]
+    hours = site_hours(spark, data_dir, sums, ["air_temperature"], 1).where("site_id is not null and timestamp is not null")
+    hours = hours.join(broadcast_if_small(training_offsets(spark, data_dir)), "site_id")
+    return add_time_segments(align_local_time(hours)).groupBy("site_id", "hour").agg(
+        F.sum("rows").alias("readings"),
+        F.try_divide(F.sum("total"), F.sum("values")).alias("mean_reading"),
+        weighted_mean("air_temperature", "rows").alias("mean_air_temperature"),
+        weighted_mean("air_temperature_lag_1", "rows").alias("mean_air_temperature_lag_1"),
     )
 
 

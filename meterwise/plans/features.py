@@ -2,7 +2,7 @@
 
 Jobs that learn something from the combined rows (quantile edges,
 histogram bounds) first count readings per building, per building and day
-or per feature value, and work on these far fewer weighted rows.
+or per site and hour, and work on these far fewer weighted rows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from meterwise.config import (
     DEFAULT_MAX_LAG,
     HISTOGRAM_BIN_COUNTS,
     QUANTILE_BIN_COUNTS,
+    WEATHER_MEASURES,
 )
 from meterwise.functions import features as fx
 from meterwise.operators.features import (
@@ -28,14 +29,12 @@ from meterwise.operators.features import (
     categorical_labels as label_categoricals,
     feature_roles as roles_of,
 )
+from meterwise.operators.joins import join_by_building
 from meterwise.operators.quantiles import approx_quantiles, bin_fractions, quantile_edges, value_counts
 from meterwise.operators.quality import tag_problems
-from meterwise.operators.stats import correlation_matrix, equal_width_histogram, fixed_histogram, kernel_density
+from meterwise.operators.stats import column_sums, correlations, equal_width_histogram, fixed_histogram, kernel_density, pair_moments
 from meterwise.operators.transformers import FeaturePreprocessor
-from meterwise.plans.combined import (
-    clean_training_rows,
-    combined_training_rows,
-)
+from meterwise.plans.combined import combined_training_rows, site_hours
 from meterwise.plans.profiles import daily_mean_by_time_segment
 from meterwise.sources.sinks import checkpointed
 from meterwise.sources.tables import load_buildings, load_readings
@@ -145,28 +144,39 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeaturePreprocessor().transform(rows)
 
 
-def _profiled_long(rows: DataFrame, features) -> DataFrame:
+def _profiled_long(rows: DataFrame, features, *others: str) -> DataFrame:
     cols = [F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value")) for name in features]
-    return rows.select(F.explode(F.array(*cols)).alias("f")).select("f.feature", "f.value")
+    return rows.select(*others, F.explode(F.array(*cols)).alias("f")).select("f.feature", "f.value", *others)
 
 
 def _with_profile_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "building_age": fx.building_age("year_built"),
-            "square_feet_ln": fx.safe_ln("square_feet"),
-            "floor_count_log1p": fx.safe_log1p("floor_count"),
-            "wind_speed_sqrt": fx.safe_sqrt("wind_speed"),
-        }
-    )
+    """Add the profiled features that derive from columns of ``rows``."""
+    derived = {
+        "building_age": ("year_built", fx.building_age),
+        "square_feet_ln": ("square_feet", fx.safe_ln),
+        "floor_count_log1p": ("floor_count", fx.safe_log1p),
+        "wind_speed_sqrt": ("wind_speed", fx.safe_sqrt),
+    }
+    return rows.withColumns({c: make(source) for c, (source, make) in derived.items() if source in rows.columns})
+
+
+def _feature_counts(spark: SparkSession, data_dir: str, features, clean: bool = False) -> DataFrame:
+    """How many training readings, or clean ones, have each value of each feature: columns feature, value, readings.
+
+    Building features are counted by building and weather features by site and hour, so no reading is joined to weather.
+    """
+    readings = [(F.count_if(F.col("problem_tag") == 0) if clean else F.count("*")).alias("readings")]
+    counted = tag_problems(load_readings(spark, data_dir)).groupBy("building_id").agg(*readings)
+    parts = join_by_building(counted, load_buildings(spark, data_dir)), site_hours(spark, data_dir, readings)
+    parts = [_with_profile_columns(rows.where("readings > 0")) for rows in parts]
+    long = [_profiled_long(rows, [f for f in features if f in rows.columns], "readings") for rows in parts]
+    return value_counts(long[0].union(long[1]), "value", ["feature"], "readings").withColumnRenamed("_cnt", "readings")
 
 
 def quantile_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact merged quantile edges of the profiled features over all combined rows."""
     bins = dict(QUANTILE_BIN_COUNTS)
-    rows = _with_profile_columns(combined_training_rows(spark, data_dir, with_local_time=False))
-    long = _profiled_long(rows, list(bins))
-    return quantile_edges(long, "value", bins, by=["feature"])
+    return quantile_edges(_feature_counts(spark, data_dir, bins), "value", bins, by=["feature"], weight="readings")
 
 
 def approx_quantile_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,19 +192,17 @@ def approx_quantile_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histograms of the profiled building and weather features over clean rows."""
     bins = dict(HISTOGRAM_BIN_COUNTS)
-    rows = _with_profile_columns(clean_training_rows(spark, data_dir, with_local_time=False))
-    counts = checkpointed(value_counts(_profiled_long(rows, list(bins)), "value", ["feature"]))
-    return equal_width_histogram(counts, bins, group="feature", weight="_cnt").select(
+    counts = checkpointed(_feature_counts(spark, data_dir, bins, clean=True))
+    return equal_width_histogram(counts, bins, group="feature", weight="readings").select(
         "feature", "bin", "bin_low", "bin_high", "count"
     )
 
 
 def histogram(spark: SparkSession, data_dir: str, bins: int = 12) -> DataFrame:
     """Equal-width bins of air temperature over clean combined training rows."""
-    rows = clean_training_rows(spark, data_dir, with_local_time=False).select(
-        F.col("air_temperature").alias("value")
-    )
-    return equal_width_histogram(checkpointed(value_counts(rows, "value")), bins, weight="_cnt")
+    hours = site_hours(spark, data_dir, [F.count_if(F.col("problem_tag") == 0).alias("clean")]).where("clean > 0")
+    counts = checkpointed(value_counts(hours, "air_temperature", weight="clean"))
+    return equal_width_histogram(counts, bins, value="air_temperature", weight="_cnt")
 
 
 def grouped_histogram_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,15 +225,21 @@ def density_summary(spark: SparkSession, data_dir: str, points: int = 100) -> Da
 
 
 def correlation_matrix_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlations among reading, building attributes and weather, all combined rows."""
-    rows = combined_training_rows(spark, data_dir, with_local_time=False)
-    return correlation_matrix(rows, CORRELATION_BASE_COLUMNS)
+    """Pearson correlations among reading, building attributes and weather, all combined rows.
+
+    Attributes are constant for a building and weather is for a site and hour, so sums over these two suffice.
+    """
+    by_building = load_readings(spark, data_dir).groupBy("building_id").agg(F.count("*").alias("rows"), column_sums("meter_reading"))
+    by_building = join_by_building(by_building, load_buildings(spark, data_dir))
+    summed = ["meter_reading", "square_feet", "year_built", "floor_count"]
+    hours = site_hours(spark, data_dir, [F.count("*").alias("rows"), *map(column_sums, summed)])
+    moments = pair_moments(by_building, summed[1:], summed[:1], "rows")
+    across = pair_moments(hours, WEATHER_MEASURES, summed, "rows").where(~(F.col("a").isin(summed) & F.col("b").isin(summed)))
+    return correlations(moments.union(across), CORRELATION_BASE_COLUMNS)
 
 
 def correlation_matrix_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among reading and five weather measures with their 1- to 3-hour lags."""
-    rows = combined_training_rows(spark, data_dir, lag_vars=CORRELATION_LAG_VARS, with_local_time=False)
-    cols = ["meter_reading"]
-    for v in CORRELATION_LAG_VARS:
-        cols += [v] + [f"{v}_lag_{k}" for k in range(1, DEFAULT_MAX_LAG + 1)]
-    return correlation_matrix(rows, cols)
+    hours = site_hours(spark, data_dir, [F.count("*").alias("rows"), column_sums("meter_reading")], CORRELATION_LAG_VARS)
+    weather = [c for v in CORRELATION_LAG_VARS for c in (v, *(f"{v}_lag_{k}" for k in range(1, DEFAULT_MAX_LAG + 1)))]
+    return correlations(pair_moments(hours, weather, ["meter_reading"], "rows"), ["meter_reading", *weather])

@@ -13,15 +13,15 @@ from meterwise.operators.features import (
     add_day_flags,
     add_weather_features,
     bin_by_edges,
-    learned_edges,
 )
 from meterwise.operators.features import select_features as of_role
-from meterwise.operators.joins import broadcast_if_small
-from meterwise.operators.quantiles import exact_quantiles
-from meterwise.plans.combined import combined_test_rows, combined_training_rows, tagged_training_rows
+from meterwise.operators.joins import broadcast_if_small, join_by_building
+from meterwise.operators.quality import tag_problems
+from meterwise.operators.quantiles import exact_quantiles, quantile_edges
+from meterwise.plans.combined import combined_test_rows, combined_training_rows, site_hours
 from meterwise.plans.loading import dedupe_readings
 from meterwise.sources.sinks import checkpointed, write_table
-from meterwise.sources.tables import load_buildings
+from meterwise.sources.tables import load_buildings, load_readings
 
 _LAGS = [f"{v}_lag_{k}" for k in range(1, DEFAULT_MAX_LAG + 1) for v in DEFAULT_LAG_VARS]
 MODEL_FEATURES = (
@@ -66,22 +66,24 @@ def daily_mean_by_feature_bin(spark: SparkSession, data_dir: str, drop_top: bool
 
     With ``drop_top`` the highest edge of each feature is left out, so values above the one below it get 'none'.
     """
-    rows = tagged_training_rows(spark, data_dir, with_local_time=False)
-    rows = rows.withColumn("building_age", fx.building_age("year_built"))
-    values = [F.round(F.col(c).cast("double"), 9).alias(c) for c in PROFILED_BINS]
-    rows = checkpointed(rows.select("timestamp", "meter_reading", "problem_tag", *values))
-    bins = []
-    for name, count in PROFILED_BINS.items():
-        edges = learned_edges(rows, name, count)
-        edges = edges[:-1] if drop_top else edges
-        bins.append(F.struct(F.lit(name).alias("feature"), bin_by_edges(F.col(name), edges).alias("bin")))
-    clean = rows.where((F.col("problem_tag") == 0) & F.col("timestamp").isNotNull())
-    # rows with the same bins are summed before they are spread over the features
-    sums = clean.groupBy(F.to_date("timestamp").alias("dt"), F.array(*bins).alias("bins")).agg(
-        F.sum("meter_reading").alias("total"), F.count("meter_reading").alias("n")
-    )
-    spread = sums.select("dt", "total", "n", F.inline("bins"))
-    return spread.groupBy("feature", "dt", "bin").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("mean_reading"))
+    clean = F.when(F.col("problem_tag") == 0, F.col("meter_reading"))
+    sums = {"readings": F.count("*"), "clean": F.count_if(F.col("problem_tag") == 0), "n": F.count(clean), "total": F.sum(clean)}
+    sums = [v.alias(k) for k, v in sums.items()]
+    days = tag_problems(load_readings(spark, data_dir)).groupBy("building_id", F.to_date("timestamp").alias("dt")).agg(*sums)
+    days = join_by_building(days, load_buildings(spark, data_dir)).withColumn("building_age", fx.building_age("year_built"))
+    hours = site_hours(spark, data_dir, sums).withColumn("dt", F.to_date("timestamp"))
+    long = []
+    for rows in (days, hours):
+        values = [F.struct(F.lit(c).alias("feature"), F.round(F.col(c).cast("double"), 9).alias("value")) for c in PROFILED_BINS if c in rows.columns]
+        long.append(rows.select("dt", "readings", "clean", "n", "total", F.inline(F.array(*values))))
+    kept = ["feature", "dt", "value"]
+    rows = checkpointed(long[0].union(long[1]).groupBy(*kept).agg(*(F.sum(c).alias(c) for c in ("readings", "clean", "n", "total"))))
+    edges = {name: [] for name in PROFILED_BINS}
+    for r in quantile_edges(rows, "value", PROFILED_BINS, by=["feature"], weight="readings").orderBy("edge_index").collect():  # one for each bin
+        edges[r.feature].append(r.edge)
+    bins = [F.when(F.col("feature") == c, bin_by_edges(F.col("value"), e[:-1] if drop_top else e)) for c, e in edges.items()]
+    binned = rows.where("clean > 0 and dt is not null").groupBy("feature", "dt", F.coalesce(*bins).alias("bin"))
+    return binned.agg(F.try_divide(F.sum("total"), F.sum("n")).alias("mean_reading"))
 
 
 def meter_reading_outliers(spark: SparkSession, data_dir: str, spreads: float = 3.0) -> DataFrame:

@@ -19,7 +19,7 @@ from meterwise.operators.quality import problem_predicate, problem_share as shar
 from meterwise.operators.quality import tag_problems as tag_rows
 from meterwise.operators.quantiles import approx_quantiles, exact_quantiles
 from meterwise.operators.stats import box_summary
-from meterwise.plans.combined import clean_training_rows, tagged_training_rows
+from meterwise.plans.combined import clean_training_rows, site_hours, tagged_training_rows
 from meterwise.sources.tables import load_buildings, load_readings
 
 
@@ -106,9 +106,12 @@ def daily_mean_by_day_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_mean_by_precip_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean clean reading per precipitation bin; unbinnable values are left out."""
-    rows = clean_training_rows(spark, data_dir, with_local_time=False).where(F.col("timestamp").isNotNull())
-    binned = rows.select(_dt(), precip_bin("precip_depth_1_hr").alias("precip_bin"), "meter_reading")
-    return _daily_mean(binned.where(F.col("precip_bin").isNotNull()), "dt", "precip_bin")
+    clean = F.when(F.col("problem_tag") == 0, F.col("meter_reading"))
+    sums = [F.count_if(F.col("problem_tag") == 0).alias("clean"), F.count(clean).alias("values"), F.sum(clean).alias("total")]
+    hours = site_hours(spark, data_dir, sums).where("clean > 0 and timestamp is not null")
+    binned = hours.select(_dt(), precip_bin("precip_depth_1_hr").alias("precip_bin"), "values", "total")
+    means = binned.where("precip_bin is not null").groupBy("dt", "precip_bin")
+    return means.agg(F.try_divide(F.sum("total"), F.sum("values")).alias("mean_reading"))
 
 
 def daily_mean_by_floor_bin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +150,9 @@ def top_steam_buildings(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def top_precip_values(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent precipitation values among clean combined rows."""
-    rows = clean_training_rows(spark, data_dir, with_local_time=False).where(F.col("precip_depth_1_hr").isNotNull())
-    per = rows.groupBy("precip_depth_1_hr").agg(F.count(F.lit(1)).alias("count"))
+    hours = site_hours(spark, data_dir, [F.count_if(F.col("problem_tag") == 0).alias("clean")])
+    hours = hours.where("clean > 0 and precip_depth_1_hr is not null")
+    per = hours.groupBy("precip_depth_1_hr").agg(F.sum("clean").alias("count"))
     top = _ranked_top(per, [F.desc("count"), F.asc("precip_depth_1_hr")], k)
     return top.select("rank", "precip_depth_1_hr", "count")
 
