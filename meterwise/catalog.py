@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterwise.plans import combined, features, forecasting, loading, model_inputs, profiles, splits, weather
+from meterwise.plans import combined, daily_totals, features, forecasting, holidays, loading, model_inputs, profiles, splits, weather
 from meterwise.streaming import daily, enrich, upsert
 
 JOBS = {
@@ -68,6 +68,7 @@ JOBS = {
     "build_features": features.build_features,
     "build_test_features": model_inputs.build_test_features,
     "select_features": model_inputs.select_features,
+    "feature_drift": model_inputs.feature_drift,
     "daily_mean_by_feature_bin": model_inputs.daily_mean_by_feature_bin,
     "meter_reading_outliers": model_inputs.meter_reading_outliers,
     "quantile_bin_edges": features.quantile_bin_edges,
@@ -83,6 +84,9 @@ JOBS = {
     "time_split_holdout": splits.time_split_holdout,
     "split_summary": splits.split_summary,
     "forecast_readings": forecasting.forecast_readings,
+    "refresh_daily_totals": daily_totals.refresh_daily_totals,
+    "stored_daily_means": daily_totals.stored_daily_means,
+    "holiday_effect": holidays.holiday_effect,
     "stream_upsert_readings": upsert.stream_upsert_readings,
     "stream_daily_meter_means": daily.stream_daily_meter_means,
     "stream_enrich_readings": enrich.stream_enrich_readings,

@@ -21,6 +21,7 @@ from meterwise.config import (
     NUMERIC_FEATURE_COLUMNS,
 )
 from meterwise.functions import features as fx
+from meterwise.operators.joins import broadcast_if_small
 from meterwise.operators.quantiles import quantile_edges
 
 
@@ -64,14 +65,26 @@ def day_flag_column(df: DataFrame) -> str:
     return "timestamp_local" if "timestamp_local" in df.columns else "timestamp"
 
 
-def add_day_flags(df: DataFrame) -> DataFrame:
-    """``is_holiday`` (0 for null time) and ``is_weekend`` (null for null day).
+def flag_holidays(df: DataFrame, ts: str, calendar: DataFrame | None = None) -> DataFrame:
+    """Add ``is_holiday``: 1 where the date of ``ts`` is a holiday, else 0, also for a null time.
+
+    ``calendar`` is a table whose column ``dt`` lists the holidays and may repeat them; it replaces the built-in rules.
+    """
+    if calendar is None:
+        return df.withColumn("is_holiday", fx.is_holiday(ts))
+    dates = calendar.select(F.to_date("dt").alias("_holiday")).where("_holiday is not null").distinct()
+    marked = df.join(broadcast_if_small(dates), F.to_date(ts) == F.col("_holiday"), "left")
+    return marked.withColumn("is_holiday", F.col("_holiday").isNotNull().cast("int")).drop("_holiday")
+
+
+def add_day_flags(df: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """``is_holiday`` (see :func:`flag_holidays`) and ``is_weekend`` (null for null day).
 
     ``is_weekend`` uses an existing ``dayofweek`` column when there is one.
     """
     ts = day_flag_column(df)
     dow = F.col("dayofweek") if "dayofweek" in df.columns else F.weekday(ts)
-    return df.withColumns({"is_holiday": fx.is_holiday(ts), "is_weekend": fx.is_weekend_day(dow)})
+    return flag_holidays(df, ts, calendar).withColumn("is_weekend", fx.is_weekend_day(dow))
 
 
 def bin_by_edges(value: Column, edges: Sequence[float]) -> Column:

@@ -2,21 +2,23 @@
 
 ``FeaturePreprocessor`` derives features with nine switchable steps,
 ``FeatureSelector`` keeps the columns of one model role and
-``CategoricalLabeler`` turns id and calendar integers into labels. All
-three are stateless projections, so ``fit`` learns nothing; they save and
-load with the standard ML persistence and chain in a ``Pipeline``.
+``CategoricalLabeler`` turns id and calendar integers into labels. These
+three are stateless projections, so ``fit`` learns nothing. ``ColumnTypes``
+learns the columns of a training table and their types, so that every table
+its model prepares has the same schema. All save and load with the standard
+ML persistence and chain in a ``Pipeline``.
 """
 
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.config import CYCLIC_PERIODS, FEATURE_DROP_COLUMNS
+from meterwise.config import CATEGORICAL_ID_COLUMNS, CYCLIC_PERIODS, FEATURE_DROP_COLUMNS
 from meterwise.functions import features as fx
 from meterwise.operators.features import categorical_labels, select_features
 from meterwise.operators.joins import add_time_segments
@@ -147,3 +149,63 @@ class CategoricalLabeler(Transformer, DefaultParamsReadable, DefaultParamsWritab
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return categorical_labels(df)
+
+
+class ColumnTypesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Give a table exactly the columns and types that :class:`ColumnTypes` learned, in their order.
+
+    A missing column raises ValueError. A value that its column's type can't hold fails the job with a message that
+    names both. ``passthrough`` columns come first, as they are, where the table has them.
+    """
+
+    columnTypes = Param(Params._dummy(), "columnTypes", "name and type of each column", TypeConverters.toListString)
+    passthrough = Param(Params._dummy(), "passthrough", "columns kept to identify rows", TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, columnTypes: list[str] | None = None, passthrough: list[str] | None = None):
+        super().__init__()
+        self._setDefault(columnTypes=[], passthrough=[])
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        types = dict(t.rsplit(" ", 1) for t in self.getOrDefault(self.columnTypes))
+        if missing := [c for c in types if c not in df.columns]:
+            raise ValueError(f"columns missing from the table: {', '.join(missing)}")
+        out = [F.col(c) for c in self.getOrDefault(self.passthrough) if c in df.columns and c not in types]
+        for name, kind in types.items():
+            value = F.col(f"`{name}`")
+            held = value.try_cast(kind)
+            text = value.cast("string")
+            lost = held.isNull() | ((F.abs(held.try_cast("double")) == float("inf")) & (text != held.cast("string")))
+            if kind in ("tinyint", "smallint", "int", "bigint"):
+                lost = lost | (held.cast("double") != value.try_cast("double"))
+            problem = F.raise_error(F.concat(F.lit(f"column {name}: "), text, F.lit(f" does not fit {kind}"))).cast(kind)
+            out.append(F.when(value.isNotNull() & lost, problem).otherwise(held).alias(name))
+        return df.select(*out)
+
+
+class ColumnTypes(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learn a table's columns and, for integers, the narrowest type that holds their range.
+
+    Ids and all other columns keep their type, as later ids may be larger; with ``narrowFloats``, floating columns become single precision where their range
+    allows. The ranges take one aggregate over the table.
+    """
+
+    passthrough = Param(Params._dummy(), "passthrough", "columns kept to identify rows", TypeConverters.toListString)
+    narrowFloats = Param(Params._dummy(), "narrowFloats", "allow single precision", TypeConverters.toBoolean)
+
+    @keyword_only
+    def __init__(self, passthrough: list[str] | None = None, narrowFloats: bool = False):
+        super().__init__()
+        self._setDefault(passthrough=[], narrowFloats=False)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> ColumnTypesModel:
+        passthrough = self.getOrDefault(self.passthrough)
+        learned = df.drop(*passthrough)
+        types = dict(learned.dtypes)
+        for r in narrow_type_report(learned, "features").collect():
+            is_float = r["narrow_type"] in ("FLOAT", "DOUBLE")
+            if self.getOrDefault(self.narrowFloats) if is_float else r["column_name"] not in CATEGORICAL_ID_COLUMNS:
+                types[r["column_name"]] = r["narrow_type"].lower()
+        return ColumnTypesModel(columnTypes=[f"{c} {t}" for c, t in types.items()], passthrough=passthrough)

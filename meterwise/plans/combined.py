@@ -14,6 +14,7 @@ from meterwise.config import DEFAULT_LAG_VARS, DEFAULT_MAX_LAG
 from meterwise.operators.joins import add_time_segments, align_local_time, broadcast_if_small, combine_data, join_by_building, join_weather
 from meterwise.operators.quality import tag_problems
 from meterwise.operators.timeseries import site_offsets
+from meterwise.session import new_table_path
 from meterwise.sources.sinks import checkpointed, write_table
 from meterwise.sources.tables import (
     load_buildings,
@@ -87,7 +88,13 @@ def clean_training_rows(spark: SparkSession, data_dir: str, **parts) -> DataFram
 
 def combine_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the combined training table."""
-    return write_table(combined_training_rows(spark, data_dir), "combined_training")
+    return write_by_month(combined_training_rows(spark, data_dir), new_table_path(spark, "combined_training"))
+
+
+def write_by_month(rows: DataFrame, path: str) -> DataFrame:
+    """Write combined rows in folders by UTC month, so that jobs on a span of time read its months only."""
+    months = rows.withColumn("utc_month", F.trunc("timestamp", "MM"))
+    return write_table(months, "combined", path, partition_by=["utc_month"]).drop("utc_month")
 
 
 def combine_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.config import DEFAULT_LAG_VARS, DEFAULT_MAX_LAG
@@ -13,13 +13,16 @@ from meterwise.operators.features import (
     add_day_flags,
     add_weather_features,
     bin_by_edges,
+    feature_roles,
 )
 from meterwise.operators.features import select_features as of_role
 from meterwise.operators.joins import broadcast_if_small, join_by_building
 from meterwise.operators.quality import tag_problems
 from meterwise.operators.quantiles import exact_quantiles, quantile_edges
+from meterwise.operators.transformers import ColumnTypes, ColumnTypesModel
 from meterwise.plans.combined import combined_test_rows, combined_training_rows, site_hours
 from meterwise.plans.loading import dedupe_readings
+from meterwise.session import new_table_path
 from meterwise.sources.sinks import checkpointed, write_table
 from meterwise.sources.tables import load_buildings, load_readings
 
@@ -42,9 +45,73 @@ PROFILED_BINS = {
 }
 
 
-def add_model_features(rows: DataFrame) -> DataFrame:
-    """Add the features of combined rows, training or test alike; column types never depend on the values."""
-    return add_day_flags(add_cyclic(add_weather_features(add_building_features(rows))))
+def add_model_features(rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Add the features of combined rows, training or test alike; column types never depend on the values.
+
+    A ``calendar`` of holidays (column dt) replaces the built-in rules.
+    """
+    return add_day_flags(add_cyclic(add_weather_features(add_building_features(rows))), calendar)
+
+
+def feature_tables(spark: SparkSession, data_dir: str, calendar: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write and return the feature tables of all training and all test rows, which have equal columns and types.
+
+    The types are learned on the training rows; the learned model is saved beside the tables and prepares both.
+    """
+    train, test = (add_model_features(rows(spark, data_dir), calendar).select(*MODEL_FEATURES) for rows in (combined_training_rows, combined_test_rows))
+    train = checkpointed(train)
+    path = new_table_path(spark, "feature_types")
+    ColumnTypes().fit(train).write().save(path)
+    types = ColumnTypesModel.load(path)
+    return write_table(types.transform(train), "training_features"), write_table(types.transform(test), "test_features")
+
+
+def _value_counts(table: DataFrame, roles: dict[str, str], name: str) -> DataFrame:
+    """Rows of a table by feature and value, nulls included; categories as text, the rest as numbers."""
+    values = []
+    for c, role in roles.items():
+        text = F.col(c).cast("string") if role == "categorical" else F.lit(None).cast("string")
+        number = F.lit(None).cast("double") if role == "categorical" else F.round(F.col(c).cast("double"), 9)
+        values.append(F.struct(F.lit(c).alias("feature"), text.alias("text"), number.alias("number")))
+    return table.select(F.inline(F.array(*values))).groupBy("feature", "text", "number").agg(F.count("*").alias(name))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the test rows departs from the training rows.
+
+    ``new_share`` is the share of test values that training lacks: unknown categories, or numbers outside its range.
+    ``distance`` is the total variation distance for categories, and the greatest gap between the two cumulative
+    distributions (Kolmogorov-Smirnov) for numbers. Both leave out nulls, whose shares have columns of their own.
+    """
+    train, test = feature_tables(spark, data_dir)
+    roles = {name: role for _, name, role in feature_roles(train.schema)}
+    counts = _value_counts(train, roles, "train").unionByName(_value_counts(test, roles, "test"), allowMissingColumns=True)
+    counts = counts.groupBy("feature", "text", "number").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("train", "test")))
+    # values are ranked in ranges of equal size; each range goes on where the one before ends
+    counts = checkpointed(counts.repartitionByRange("feature", "number", "text").withColumn("part", F.spark_partition_id()))
+    known = F.col("text").isNotNull() | F.col("number").isNotNull()
+    sums = [F.sum(F.when(known, F.col(c))).alias(f"{c}_n") for c in ("train", "test")]
+    limits = [f(F.when(F.col("train") > 0, F.col("number"))).alias(k) for k, f in (("least", F.min), ("greatest", F.max))]
+    totals = counts.groupBy("feature").agg(*sums, *limits, F.sum("train").alias("train_rows"), F.sum("test").alias("test_rows"))
+    values = counts.where(known)
+    before = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = values.groupBy("feature", "part").agg(F.sum("train").alias("a"), F.sum("test").alias("b"))
+    starts = starts.select("feature", "part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}0") for c in "ab"))
+    values = values.join(F.broadcast(starts), ["feature", "part"]).join(F.broadcast(totals), "feature")  # a row for each range and feature
+    upto = Window.partitionBy("feature", "part").orderBy("number", "text").rowsBetween(Window.unboundedPreceding, 0)
+    below = [(F.col(f"{s}0") + F.sum(c).over(upto)) / F.col(f"{c}_n") for s, c in (("a", "train"), ("b", "test"))]
+    gaps = values.withColumn("gap", F.abs(below[0] - below[1]))
+    share = F.abs(F.col("train") / F.col("train_n") - F.col("test") / F.col("test_n"))
+    new = F.when(F.col("text").isNotNull(), F.col("train") == 0).otherwise(~F.col("number").between(F.col("least"), F.col("greatest")))
+    found = gaps.groupBy("feature").agg(
+        F.sum(F.when(F.coalesce(new, F.lit(True)), F.col("test")).otherwise(0)).alias("new"),
+        F.when(F.count("text") > 0, F.sum(share) / 2).otherwise(F.max("gap")).alias("distance"),
+    )
+    both = (F.col("train_n") > 0) & (F.col("test_n") > 0)
+    names = spark.createDataFrame(list(roles.items()), "feature string, role string")
+    out = names.join(totals, "feature", "left").join(found, "feature", "left")
+    nulls = [F.try_divide(F.col(f"{c}_rows") - F.coalesce(f"{c}_n", F.lit(0)), f"{c}_rows").alias(f"{c}_null_share") for c in ("train", "test")]
+    return out.select("feature", "role", *nulls, F.when(both, F.col("new") / F.col("test_n")).alias("new_share"), F.when(both, F.col("distance")).alias("distance"))
 
 
 def build_test_features(spark: SparkSession, data_dir: str) -> DataFrame:

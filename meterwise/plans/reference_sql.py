@@ -275,6 +275,30 @@ SELECT building_id, meter, "timestamp", meter_reading, received_at FROM (
 ) WHERE rn = 1"""
 )
 
+# The latest delivery per building, meter and time, then its finite readings summed by day.
+_DAILY_TOTALS = (
+    "WITH latest AS (" + DEDUPE_READINGS_SQL + """),
+totals AS (
+  SELECT building_id, meter, CAST("timestamp" AS DATE) AS dt, count(*) AS readings, sum(meter_reading) AS total_reading,
+         max(received_at) AS last_received_at
+  FROM latest WHERE isfinite(meter_reading) GROUP BY ALL
+)"""
+)
+REFRESH_DAILY_TOTALS_SQL = _DAILY_TOTALS + "\nSELECT * FROM totals"
+STORED_DAILY_MEANS_SQL = (
+    _DAILY_TOTALS
+    + """,
+joined AS (SELECT * FROM totals LEFT JOIN (SELECT building_id, site_id, primary_use FROM buildings) USING (building_id)),
+parts AS (
+  SELECT 'all' AS segment, dt, NULL AS meter, NULL AS site_id, NULL AS primary_use, readings, total_reading FROM joined
+  UNION ALL SELECT 'meter', dt, meter, NULL, NULL, readings, total_reading FROM joined
+  UNION ALL SELECT 'site', dt, NULL, site_id, NULL, readings, total_reading FROM joined WHERE site_id IS NOT NULL
+  UNION ALL SELECT 'meter and use', dt, meter, NULL, primary_use, readings, total_reading FROM joined WHERE primary_use IS NOT NULL
+)
+SELECT segment, dt, meter, site_id, primary_use, CAST(sum(readings) AS BIGINT) AS readings, sum(total_reading) / sum(readings) AS mean_reading
+FROM parts GROUP BY ALL"""
+)
+
 _NUMERIC_COLUMNS = [
     ("buildings", "building_id", "BIGINT"),
     ("buildings", "site_id", "BIGINT"),
@@ -1043,6 +1067,8 @@ REFERENCE_SQL = {
     "load_weather": LOAD_WEATHER_SQL,
     "validate_readings": VALIDATE_READINGS_SQL,
     "dedupe_readings": DEDUPE_READINGS_SQL,
+    "refresh_daily_totals": REFRESH_DAILY_TOTALS_SQL,
+    "stored_daily_means": STORED_DAILY_MEANS_SQL,
     "narrow_types_report": NARROW_TYPES_REPORT_SQL,
     "category_levels": CATEGORY_LEVELS_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,

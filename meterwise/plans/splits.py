@@ -38,6 +38,17 @@ def time_split(rows: DataFrame, fraction: float = 0.8, ts: str = "timestamp", fl
     return train, holdout, cutoff
 
 
+def split_stored(spark: SparkSession, path: str, fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """(train, holdout) of a combined table stored by month (see ``write_by_month``), as :func:`time_split` parts them.
+
+    The cutoff takes a scan of the stored times. Each part then reads only the months on its side of it.
+    """
+    rows = tag_problems(spark.read.parquet(path))
+    train, holdout, cutoff = time_split(rows, fraction)
+    month = F.trunc(cutoff, "MM")
+    return train.where(F.col("utc_month") <= month).drop("utc_month"), holdout.where(F.col("utc_month") >= month).drop("utc_month")
+
+
 def split_readings(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> tuple[DataFrame, DataFrame, Column]:
     """(train, holdout, cutoff) of the clean loaded readings, not yet joined."""
     return time_split(tag_problems(load_readings(spark, data_dir).drop("received_at")), fraction)

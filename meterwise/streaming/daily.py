@@ -9,16 +9,16 @@ snapshot of the totals (the previous batch's snapshot with this batch's
 updated days replacing theirs) as its own partition, reading only that one
 previous partition, so a batch costs days x meters rows however long the
 stream has run; a replayed batch rewrites identical rows, which reading
-ignores. A day is published to the final table once
-arrivals have moved past that day's last admissible arrival, plus a slack
-for files that land slightly out of order. Should a published day still
-change (input far out of arrival order), a corrected version is published
-and readers take the latest, so the final table is never wrong for long.
+ignores. A day is published to the final table once any row, counted or
+not, has arrived after that day's last admissible arrival; the days left are
+published when the run has read all its input. Should a published day still
+change (input out of arrival order, or more input later), a corrected version
+is published and readers take the latest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,15 +48,11 @@ FINAL = T.StructType(
 )
 
 
-def admissible(readings: DataFrame, lateness_seconds: int = STREAM_LATENESS_SECONDS) -> DataFrame:
-    """Loaded readings that count: complete, and at most ``lateness_seconds`` late."""
+def is_admissible(lateness_seconds: int = STREAM_LATENESS_SECONDS) -> Column:
+    """True for loaded readings that count: complete, and at most ``lateness_seconds`` late."""
     limit = F.col("timestamp") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
-    return readings.where(
-        F.col("timestamp").isNotNull()
-        & F.col("meter").isNotNull()
-        & F.col("meter_reading").isNotNull()
-        & (F.col("received_at") <= limit)
-    )
+    complete = F.col("timestamp").isNotNull() & F.col("meter").isNotNull() & F.col("meter_reading").isNotNull()
+    return F.coalesce(complete & (F.col("received_at") <= limit), F.lit(False))
 
 
 def totals_at(spark: SparkSession, log_path: str, batch_id: int | None = None) -> DataFrame:
@@ -74,16 +70,14 @@ def totals_at(spark: SparkSession, log_path: str, batch_id: int | None = None) -
 
 
 def means(totals: DataFrame) -> DataFrame:
-    return totals.select("meter", "dt", "rows", (F.col("total") / F.col("rows")).alias("mean_reading"))
+    return totals.where("meter is not null").select("meter", "dt", "rows", (F.col("total") / F.col("rows")).alias("mean_reading"))
 
 
-def closed_days(totals: DataFrame, lateness_seconds: int, slack_seconds: int) -> DataFrame:
-    """Days whose last admissible arrival lies before the latest arrival seen, less a slack."""
+def closed_days(totals: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Days whose last admissible arrival lies before the latest arrival seen."""
     horizon = totals.agg(F.max("last_arrival")).scalar()
-    deadline = F.col("dt").cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(1), F.lit(0), F.lit(0), F.lit(lateness_seconds + slack_seconds)
-    )
-    return totals.where(deadline < horizon)
+    deadline = F.col("dt").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), F.lit(lateness_seconds))
+    return totals.where(deadline <= horizon)
 
 
 def stream_daily_meter_means(
@@ -92,31 +86,35 @@ def stream_daily_meter_means(
     root: str | None = None,
     max_files: int | None = None,
     lateness_seconds: int = STREAM_LATENESS_SECONDS,
-    slack_seconds: int = 24 * 3600,
 ) -> DataFrame:
     """Run the stream over the available input and return the daily means of all days.
 
-    Closed days are also appended, once each, to the stream's final table.
+    Days are also appended to the stream's final table once they are due, and all others at the end of the run.
     """
     base = stream_root(spark, "daily_meter_means", source_dir, root)
     log_path, final_path = f"{base}/totals", f"{base}/final"
-    rows = admissible(type_readings(readings_stream(spark, source_dir, max_files=max_files)), lateness_seconds)
-    running = rows.groupBy("meter", F.to_date("timestamp").alias("dt")).agg(
+    rows = type_readings(readings_stream(spark, source_dir, max_files=max_files))
+    counts = is_admissible(lateness_seconds)
+    # rows that do not count share a group without a meter, which only keeps their latest arrival
+    running = rows.groupBy(F.when(counts, F.col("meter")).alias("meter"), F.when(counts, F.to_date("timestamp")).alias("dt")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("meter_reading").alias("total"),
         F.max("received_at").alias("last_arrival"),
     )
 
+    def release(totals: DataFrame, batch_id: int) -> None:
+        published = latest_published(read_or_empty(spark, final_path, FINAL))
+        fresh = means(totals).join(published, ["meter", "dt", "rows", "mean_reading"], "left_anti")
+        fresh.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(final_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         updated = batch.select(*TOTAL_COLUMNS)
         previous = totals_at(spark, log_path, batch_id - 1)
-        kept = previous.join(updated.select("meter", "dt"), ["meter", "dt"], "left_anti")
+        same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ("meter", "dt")]
+        kept = previous.alias("old").join(updated.alias("new"), same, "left_anti")
         snapshot = kept.unionByName(updated).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         snapshot.write.mode("append").partitionBy("batch_id").parquet(log_path)
-        done = means(closed_days(totals_at(spark, log_path, batch_id), lateness_seconds, slack_seconds))
-        published = latest_published(read_or_empty(spark, final_path, FINAL))
-        fresh = done.join(published, ["meter", "dt", "rows", "mean_reading"], "left_anti")
-        fresh.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(final_path)
+        release(closed_days(totals_at(spark, log_path, batch_id), lateness_seconds), batch_id)
 
     query = (
         running.writeStream.outputMode("update")
@@ -126,7 +124,11 @@ def stream_daily_meter_means(
         .start()
     )
     query.awaitTermination()
-    return means(totals_at(spark, log_path))
+    latest = read_or_empty(spark, log_path, TOTALS).agg(F.max("batch_id")).first()[0]
+    totals = totals_at(spark, log_path, latest)
+    if latest is not None:
+        release(totals, latest)
+    return means(totals)
 
 
 def latest_published(final: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
-from compare import compare
+from compare import compare, same_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterwise.plans.reference_sql import DEDUPE_READINGS_SQL, STREAM_DAILY_METER_MEANS_SQL
 from meterwise.sources.tables import read_raw
-from meterwise.streaming.daily import published_days, stream_daily_meter_means
+from meterwise.streaming.daily import closed_days, published_days, stream_daily_meter_means
 from meterwise.streaming.enrich import stream_enrich_readings
 from meterwise.streaming.upsert import stream_upsert_readings
 
@@ -49,10 +49,14 @@ def test_daily_means_match_batch(spark, small_dir):
     got = stream_daily_meter_means(spark, source, root=root, max_files=1)
     assert compare(got, small_dir, STREAM_DAILY_METER_MEANS_SQL) == []
     final = published_days(spark, source, root=root)
-    assert final.count() > 0
-    joined = final.join(got.withColumnRenamed("mean_reading", "m").withColumnRenamed("rows", "n"), ["meter", "dt"])
-    assert joined.count() == final.count()
-    assert joined.where((F.col("rows") != F.col("n")) | (F.abs(F.col("mean_reading") - F.col("m")) > 1e-9)).count() == 0
+    assert same_rows(final.collect(), got.select(final.columns).collect())
+
+
+def test_a_day_is_due_by_any_later_arrival(spark):
+    times = [(None, None, "2016-02-01 00:00:00"), ("steam", "2016-01-23", "2016-01-24 00:00:00"), ("steam", "2016-01-24", "2016-01-24 05:00:00"), ("steam", "2016-01-25", "2016-01-26 00:00:00")]
+    totals = spark.createDataFrame(times, "meter string, dt string, last_arrival string")
+    totals = totals.selectExpr("meter", "date(dt) dt", "1L rows", "1D total", "cast(last_arrival AS timestamp_ntz) last_arrival")
+    assert sorted(str(r.dt) for r in closed_days(totals, 7 * 24 * 3600).collect()) == ["2016-01-23", "2016-01-24"]
 
 
 def test_enrich_appends_each_row_once(spark, small_dir):
