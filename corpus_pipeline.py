@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm import decontamination, language_filters, line_dedup, ngram_join, piece_sampling
+from meterwise.llm.words import free_name
 from meterwise.sources.sinks import write_table
 
 #: Texts with a smaller share of known n-grams are in no language that the documents are labelled with.
@@ -17,20 +18,23 @@ MIN_LANGUAGE_SCORE = 0.1
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in none of the labelled languages."""
-    if not docs.where("text is not null and lang is not null").take(1):
-        return docs.where("text rlike '\\\\p{L}'")  # nothing to learn from
-    found = language_filters.predict_language(
-        docs.withColumn("_lang", F.struct("*")), language_filters.fit_language_filters(docs)
-    )
-    known = (F.col("lang_pred") != "und") & ((F.col("score") >= MIN_LANGUAGE_SCORE) | (F.length("text") < 20))
-    return found.where(known).select("_lang.*")
+    """Drop documents without letters and those in none of the labelled languages.
+
+    Texts of fewer than 20 characters have too few n-grams for a score and only need a letter, and so do all texts
+    where no document is labelled.
+    """
+    filters = language_filters.fit_language_filters(docs)
+    if not filters.languages:
+        return docs.where("text rlike '\\\\p{L}'")
+    lang, score = names = [free_name(docs.columns, c) for c in ("_lang", "_score")]
+    known = (F.col(lang) != "und") & ((F.col(score) >= MIN_LANGUAGE_SCORE) | (F.length("text") < 20))
+    return language_filters.predict_language(docs, filters, names).where(known).drop(*names)
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that many documents repeat, and the documents of which nothing is left."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
-    return cleaned.where("n_dropped = 0 or text rlike '\\\\S'").select(*(f"`{c}`" for c in docs.columns))
+    names = [free_name(docs.columns, c) for c in ("_lines", "_dropped")]
+    return line_dedup.drop_repeated_lines(docs, names=names).where(f"{names[1]} = 0 or text rlike '\\\\S'").drop(*names)
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.words import mix, word_hashes
+from meterwise.llm.words import free_name, mix, word_hashes
 
 #: Positions that count (1) in a window of words. However the words replaced in a passage lie, at least one mask fits
 #: between them, for all passages of eight words or more that ``find_benchmark_passages`` accepts by default.
@@ -137,8 +137,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: in
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    found = find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    name = free_name(docs.columns, "_found")
+    found = find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(found, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def document_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

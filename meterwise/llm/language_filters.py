@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterwise.llm.words import mix
+from meterwise.llm.words import mix, small_batches
 from meterwise.sources.sinks import write_table
 
 #: Bytes in an n-gram; n-grams are packed into one integer.
@@ -59,7 +59,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with most n-grams of the text beyond those expected by chance, and their share."""
-        if not text or not (any("a" <= c <= "z" for c in text[:99].lower()) or any(map(str.isalpha, text))):
+        if not self.languages or not text or not (any("a" <= c <= "z" for c in text[:99].lower()) or any(map(str.isalpha, text))):
             return "und", 0.0
         total, hits = 0, np.zeros(len(self.languages))
         for grams in _grams(text):
@@ -83,7 +83,7 @@ def fit_language_filters(
 
     Fitted on about ``max_docs`` distinct texts of each language, those with the smallest hashes, or all if there are
     fewer. A filter holds the n-grams that make up at least ``min_share`` of all n-grams in its language. Without
-    any language with text, ValueError is raised.
+    any language with text, the filters know none and predict ``und``.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     rows = rows.withColumn("at", F.xxhash64("text"))
@@ -118,7 +118,7 @@ def fit_language_filters(
         .collect()
     )
     if not per_lang:
-        raise ValueError("language filters need labelled text")
+        return LanguageFilters([], np.zeros((0, slots), np.uint8), hashes, np.zeros(0), 0)
     kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= min(len(per_lang), 64))
     table = np.zeros((-(-len(per_lang) // 64), slots), kind)
     for i, row in enumerate(per_lang):
@@ -130,18 +130,18 @@ def fit_language_filters(
     return LanguageFilters([r.lang for r in per_lang], table, hashes, filled**hashes, usual)
 
 
-def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to ``docs``, replacing columns of these names; only ``text`` is looked at.
+def predict_language(docs: DataFrame, filters: LanguageFilters, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and its score (0 to 1) to ``docs`` under ``names``, replacing columns of these names.
 
-    Null text and text without a letter give ``und`` with score 0.
+    Only ``text`` is looked at. Null text and text without a letter give ``und`` with score 0.
     """
-    kept = [f for f in docs.schema if f.name not in ("lang_pred", "score")]
-    schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    kept = [f for f in docs.schema if f.name not in names]
+    schema = T.StructType([*kept, T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(filters)  # a fixed number of slots
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [model.predict(text.as_py()) for text in batch["text"]]
             columns = [batch[f.name] for f in kept]
             columns += [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]

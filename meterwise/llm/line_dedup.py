@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterwise.llm.words import free_name, small_batches
 from meterwise.operators.joins import salted_join
 from meterwise.sources.sinks import write_table
 
@@ -26,25 +27,26 @@ def _line_key(line: str, min_chars: int) -> bytes | None:
     return xxhash.xxh3_128_digest(bare)
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, names: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
     """Drop lines found in at least ``min_docs`` documents, except in the one with the largest doc_id.
 
     Lines compare without outer white space and with A-Z as a-z; those under ``min_chars`` characters always stay.
-    Returns the columns of ``docs`` with the text that is left, and n_lines (before) and n_dropped, which replace
-    columns of these names. Null text stays null and counts as one empty line. Rows with equal ids are one document,
+    Returns the columns of ``docs`` with the text that is left, and the number of lines before and of those dropped
+    under ``names``, which replace columns of these names. Null text stays null and counts as one empty line. Rows with equal ids are one document,
     and so are all rows with a null id, which rank below every other.
     """
-    kept = [f for f in docs.schema if f.name not in ("n_lines", "n_dropped")]
+    kept = [f for f in docs.schema if f.name not in names]
     docs = docs.select(*(F.col(f"`{f.name}`") for f in kept))
+    doc, drop = (free_name(docs.columns, c) for c in ("_doc", "_drops"))
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             lines, owners = [], []
-            for doc, text in zip(batch["_doc"].to_pylist(), batch["text"], strict=True):
+            for number, text in zip(batch["_doc"].to_pylist(), batch["text"], strict=True):
                 found = {_line_key(x, min_chars) for x in (text.as_py() or "").split("\n")} - {None}
                 lines += found
-                owners += [doc] * len(found)
+                owners += [number] * len(found)
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()), pa.array(owners, pa.int64())], ["line", "_doc"])
 
     lines = docs.select(owner.alias("_doc"), "text").mapInArrow(keys, "line binary, _doc long")
@@ -61,15 +63,15 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40)
     drops = (
         salted_join(lines, repeated, "line", "inner", hot=hot)
         .where(F.col("_doc") != F.col("last"))
-        .groupBy("_doc")
-        .agg(F.collect_set("line").alias("_drops"))  # at most the lines of one document
+        .groupBy(F.col("_doc").alias(doc))
+        .agg(F.collect_set("line").alias(drop))  # at most the lines of one document
     )
-    schema = T.StructType([*kept, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    schema = T.StructType([*kept, *(T.StructField(c, T.LongType()) for c in names)])
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, before, dropped = [], [], []
-            for text, drops in zip(batch["text"], batch["_drops"], strict=True):
+            for text, drops in zip(batch["text"], batch[drop], strict=True):
                 text, drops = text.as_py(), set(drops.as_py() or ())
                 lines = (text or "").split("\n")
                 left = [x for x in lines if _line_key(x, min_chars) not in drops] if drops else lines
@@ -79,7 +81,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40)
             columns = [pa.array(texts, batch["text"].type) if f.name == "text" else batch[f.name] for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], schema.names)
 
-    return docs.withColumn("_doc", owner).join(drops, "_doc", "left").drop("_doc").mapInArrow(rebuild, schema)
+    return docs.withColumn(doc, owner).join(drops, doc, "left").drop(doc).mapInArrow(rebuild, schema)
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
-from meterwise.llm.words import shingle_set, word_hashes
+from meterwise.llm.node_filter import node_filter, passes
+from meterwise.llm.words import free_name, shingle_set, small_batches, word_hashes
 from meterwise.sources.sinks import write_table
 
 #: Counters of the frequency sketch; its size is fixed, whatever the input's.
@@ -30,15 +31,14 @@ _SEGMENT = 1 << 16
 _SMALL = 48
 #: Shingles compared together in one task.
 _BLOCK = 1 << 21
-#: Bits of the filter that tells which sets to send to their clusters; false hits cost a row each.
-_FILTER_BITS = 1 << 26
 #: Cost of verifying a candidate, in prefix rows, and the candidates expected from a shingle not known as frequent.
 _VERIFY, _USUAL = 8.0, 0.25
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    words, at = word_hashes(batch["text"])
-    return (shingle_set(words[at[i] : at[i + 1]], width) for i in range(batch.num_rows))
+    for part in small_batches(iter([batch])):
+        words, at = word_hashes(part["text"])
+        yield from (shingle_set(words[at[i] : at[i + 1]], width) for i in range(part.num_rows))
 
 
 def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
@@ -220,19 +220,14 @@ def _verified_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, widt
     """Links between sets of one cluster that are truly similar, enough to connect all that are."""
     total = clusters.join(sizes, "node").groupBy("component").agg(F.ceil(F.sum("n_shingles") / _BLOCK).cast("int").alias("blocks"))
     clusters = write_table(clusters.join(total, "component"), "clusters")
-    words = clusters.groupBy(F.expr(f"pmod(node, {_FILTER_BITS}) div 32").alias("word"))
-    words = words.agg(F.expr("bit_or(shiftleft(1L, cast(pmod(node, 32) as int)))"))
-    table = np.zeros(_FILTER_BITS // 32, np.uint32)
-    for word, bits in words.toLocalIterator():  # a fixed number of words
-        table[word] = bits
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(node_filter(clusters))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, wanted = set(), shared.value
         for batch in batches:
             rows = {}
             for found in _shingle_sets(batch, width):
-                if found.size and (node := set_hash(found)) not in seen and wanted[node % _FILTER_BITS >> 5] >> (node % 32) & 1:
+                if found.size and (node := set_hash(found)) not in seen and passes(wanted, node):
                     seen.add(node)
                     rows[node] = found.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], ["node", "shingles"])
@@ -288,10 +283,11 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def keep_one_per_component(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of similar documents, keep one row of the smallest id. Rows with a null id always stay."""
     found = similarity_components(docs, width, percent)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    one = Window.partitionBy("_kept").orderBy(F.xxhash64("text"))
-    chosen = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept")).withColumn("_row", F.row_number().over(one))
-    return chosen.where("_row = 1").select(*(f"`{c}`" for c in docs.columns)).union(docs.where("doc_id is null"))
+    name, row = (free_name(docs.columns, c) for c in ("_kept", "_row"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
+    one = Window.partitionBy(name).orderBy(F.xxhash64("text"))
+    chosen = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col(name)).withColumn(row, F.row_number().over(one))
+    return chosen.where(f"{row} = 1").select(*(f"`{c}`" for c in docs.columns)).union(docs.where("doc_id is null"))
 
 
 def document_ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:

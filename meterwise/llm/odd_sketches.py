@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
+from meterwise.llm.node_filter import node_filter, passes
 from meterwise.llm.words import mix, shingle_set, small_batches, word_hashes
 from meterwise.operators.joins import salted_join
 from meterwise.sources.sinks import write_table
@@ -34,8 +35,6 @@ _FACTORS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _BUCKET = 1 << 16
 #: Shingles compared together in one task, and about how many sets of a larger cluster are copied to all its tasks.
 _BLOCK, _PIVOTS = 1 << 21, 16
-#: Bits of the filter that tells which sets to send to their clusters; false hits cost a row each.
-_FILTER, _SEGMENT = 1 << 26, 1 << 16
 
 
 def minhashes(found: np.ndarray) -> np.ndarray:
@@ -164,42 +163,16 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return linked(len(sets), near)
 
 
-def _node_filter(nodes: DataFrame) -> np.ndarray:
-    """Bitmap of 8 MB over the nodes' lowest bits."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(_FILTER // 8, np.uint8)
-        for batch in batches:
-            slot = batch["node"].to_numpy() % _FILTER
-            np.bitwise_or.at(table, slot >> 3, (1 << (slot & 7)).astype(np.uint8))
-        for at in range(0, table.size, _SEGMENT):
-            if table[at : at + _SEGMENT].any():
-                yield pa.RecordBatch.from_pydict({"segment": [at], "bits": [table[at : at + _SEGMENT].tobytes()]})
-
-    def merge(segment: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(_SEGMENT, np.uint8)
-        for batch in batches:
-            for bits in batch["bits"]:
-                table |= np.frombuffer(bits.as_py(), np.uint8)
-        yield pa.RecordBatch.from_pydict({"segment": [segment[0].as_py()], "bits": [table.tobytes()]})
-
-    kind = "segment long, bits binary"
-    table = np.zeros(_FILTER // 8, np.uint8)
-    for at, bits in nodes.select("node").mapInArrow(mark, kind).groupBy("segment").applyInArrow(merge, kind).collect():  # 128 rows at most
-        table[at : at + _SEGMENT] = np.frombuffer(bits, np.uint8)
-    return table
-
-
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Shingles of the sets in ``nodes``, with its columns. A set may come several times, from several tasks."""
-    shared = docs.sparkSession.sparkContext.broadcast(_node_filter(nodes))
+    shared = docs.sparkSession.sparkContext.broadcast(node_filter(nodes))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, wanted = set(), shared.value
         for _, found, names in _sets(batches, width):
             rows = {}
             for s, node in zip(found, names, strict=True):
-                if node is not None and node not in seen and wanted[node % _FILTER >> 3] >> (node & 7) & 1:
+                if node is not None and node not in seen and passes(wanted, node):
                     seen.add(node)
                     rows[node] = s.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], ["node", "shingles"])

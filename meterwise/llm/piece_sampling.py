@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterwise.llm.words import mix
+from meterwise.llm.words import free_name, mix
 
 #: Extra spaces, a word with the space before it, or a single space or line end. Longer words come in several parts.
 _LONGEST = 24
@@ -242,14 +242,15 @@ def sample_pieces(docs: DataFrame, key: str = "doc_id", seed: int = 0, alpha: fl
     model = model or default_model()
     kept = [f for f in docs.schema if f.name != "pieces"]
     schema = T.StructType([*kept, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
-    rows = docs.select(*(F.col(f"`{f.name}`") for f in kept), F.xxhash64(F.lit(seed), F.col(f"`{key}`")).alias("_key"))
+    name = free_name(docs.columns, "_key")
+    rows = docs.select(*(F.col(f"`{f.name}`") for f in kept), F.xxhash64(F.lit(seed), F.col(f"`{key}`")).alias(name))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = piece_sampler(model, alpha)
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)
-                keys = batch["_key"].to_numpy().view(np.uint64)
+                keys = batch[name].to_numpy().view(np.uint64)
                 pieces = _sample_rows(sampler, keys, batch["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), pieces], schema.names)
 

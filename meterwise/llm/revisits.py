@@ -95,9 +95,21 @@ def _weak(tag: Column) -> Column:
     return F.regexp_replace(F.trim(tag), "^W/", "")
 
 
+def _lowered(headers: Column) -> Column:
+    """Headers by name in lower case. Values of a name that comes several times are joined, as HTTP allows."""
+    entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
+
+    def values(name: Column) -> Column:
+        found = F.filter(entries, lambda e: (F.lower(e["key"]) == name) & e["value"].isNotNull())
+        return F.when(F.size(found) > 0, F.array_join(F.transform(found, lambda e: e["value"]), ", "))
+
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+    return F.map_from_entries(F.transform(names, lambda n: F.struct(n.alias("key"), values(n).alias("value"))))
+
+
 def _merged(stored: Column, sent: Column) -> Column:
     """The stored headers, in lower case, with those that a 304 may update taken from the revisit."""
-    sent = F.transform_keys(F.coalesce(sent, F.create_map().cast("map<string,string>")), lambda k, v: F.lower(k))
+    sent = _lowered(sent)
     new = F.map_filter(sent, lambda k, v: k.isin(*UPDATED_HEADERS) & v.isNotNull())
-    old = F.map_filter(F.transform_keys(stored, lambda k, v: F.lower(k)), lambda k, v: ~F.array_contains(F.map_keys(new), k))
+    old = F.map_filter(_lowered(stored), lambda k, v: ~F.array_contains(F.map_keys(new), k))
     return F.when(stored.isNull(), sent).otherwise(F.map_concat(old, new))

@@ -239,8 +239,9 @@ def test_languages_of_held_out_documents(spark, medium_dir, docs):
     assert found.where("lang_pred = lang").count() >= 0.98 * found.count()
     odd = {r.doc_id: (r.lang_pred, r.score) for r in language_filters.predict_language(docs, filters).collect()}
     assert odd[5] == odd[6] == odd[7] == ("und", 0.0) and odd[11][0] != "und"
-    with pytest.raises(ValueError):
-        language_filters.fit_language_filters(table.where("false"))
+    for unlabelled in (table.where("false"), table.limit(3).withColumn("text", F.lit(""))):
+        nothing_learned = language_filters.fit_language_filters(unlabelled)
+        assert language_filters.predict_language(docs, nothing_learned).where("lang_pred = 'und' and score = 0").count() == docs.count()
 
 
 def test_every_labelled_language_is_learned(spark):
@@ -318,6 +319,8 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (None, "https://example.org/a", 2, "revisit", 304, {}, None),
     ]
     schema = "record_id long, url string, day int, kind string, status int, headers map<string,string>, body string"
+    for repeated in (rows[1], rows[6]):
+        repeated[5].update({"Vary": "accept", "vary": "cookie"})
     records = spark.createDataFrame(rows, schema).withColumn("captured_at", F.expr("timestamp_seconds(1704067200 + day * 86400)"))
     got = {r.record_id: r for r in revisits.resolve_revisits(records).collect()}
     assert {k: (r.outcome, r.source_id, r.body) for k, r in got.items()} == {
@@ -326,7 +329,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
         5: ("no response", None, None),
         6: ("no response", None, None),
     }
-    assert got[2].headers == {"etag": 'W/"1"', "date": "d2", "server": "s"}
+    assert got[2].headers == {"etag": 'W/"1"', "date": "d2", "server": "s", "vary": "accept, cookie"}
     assert revisits.resolve_revisits(records.where("false")).count() == 0
 
 
@@ -339,3 +342,15 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         assert after.columns == docs.columns
         assert 0 < after.count() <= docs.count()
         docs = after
+
+
+def test_pipeline_stages_take_any_columns(spark, docs, small_dir):
+    import corpus_pipeline
+
+    names = ["_doc", "_drops", "_key", "_found", "_row", "_kept", "_lang", "_score", "_lines", "_dropped", "n_dropped", "lang_pred"]
+    wide = docs.withColumns({c: F.lit("own") for c in names})
+    for _, stage in corpus_pipeline.STAGES:
+        for rows in (wide, wide.where("false"), wide.withColumn("text", F.lit(None).cast("string"))):
+            after = stage(spark, rows, small_dir)
+            assert after.columns[: len(rows.columns)] == rows.columns
+            assert after.where(" or ".join(f"{c} <> 'own'" for c in names)).count() == 0
