@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterwise.plans import combined, daily_totals, features, forecasting, holidays, loading, model_inputs, profiles, splits, weather
+from meterwise.plans import combined, daily_totals, features, forecasting, holidays, loading, model_inputs, profiles, site_checks, splits, weather
 from meterwise.streaming import daily, enrich, upsert
 
 JOBS = {
@@ -85,6 +85,8 @@ JOBS = {
     "split_summary": splits.split_summary,
     "forecast_readings": forecasting.forecast_readings,
     "refresh_daily_totals": daily_totals.refresh_daily_totals,
+    "site_outages": site_checks.site_outages,
+    "energy_benchmark": site_checks.energy_benchmark,
     "stored_daily_means": daily_totals.stored_daily_means,
     "holiday_effect": holidays.holiday_effect,
     "stream_upsert_readings": upsert.stream_upsert_readings,

@@ -299,6 +299,38 @@ SELECT segment, dt, meter, site_id, primary_use, CAST(sum(readings) AS BIGINT) A
 FROM parts GROUP BY ALL"""
 )
 
+SITE_OUTAGES_SQL = (
+    "WITH latest AS (" + DEDUPE_READINGS_SQL + """),
+days AS (
+  SELECT site_id, building_id, CAST("timestamp" AS DATE) AS dt, bool_and(meter_reading = 0) AS silent
+  FROM latest JOIN buildings USING (building_id) WHERE isfinite(meter_reading) GROUP BY ALL
+),
+sites AS (
+  SELECT site_id, dt, count(*) AS metered_buildings, count(*) FILTER (silent) AS silent_buildings,
+         CASE WHEN 2 * count(*) FILTER (silent) > count(*) THEN 1 ELSE 0 END AS is_outage
+  FROM days GROUP BY ALL
+),
+runs AS (SELECT *, dt - CAST(row_number() OVER (PARTITION BY site_id, is_outage ORDER BY dt) AS INTEGER) AS start FROM sites)
+SELECT site_id, dt, metered_buildings, silent_buildings, is_outage,
+       CASE WHEN is_outage = 1 THEN count(*) OVER (PARTITION BY site_id, is_outage, start) ELSE 0 END AS outage_days
+FROM runs"""
+)
+ENERGY_BENCHMARK_SQL = (
+    "WITH latest AS (" + DEDUPE_READINGS_SQL + """),
+hours AS (
+  SELECT building_id, meter, date_trunc('hour', "timestamp") AS hour, sum(meter_reading) AS use
+  FROM latest WHERE isfinite(meter_reading) GROUP BY ALL
+),
+meters AS (
+  SELECT building_id, meter, trim(lower(primary_use), ' ') AS use_group, round(avg(use) / any_value(square_feet), 12) AS intensity
+  FROM hours JOIN buildings USING (building_id) WHERE square_feet > 0 AND primary_use IS NOT NULL
+  GROUP BY building_id, meter, primary_use
+)
+SELECT building_id, meter, use_group, intensity, count(*) OVER peers AS peers, median(intensity) OVER peers AS peer_median,
+       rank() OVER (PARTITION BY use_group, meter ORDER BY intensity DESC) AS use_rank
+FROM meters WINDOW peers AS (PARTITION BY use_group, meter)"""
+)
+
 _NUMERIC_COLUMNS = [
     ("buildings", "building_id", "BIGINT"),
     ("buildings", "site_id", "BIGINT"),
@@ -1068,6 +1100,8 @@ REFERENCE_SQL = {
     "validate_readings": VALIDATE_READINGS_SQL,
     "dedupe_readings": DEDUPE_READINGS_SQL,
     "refresh_daily_totals": REFRESH_DAILY_TOTALS_SQL,
+    "site_outages": SITE_OUTAGES_SQL,
+    "energy_benchmark": ENERGY_BENCHMARK_SQL,
     "stored_daily_means": STORED_DAILY_MEANS_SQL,
     "narrow_types_report": NARROW_TYPES_REPORT_SQL,
     "category_levels": CATEGORY_LEVELS_SQL,
