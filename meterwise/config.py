@@ -63,6 +63,14 @@ PRECIP_BINS = (
     ("100+ mm", 100.0, None),
 )
 PRECIP_NULL_LABEL = "unknown"
+# The same bins with labels that sort by depth; anything else is 'none'.
+PRECIP_SORTED_BINS = (
+    ("-1 error", -1.0, -1.0),
+    ("00 mm", 0.0, 0.0),
+    ("01-19 mm", 1.0, 20.0),
+    ("20-99 mm", 20.0, 100.0),
+    ("100+ mm", 100.0, None),
+)
 
 # Floor-count bins, same layout as PRECIP_BINS; anything else is FLOOR_OTHER_LABEL.
 FLOOR_BINS = (

@@ -583,6 +583,25 @@ SELECT dt, precip_bin, avg(meter_reading) AS mean_reading FROM (
 ) WHERE precip_bin IS NOT NULL GROUP BY 1, 2"""
 )
 
+RAIN_EFFECT_SQL = (
+    TRAIN_CTES
+    + """,
+binned AS (
+  SELECT building_id, meter, month, meter_reading,
+         CASE WHEN precip_depth_1_hr = -1 THEN '-1 error' WHEN precip_depth_1_hr = 0 THEN '00 mm'
+              WHEN precip_depth_1_hr >= 1 AND precip_depth_1_hr < 20 THEN '01-19 mm'
+              WHEN precip_depth_1_hr >= 20 AND precip_depth_1_hr < 100 THEN '20-99 mm'
+              WHEN precip_depth_1_hr >= 100 THEN '100+ mm' ELSE 'none' END AS precip_bin
+  FROM clean WHERE meter IS NOT NULL AND month IS NOT NULL AND isfinite(meter_reading)
+),
+levels AS (
+  SELECT *, avg(meter_reading) FILTER (precip_bin = '00 mm') OVER (PARTITION BY building_id, meter, month) AS dry FROM binned
+)
+SELECT meter, precip_bin, count(*) AS readings, avg(meter_reading) AS mean_reading, avg(dry) AS dry_mean_reading,
+       CASE WHEN avg(dry) <> 0 THEN avg(meter_reading) / avg(dry) END AS relative_use
+FROM levels WHERE dry IS NOT NULL GROUP BY meter, precip_bin"""
+)
+
 DAILY_MEAN_BY_FLOOR_BIN_SQL = (
     TRAIN_CTES
     + f"""
@@ -1101,6 +1120,7 @@ REFERENCE_SQL = {
     "dedupe_readings": DEDUPE_READINGS_SQL,
     "refresh_daily_totals": REFRESH_DAILY_TOTALS_SQL,
     "site_outages": SITE_OUTAGES_SQL,
+    "rain_effect": RAIN_EFFECT_SQL,
     "energy_benchmark": ENERGY_BENCHMARK_SQL,
     "stored_daily_means": STORED_DAILY_MEANS_SQL,
     "narrow_types_report": NARROW_TYPES_REPORT_SQL,

@@ -1,12 +1,15 @@
-"""Jobs that compare buildings with each other: outages of whole sites, and wasteful buildings."""
+"""Jobs that compare buildings with each other and with themselves: site outages, wasteful buildings, the effect of rain."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterwise.config import PRECIP_SORTED_BINS
+from meterwise.functions.features import bin_by_rules
 from meterwise.operators.joins import broadcast_if_small, join_by_building
 from meterwise.operators.quantiles import exact_quantiles
+from meterwise.plans.combined import clean_training_rows
 from meterwise.plans.loading import deduplicated_readings
 from meterwise.sources.sinks import checkpointed, write_table
 from meterwise.sources.tables import load_buildings, load_readings
@@ -55,3 +58,22 @@ def energy_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     rank = F.rank().over(Window.partitionBy(*peers).orderBy(F.desc("intensity"))).cast("long").alias("use_rank")
     ranked = meters.select("*", rank).join(broadcast_if_small(medians), peers)
     return ranked.select("building_id", "meter", "use_group", "intensity", "peers", "peer_median", "use_rank")
+
+
+def rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean clean reading per meter type and precipitation, beside what the same building meters read in dry hours.
+
+    The dry level of a reading is the mean of its building meter over the dry hours of the same local month; readings
+    without one are left out. Readings are summed by building meter, month and bin first.
+    """
+    rows = clean_training_rows(spark, data_dir).where("meter is not null and month is not null and abs(meter_reading) < double('infinity')")
+    rain = bin_by_rules("precip_depth_1_hr", PRECIP_SORTED_BINS, null_label="none", other_label="none").alias("precip_bin")
+    sums = rows.groupBy("building_id", "meter", "month", rain).agg(F.count("*").alias("n"), F.sum("meter_reading").alias("total"))
+    same = Window.partitionBy("building_id", "meter", "month")  # a row for each bin
+    dry = F.max(F.when(F.col("precip_bin") == "00 mm", F.col("total") / F.col("n"))).over(same)
+    found = sums.withColumn("dry", dry).where("dry is not null").groupBy("meter", "precip_bin").agg(
+        F.sum("n").alias("readings"),
+        (F.sum("total") / F.sum("n")).alias("mean_reading"),
+        (F.sum(F.col("dry") * F.col("n")) / F.sum("n")).alias("dry_mean_reading"),
+    )
+    return found.withColumn("relative_use", F.try_divide("mean_reading", "dry_mean_reading"))
