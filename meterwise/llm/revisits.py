@@ -97,14 +97,16 @@ def _weak(tag: Column) -> Column:
 
 def _lowered(headers: Column) -> Column:
     """Headers by name in lower case. Values of a name that comes several times are joined, as HTTP allows."""
-    entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
+    headers = F.coalesce(headers, F.create_map().cast("map<string,string>"))
+    names = F.transform(F.map_keys(headers), F.lower)
 
     def values(name: Column) -> Column:
-        found = F.filter(entries, lambda e: (F.lower(e["key"]) == name) & e["value"].isNotNull())
+        found = F.filter(F.map_entries(headers), lambda e: (F.lower(e["key"]) == name) & e["value"].isNotNull())
         return F.when(F.size(found) > 0, F.array_join(F.transform(found, lambda e: e["value"]), ", "))
 
-    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
-    return F.map_from_entries(F.transform(names, lambda n: F.struct(n.alias("key"), values(n).alias("value"))))
+    joined = F.map_from_entries(F.transform(F.array_distinct(names), lambda n: F.struct(n.alias("key"), values(n).alias("value"))))
+    once = F.size(F.array_distinct(names)) == F.size(names)  # nearly always, and far cheaper
+    return F.when(once, F.map_from_arrays(names, F.map_values(headers))).otherwise(joined)
 
 
 def _merged(stored: Column, sent: Column) -> Column:
