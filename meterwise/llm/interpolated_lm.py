@@ -18,11 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.words import mix, word_hashes
+from meterwise.llm.words import mix, text_buffer, word_hashes
 from meterwise.sources.sinks import write_table
 
 #: Words in a block, unless one document has more.
-_BLOCK = 1 << 21
+_BLOCK = 1 << 20
 #: Words counted in one group, about.
 _GROUP = 1 << 21
 #: Stands for the end of a text, which also is what comes before its first word.
@@ -81,29 +81,45 @@ def _events(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return vocabulary, bigrams, words, before, which
 
 
+def _flat(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all rows of a binary column, one after another, and how many each row has."""
+    data, starts = text_buffer(column.combine_chunks())
+    return data[starts[0] : starts[-1]].view(kind), np.diff(starts) // np.dtype(kind).itemsize
+
+
+def _rows(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold the next ``sizes`` numbers each."""
+    ends = np.append(0, np.cumsum(sizes)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def _total(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block, the totals of its words or bigrams in one group of hashes, over all blocks."""
-    rows = [row for batch in batches for row in batch.to_pylist()]
-    keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.zeros((2, distinct.size), np.int64)  # a common word can exceed 32 bits
-    at = np.cumsum([0, *(k.size for k in keys)])
-    for r, a, b in zip(rows, at, at[1:], strict=False):
-        if r["role"] != REST:
-            totals[r["role"], which[a:b]] += np.frombuffer(r["counts"], np.uint32)
+    rows = pa.Table.from_batches(batches)
+    keys, sizes = _flat(rows["keys"], np.uint64)
+    counts, _ = _flat(rows["counts"], np.uint32)
+    distinct, which = np.unique(keys, return_inverse=True)
+    roles = rows["role"].to_numpy()
+    role = np.repeat(roles, sizes)
+    # sums of 64-bit floats are exact up to 2 ** 53
+    fit, tune = (np.bincount(which[role == r], counts[role == r], distinct.size).astype(np.int64) for r in (FIT, TUNE))
     number = group[0].as_py()
-    for r, a, b in zip(rows, at, at[1:], strict=False):
-        yield _answer(r["block"], r["role"], number, totals[0, which[a:b]].tobytes(), totals[1, which[a:b]].tobytes(), 0)
+    answers = {
+        "block": rows["block"].combine_chunks(),
+        "role": rows["role"].combine_chunks(),
+        "group": np.full(len(roles), number),
+        "fit": _rows(fit[which[role == TUNE]], np.where(roles == TUNE, sizes, 0)),  # only the tuning texts need it
+        "total": _rows((fit + tune)[which], sizes),
+        "distinct": np.zeros(len(roles), np.int64),
+    }
+    yield pa.RecordBatch.from_pydict(answers)
     if number % 2 == 0:
-        yield _answer(-1, -1, number, b"", b"", int((totals.sum(axis=0) > 0).sum()))
-
-
-def _answer(block: int, role: int, group: int, fit: bytes, tune: bytes, distinct: int) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"block": [block], "role": [role], "group": [group], "fit": [fit], "tune": [tune], "distinct": [distinct]})
+        known = int(np.count_nonzero(fit + tune))
+        yield pa.RecordBatch.from_pydict({"block": [-1], "role": [-1], "group": [number], "fit": [b""], "total": [b""], "distinct": [known]})
 
 
 def _count(blocks: DataFrame, groups: int) -> DataFrame:
-    """For each block and group of hashes: how often its words and bigrams occur in the fitting and tuning texts.
+    """For each block and group of hashes: how often its words and bigrams occur in the fitting texts and in all training texts.
 
     Rows of block -1 hold the number of distinct training words of a group instead.
     """
@@ -113,29 +129,32 @@ def _count(blocks: DataFrame, groups: int) -> DataFrame:
             for row in batch.to_pylist():
                 vocabulary, bigrams, words, _, which = _events(row)
                 for kind, keys, places in ((0, vocabulary, words), (1, bigrams, which)):
-                    counts = np.bincount(places, minlength=keys.size).astype(np.uint32) if row["role"] != REST else np.zeros(keys.size, np.uint32)
-                    cuts = np.searchsorted(keys, _bounds(groups))
-                    for g, (a, b) in enumerate(zip(cuts, [*cuts[1:], keys.size], strict=True)):
-                        if b > a:
-                            yield pa.RecordBatch.from_pydict(
-                                {"group": [2 * g + kind], "block": [row["block"]], "role": [row["role"]], "keys": [keys[a:b].tobytes()], "counts": [counts[a:b].tobytes()]}
-                            )
+                    counts = np.bincount(places, minlength=keys.size) * (row["role"] != REST)
+                    sizes = np.diff(np.append(np.searchsorted(keys, _bounds(groups)), keys.size))
+                    filled = np.flatnonzero(sizes)
+                    columns = {
+                        "group": 2 * filled + kind,
+                        "block": np.full(filled.size, row["block"]),
+                        "role": np.full(filled.size, row["role"]),
+                        "keys": _rows(keys, sizes[filled]),
+                        "counts": _rows(counts.astype(np.uint32), sizes[filled]),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
 
     sent = blocks.mapInArrow(send, "group long, block long, role long, keys binary, counts binary")
-    return sent.groupBy("group").applyInArrow(_total, "block long, role long, group long, fit binary, tune binary, distinct long")
+    return sent.groupBy("group").applyInArrow(_total, "block long, role long, group long, fit binary, total binary, distinct long")
 
 
 def _bounds(groups: int) -> np.ndarray:
     return (np.arange(groups, dtype=np.float64) * (2.0**64 / groups)).astype(np.uint64)
 
 
-def _gather(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of a block's words and of its bigrams: a row for the fitting texts and one for the tuning texts."""
-    rows = sorted(answers.to_pylist(), key=lambda r: r["group"])
-    return tuple(
-        np.stack([np.frombuffer(b"".join(r[c] for r in rows if r["group"] % 2 == kind), np.int64) for c in ("fit", "tune")])
-        for kind in (0, 1)
-    )
+def _gather(answers: pa.Table, column: str) -> Iterator[np.ndarray]:
+    """Counts of a block's words, then of its bigrams, in the order of their hashes."""
+    answers = answers.sort_by("group")
+    kinds = answers["group"].to_numpy() % 2
+    for kind in (0, 1):
+        yield _flat(answers.filter(pa.array(kinds == kind))[column], np.int64)[0]
 
 
 def estimates(word: np.ndarray, before: np.ndarray, bigram: np.ndarray, total: int, distinct: int) -> np.ndarray:
@@ -189,7 +208,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def tally(_: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
         _, _, words, before, which = _events(block.to_pylist()[0])
-        (word, _), (bigram, _) = _gather(found)
+        word, bigram = _gather(found, "fit")
         p = estimates(word[words], word[before], bigram[which], fit_tokens, distinct)
         with np.errstate(divide="ignore"):
             steps = np.where(p[1:] > 0, np.clip(np.round(_STEPS * np.log2(p[1:] / p[0])), -_TOP * _STEPS + 1, _TOP * _STEPS), -_TOP * _STEPS)
@@ -210,7 +229,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(_: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         _, _, words, before, which = _events(row)
-        word, bigram = (x.sum(axis=0) for x in _gather(found))
+        word, bigram = _gather(found, "total")
         p = estimates(word[words], word[before], bigram[which], train_tokens, distinct)
         mixed = (weights[bucket(word[before])].T * p).sum(axis=0)
         starts = np.cumsum([0, *row["sizes"][:-1]])
