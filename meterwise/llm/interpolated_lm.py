@@ -18,13 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm.words import mix, text_buffer, word_hashes
+from meterwise.llm.words import mix, small_batches, text_buffer, word_hashes
 from meterwise.sources.sinks import write_table
 
 #: Words in a block, unless one document has more.
 _BLOCK = 1 << 20
 #: Words counted in one group, about.
-_GROUP = 1 << 21
+_GROUP = 1 << 20
 #: Stands for the end of a text, which also is what comes before its first word.
 _END = np.uint64(0x5E0D0F7E87)
 #: Weights are learned for contexts seen 0, 1, 2-3, 4-7, ... times.
@@ -58,7 +58,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             }
         )
 
-    for batch in batches:
+    for batch in small_batches(batches):
         words, starts = word_hashes(batch["text"])
         for i, (doc, role) in enumerate(zip(batch["doc_id"].to_pylist(), batch["role"].to_pylist(), strict=True)):
             text = np.append(words[starts[i] : starts[i + 1]], _END)

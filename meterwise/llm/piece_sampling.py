@@ -55,27 +55,30 @@ class PieceSampler:
         self._chance[plain] = weights / weights.sum()
         self._rare_chance = float(self._chance[plain[-1]]) ** 2
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self._values = [b""] * len(ids)
+        values = [b""] * len(ids)
         for piece, i in self._pieces.items():
-            self._values[i] = piece.encode()
+            values[i] = piece.encode()
         for b, i in enumerate(self._bytes):
-            self._values[i] = bytes([b])
+            values[i] = bytes([b])
+        self._data = np.frombuffer(b"".join(values), np.uint8)  # what pieces stand for, and where each begins
+        self._starts = np.append(0, np.cumsum([len(v) for v in values]))
         self._forget()
 
     def _table(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all pieces of one length in ascending order, and their ids."""
-        pieces = [p for p in self._pieces if len(p) == length]
-        keys = np.zeros(len(pieces), np.uint64)
+        """Hashes of the first ``length`` characters of pieces in ascending order, and the piece that each is, or -1."""
+        heads = {p[:length]: -1 for p in self._pieces if len(p) >= length}
+        heads |= {p: i for p, i in self._pieces.items() if len(p) == length}
+        keys = np.zeros(len(heads), np.uint64)
         for k in range(length):
-            keys = keys * _FACTOR + np.array([ord(p[k]) for p in pieces], np.uint64)
+            keys = keys * _FACTOR + np.array([ord(p[k]) for p in heads], np.uint64)
         order = np.argsort(keys)
-        return keys[order], np.array([self._pieces[p] for p in pieces], np.int64)[order]
+        return keys[order], np.array(list(heads.values()), np.int64)[order]
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}  # word to its first node; node + k is the place after k characters
-        self._nodes = 0
-        # by edge: node + cumulated probability, length and piece
-        self._sums, self._lengths, self._ids = np.zeros(0), np.zeros(0, np.int8), np.zeros(0, np.int32)
+        self._known: dict[str, int] = {}  # word to 32 * its first node + its length; node + k is the place after k characters
+        self._firsts = np.zeros(0, np.int64)  # by node: its first edge; the others follow
+        # by edge: cumulated probability among those of its node, length and piece
+        self._shares, self._lengths, self._ids = np.zeros(0), np.zeros(0, np.int8), np.zeros(0, np.int32)
 
     def _learn(self, words: list[str]) -> None:
         """Forward filtering of new words, all at once."""
@@ -84,19 +87,20 @@ class PieceSampler:
         ends = np.cumsum(sizes)
         word = np.repeat(np.arange(len(words)), sizes)
         firsts = ends - sizes + np.arange(len(words))  # a word has one node more than characters
-        self._known.update(zip(words, (self._nodes + firsts).tolist(), strict=True))
+        self._known.update(zip(words, (32 * (self._firsts.size + firsts) + sizes).tolist(), strict=True))
         node = int(ends[-1]) + len(words)
         start, value = np.arange(codes.size), np.zeros(codes.size, np.uint64)
         found = []  # (node of the end, length, piece)
         for length, (keys, ids) in enumerate(self._tables, 1):
             inside = start + length <= ends[word[start]]
             start, value = start[inside], value[inside] * _FACTOR + codes[start[inside] + length - 1]
-            if keys.size:
-                near = np.minimum(np.searchsorted(keys, value), keys.size - 1)
-                hit = keys[near] == value
-                at = start[hit] + word[start[hit]] + length
-                found.append((at, np.full(at.size, length), ids[near[hit]]))
-        at, lengths, ids = (np.concatenate(x) for x in zip(*found, strict=True))
+            near = np.minimum(np.searchsorted(keys, value), keys.size - 1)
+            hit = keys[near] == value
+            start, value, piece = start[hit], value[hit], ids[near[hit]]
+            whole = piece >= 0
+            at = start[whole] + word[start[whole]] + length
+            found.append((at, np.full(at.size, length), piece[whole]))
+        at, lengths, ids = (np.concatenate(x) for x in zip(*reversed(found), strict=True))
         bare = np.ones(node, bool)
         bare[at] = bare[firsts] = False
         bare = np.flatnonzero(bare)
@@ -117,15 +121,20 @@ class PieceSampler:
             now = by_place[a:b]
             weight[now] = reached[at[now] - lengths[now]] * chance[now]
             np.add.at(reached, at[now], weight[now])
-        sums = np.cumsum(weight / reached[at])
-        last = np.flatnonzero(np.append(at[1:] != at[:-1], True))
-        whole = np.repeat(np.append(0.0, sums[last[:-1]]), np.diff(np.append(-1, last)))
-        share = np.clip(sums - whole, 0, 1)
-        share[last] = 1.0
-        self._sums = np.concatenate([self._sums, self._nodes + at + share])
+        # the edges of a node are next to each other, long pieces first; shares depend on the word alone
+        starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        edges = np.diff(np.append(starts, at.size))
+        share = weight / reached[at]
+        for k in range(1, int(edges.max())):
+            now = starts[edges > k] + k
+            share[now] += share[now - 1]
+        share[starts + edges - 1] = 1.0
+        first = np.zeros(node, np.int64)
+        first[at[starts]] = starts + self._shares.size
+        self._firsts = np.concatenate([self._firsts, first])
+        self._shares = np.concatenate([self._shares, share])
         self._lengths = np.concatenate([self._lengths, lengths.astype(np.int8)])
         self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
-        self._nodes += node
 
     def sample(self, words: list[str], draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all words in order, and where each word's pieces end. ``draws`` has a random integer per word."""
@@ -135,13 +144,15 @@ class PieceSampler:
             new = list(dict.fromkeys(words))
         if new:
             self._learn(new)
-        base = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-        left = np.fromiter(map(len, words), np.int64, len(words))
+        base, left = np.divmod(np.fromiter(map(self._known.__getitem__, words), np.int64, len(words)), 32)
         active, counts, steps = np.arange(len(words)), np.zeros(len(words), np.int64), []
         while active.size:
-            node = base[active] + left[active]
+            edge = self._firsts[base[active] + left[active]]
             chance = (mix(draws[active] + left[active].astype(np.uint64)) >> np.uint64(12)) * 2.0**-52
-            edge = np.searchsorted(self._sums, node + np.minimum(chance, 1 - 2.0**-25), "right")
+            below = np.flatnonzero(self._shares[edge] <= chance)
+            while below.size:
+                edge[below] += 1
+                below = below[self._shares[edge[below]] <= chance[below]]
             steps.append((active, self._ids[edge]))
             counts[active] += 1
             left[active] -= self._lengths[edge]
@@ -169,9 +180,23 @@ class PieceSampler:
             out[firsts[rare][longer] + k] = table[which[longer], k]
         return out, (firsts + times)[ends - 1]
 
-    def decode(self, ids: list[int] | None) -> str | None:
-        """The text of a segmentation, exactly as it was."""
-        return None if ids is None else b"".join(map(self._values.__getitem__, ids))[1:].decode()
+    def decode(self, pieces: pa.ListArray) -> pa.StringArray:
+        """The texts of segmentations, exactly as they were."""
+        sizes = pa.compute.fill_null(pa.compute.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
+        ids = pieces.flatten().to_numpy(zero_copy_only=False)
+        ends = np.append(0, np.cumsum(sizes))
+        starts, lengths = self._starts[ids], self._starts[ids + 1] - self._starts[ids]
+        firsts = ends[:-1][sizes > 0]  # texts begin with a space of their own
+        starts[firsts] += 1
+        lengths[firsts] -= 1
+        to = np.append(0, np.cumsum(lengths))
+        text = np.empty(to[-1], np.uint8)
+        for a in range(0, ids.size, _TOGETHER):
+            b = min(a + _TOGETHER, ids.size)
+            text[to[a] : to[b]] = self._data[np.repeat(starts[a:b] - to[a:b], lengths[a:b]) + np.arange(to[a], to[b])]
+        out = pa.Array.from_buffers(pa.string(), len(pieces), [None, pa.py_buffer(to[ends].astype(np.int32)), pa.py_buffer(text)])
+        out.validate(full=True)
+        return pa.compute.if_else(pieces.is_null(), None, out) if pieces.null_count else out
 
 
 @functools.lru_cache(2)
@@ -266,8 +291,7 @@ def decode_pieces(rows: DataFrame, model: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = piece_sampler(model, 1.0)
         for batch in batches:
-            texts = pa.array([sampler.decode(ids.as_py()) for ids in batch["pieces"]], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), texts], schema.names)
+            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), sampler.decode(batch["pieces"])], schema.names)
 
     return rows.select(*(F.col(f"`{f.name}`") for f in kept)).mapInArrow(decode, schema)
 
