@@ -215,7 +215,7 @@ def test_counts_of_very_common_words_stay_exact():
     rows = [{"group": g, "block": b, "role": interpolated_lm.FIT, "keys": key, "counts": count} for g in (0, 1) for b in (1, 2)]
     found = [a for g in (0, 1) for a in interpolated_lm._total((pa.scalar(g),), [pa.RecordBatch.from_pylist(rows[2 * g : 2 * g + 2])])]
     own = pa.Table.from_batches(found).filter(pa.compute.field("block") == 1)
-    assert [x.tolist() for x in interpolated_lm._gather(own)] == [[[6_000_000_000], [0]]] * 2
+    assert [x.tolist() for x in interpolated_lm._gather(own, "total")] == [[6_000_000_000]] * 2
 
 
 def test_mixture_weights_favour_the_better_estimate():
@@ -271,6 +271,15 @@ def test_sampled_pieces_decode_to_the_text(docs, nothing):
     assert piece_sampling.sample_pieces(nothing).count() == 0
 
 
+def test_decoding_takes_nulls_slices_and_empty_texts():
+    sampler = piece_sampling.piece_sampler(piece_sampling.default_model(), 1.0)
+    texts = ["skipped", None, "", " ", "two  words\n", "é\u2581\U0001f600", None, "x" * 100]
+    pieces = piece_sampling._sample_rows(sampler, np.arange(len(texts), dtype=np.uint64), texts)
+    assert sampler.decode(pieces).to_pylist() == texts
+    assert sampler.decode(pieces[1:]).to_pylist() == texts[1:]
+    assert sampler.decode(pieces[:0]).to_pylist() == []
+
+
 def test_pieces_are_drawn_by_their_probability():
     sampler = piece_sampling.PieceSampler(piece_sampling.default_model())
 
