@@ -87,6 +87,7 @@ JOBS = {
     "refresh_daily_totals": daily_totals.refresh_daily_totals,
     "site_outages": site_checks.site_outages,
     "rain_effect": site_checks.rain_effect,
+    "temperature_response": site_checks.temperature_response,
     "energy_benchmark": site_checks.energy_benchmark,
     "stored_daily_means": daily_totals.stored_daily_means,
     "holiday_effect": holidays.holiday_effect,

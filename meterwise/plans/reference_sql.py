@@ -602,6 +602,44 @@ SELECT meter, precip_bin, count(*) AS readings, avg(meter_reading) AS mean_readi
 FROM levels WHERE dry IS NOT NULL GROUP BY meter, precip_bin"""
 )
 
+# Least squares on two regressors, from their covariances, for every whole degree that may be the balance temperature.
+TEMPERATURE_RESPONSE_SQL = (
+    "WITH latest AS (" + DEDUPE_READINGS_SQL + "), filled AS (" + FILL_WEATHER_SQL + """),
+uses AS (
+  SELECT building_id, meter, CAST("timestamp" AS DATE) AS dt, round(avg(meter_reading), 9) AS y
+  FROM latest WHERE isfinite(meter_reading) GROUP BY ALL
+),
+temperatures AS (
+  SELECT site_id, CAST("timestamp" AS DATE) AS dt, round(avg(air_temperature), 9) AS t FROM filled GROUP BY ALL
+),
+days AS (
+  SELECT u.building_id, meter, y, t FROM uses u JOIN buildings b ON u.building_id = b.building_id
+  JOIN temperatures w ON w.site_id = b.site_id AND w.dt = u.dt WHERE t IS NOT NULL
+),
+meters AS (
+  SELECT building_id, meter, count(*) AS days, count(DISTINCT t) >= 3 AND min(y) < max(y) AS fits FROM days GROUP BY ALL
+),
+sums AS (
+  SELECT building_id, meter, b, avg(y) AS my, avg(greatest(0, b - t)) AS mh, avg(greatest(0, t - b)) AS mc, var_pop(y) AS yy,
+         var_pop(greatest(0, b - t)) AS hh, var_pop(greatest(0, t - b)) AS cc, covar_pop(greatest(0, b - t), greatest(0, t - b)) AS hc,
+         covar_pop(greatest(0, b - t), y) AS hy, covar_pop(greatest(0, t - b), y) AS cy
+  FROM days JOIN meters USING (building_id, meter), (SELECT unnest(range(-80, 81)) AS b) WHERE fits GROUP BY ALL
+  HAVING 10 * count(*) FILTER (t < b) >= count(*) AND 10 * count(*) FILTER (t > b) >= count(*)
+),
+slopes AS (
+  SELECT *, (cc * hy - hc * cy) / (hh * cc - hc * hc) AS h, (hh * cy - hc * hy) / (hh * cc - hc * hc) AS c FROM sums
+),
+scored AS (
+  SELECT *, (h * hy + c * cy) / yy AS r2, max((h * hy + c * cy) / yy) OVER (PARTITION BY building_id, meter) AS best FROM slopes
+),
+chosen AS (
+  SELECT * FROM scored WHERE r2 >= best - 0.000001 QUALIFY row_number() OVER (PARTITION BY building_id, meter ORDER BY b) = 1
+)
+SELECT m.building_id, m.meter, days, CAST(b AS INTEGER) AS balance_temperature, my - h * mh - c * mc AS base_load,
+       h AS heating_slope, c AS cooling_slope, r2 AS r_squared
+FROM meters m LEFT JOIN chosen s ON m.building_id = s.building_id AND m.meter = s.meter"""
+)
+
 DAILY_MEAN_BY_FLOOR_BIN_SQL = (
     TRAIN_CTES
     + f"""
@@ -1148,6 +1186,7 @@ REFERENCE_SQL = {
     "daily_mean_by_day_flag": DAILY_MEAN_BY_DAY_FLAG_SQL,
     "daily_mean_by_precip_bin": DAILY_MEAN_BY_PRECIP_BIN_SQL,
     "daily_mean_by_floor_bin": DAILY_MEAN_BY_FLOOR_BIN_SQL,
+    "temperature_response": TEMPERATURE_RESPONSE_SQL,
     "daily_entity_vs_rest": DAILY_ENTITY_VS_REST_SQL,
     "top_steam_buildings": TOP_STEAM_BUILDINGS_SQL,
     "top_precip_values": TOP_PRECIP_VALUES_SQL,

@@ -1,7 +1,9 @@
-"""Jobs that compare buildings with each other and with themselves: site outages, wasteful buildings, the effect of rain."""
+"""Jobs that compare buildings with each other and with themselves: site outages, wasteful buildings, the effect of weather."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from meterwise.operators.joins import broadcast_if_small, join_by_building
 from meterwise.operators.quantiles import exact_quantiles
 from meterwise.plans.combined import clean_training_rows
 from meterwise.plans.loading import deduplicated_readings
+from meterwise.plans.weather import fill_weather
 from meterwise.sources.sinks import checkpointed, write_table
 from meterwise.sources.tables import load_buildings, load_readings
 
@@ -77,3 +80,43 @@ def rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum(F.col("dry") * F.col("n")) / F.sum("n")).alias("dry_mean_reading"),
     )
     return found.withColumn("relative_use", F.try_divide("mean_reading", "dry_mean_reading"))
+
+
+RESPONSE = "building_id long, meter string, days long, balance_temperature int, base_load double, heating_slope double, cooling_slope double, r_squared double"
+
+
+def fit_response(days: pd.DataFrame) -> pd.DataFrame:
+    """The temperature response of one building meter, from a row with ``use`` and ``t`` for each of its days.
+
+    Every whole degree with at least a tenth of the days on either side is tried as the balance temperature. The lowest
+    of those that fit best counts. The fit is null with fewer than three temperatures, without such a degree, or where
+    the use never changes.
+    """
+    use, t = days["use"].to_numpy(), days["t"].to_numpy()
+    spread = ((use - use.mean()) ** 2).sum()
+    fits = []
+    if np.unique(t).size >= 3 and use.min() < use.max():
+        for b in range(int(np.floor(t.min())), int(np.ceil(t.max())) + 1):
+            if 10 * min((t < b).sum(), (t > b).sum()) >= t.size:
+                sides = np.column_stack([np.ones(t.size), np.maximum(0, b - t), np.maximum(0, t - b)])
+                found = np.linalg.lstsq(sides, use)[0]
+                fits.append((b, *found, 1 - ((use - sides @ found) ** 2).sum() / spread))
+    best = max((f[-1] for f in fits), default=0)
+    fit = next((f for f in fits if f[-1] >= best - 1e-6), (None,) * 5)
+    names = ["balance_temperature", "base_load", "heating_slope", "cooling_slope", "r_squared"]
+    return days[["building_id", "meter"]].head(1).assign(days=t.size, **dict(zip(names, fit, strict=True)))
+
+
+def temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each building meter's daily use answers to outdoor temperature: base load, balance temperature and slopes.
+
+    Below the balance temperature use grows by ``heating_slope`` a degree, above it by ``cooling_slope``. Readings and
+    temperatures are averaged by UTC day first, so a fit takes a row for each day of the calendar.
+    """
+    rows = deduplicated_readings(spark, data_dir).where(F.abs("meter_reading") < float("inf"))
+    use = rows.groupBy("building_id", "meter", F.to_date("timestamp").alias("dt")).agg(F.round(F.avg("meter_reading"), 9).alias("use"))
+    t = F.round(F.avg("air_temperature"), 9).alias("t")
+    weather = fill_weather(spark, data_dir).groupBy("site_id", F.to_date("timestamp").alias("dt")).agg(t).where("t is not null")
+    placed = join_by_building(use, load_buildings(spark, data_dir).select("building_id", "site_id"))
+    days = placed.join(broadcast_if_small(weather), ["site_id", "dt"])
+    return days.select("building_id", "meter", "use", "t").groupBy("building_id", "meter").applyInPandas(fit_response, RESPONSE)
