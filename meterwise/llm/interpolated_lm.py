@@ -25,6 +25,8 @@ from meterwise.sources.sinks import write_table
 _BLOCK = 1 << 20
 #: Words counted in one group, about.
 _GROUP = 1 << 20
+#: Words whose probabilities are worked out together.
+_SLICE = 1 << 16
 #: Stands for the end of a text, which also is what comes before its first word.
 _END = np.uint64(0x5E0D0F7E87)
 #: Weights are learned for contexts seen 0, 1, 2-3, 4-7, ... times.
@@ -74,8 +76,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _events(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words and bigrams of a block, and for each place the number of its word, the one before, its bigram."""
     vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-    words = np.frombuffer(row["words"], np.uint32).astype(np.int64)
-    end = int(np.searchsorted(vocabulary, _END))
+    words = np.frombuffer(row["words"], np.uint32)
+    end = np.searchsorted(vocabulary, _END).astype(np.uint32)
     before = np.append(end, words[:-1])  # blocks hold whole texts, so each starts after an end mark
     bigrams, which = np.unique(mix(vocabulary[before] * np.uint64(0x9E3779B97F4A7C15) + vocabulary[words]), return_inverse=True)
     return vocabulary, bigrams, words, before, which
@@ -151,7 +153,7 @@ def _bounds(groups: int) -> np.ndarray:
 
 def _gather(answers: pa.Table, column: str) -> Iterator[np.ndarray]:
     """Counts of a block's words, then of its bigrams, in the order of their hashes."""
-    answers = answers.sort_by("group")
+    answers = answers.select(["group", column]).sort_by("group")
     kinds = answers["group"].to_numpy() % 2
     for kind in (0, 1):
         yield _flat(answers.filter(pa.array(kinds == kind))[column], np.int64)[0]
@@ -216,11 +218,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
         kinds, counts = np.unique(code, return_counts=True)
         return pa.table({"code": kinds, "n": counts})
 
-    def by_block(where: str) -> object:
-        return blocks.where(where).groupBy("block").cogroup(answers.where("block != -1").where(where).groupBy("block"))
+    def by_block(where: str, column: str) -> object:
+        found = answers.where("block != -1").where(where).select("block", "group", column)
+        return blocks.where(where).groupBy("block").cogroup(found.groupBy("block"))
 
     # ratios are kept in steps, so the number of kinds is bounded whatever the number of words
-    kinds = by_block(f"role = {TUNE}").applyInArrow(tally, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    kinds = by_block(f"role = {TUNE}", "fit").applyInArrow(tally, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
     code = kinds["code"].to_numpy(np.int64)
     steps = np.stack([code // 1000 % 1000, code % 1000], axis=1) - 400
     ratios = np.where(steps > -_TOP * _STEPS, 2.0 ** (steps / _STEPS), 0)
@@ -230,8 +233,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
         row = block.to_pylist()[0]
         _, _, words, before, which = _events(row)
         word, bigram = _gather(found, "total")
-        p = estimates(word[words], word[before], bigram[which], train_tokens, distinct)
-        mixed = (weights[bucket(word[before])].T * p).sum(axis=0)
+        base, mixed = np.empty(words.size), np.empty(words.size)
+        for at in range(0, words.size, _SLICE):
+            part = slice(at, at + _SLICE)
+            context = word[before[part]]
+            p = estimates(word[words[part]], context, bigram[which[part]], train_tokens, distinct)
+            base[part] = np.log10(p[0])
+            mixed[part] = np.log10((weights[bucket(context)].T * p).sum(axis=0))
         starts = np.cumsum([0, *row["sizes"][:-1]])
         return pa.table(
             {
@@ -240,13 +248,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "n_tokens": pa.array(row["sizes"], pa.int64()),
                 "n_known": np.add.reduceat((word[words] > 0).astype(np.int64), starts),
                 "train_tokens": np.full(starts.size, train_tokens),
-                "base_score": np.add.reduceat(np.log10(p[0]), starts),
-                "score": np.add.reduceat(np.log10(mixed), starts),
+                "base_score": np.add.reduceat(base, starts),
+                "score": np.add.reduceat(mixed, starts),
             }
         )
 
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return by_block("true").applyInArrow(score, result)
+    return by_block("true", "total").applyInArrow(score, result)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
