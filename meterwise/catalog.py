@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterwise.plans import combined, daily_totals, features, forecasting, holidays, loading, model_inputs, profiles, site_checks, splits, weather
+from meterwise.plans import combined, daily_totals, features, forecasting, holidays, importance, loading, model_inputs, profiles, site_checks, splits, weather
 from meterwise.streaming import daily, enrich, upsert
 
 JOBS = {
@@ -69,6 +69,7 @@ JOBS = {
     "build_test_features": model_inputs.build_test_features,
     "select_features": model_inputs.select_features,
     "feature_drift": model_inputs.feature_drift,
+    "feature_importance": importance.feature_importance,
     "daily_mean_by_feature_bin": model_inputs.daily_mean_by_feature_bin,
     "meter_reading_outliers": model_inputs.meter_reading_outliers,
     "quantile_bin_edges": features.quantile_bin_edges,

@@ -116,6 +116,24 @@ def load_split(spark: SparkSession, data_dir: str, dataset: str) -> tuple[DataFr
     return targets, load_buildings(spark, data_dir), load_weather_split(spark, data_dir, dataset)
 
 
+def csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of CSV files, headers included, as text columns ``_c0``, ``_c1``, ...
+
+    Spark reads a file with ``multiLine`` in one task, so only files that need it are read this way: those in which a
+    quoted field goes on in the next line, which leaves an odd number of quotes in a line. All others are split.
+    """
+
+    def read(joined: bool, **options: str) -> DataFrame:
+        return spark.read.options(quote='"', escape='"', multiLine=joined).csv(path, **options)
+
+    columns = ", ".join(f"_c{i} string" for i in range(len(read(True).columns)))
+    file = F.col("_metadata.file_path")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    joined = [r[0] for r in spark.read.text(path).where(quotes % 2 == 1).select(file).distinct().collect()]  # file names only
+    rows = read(False, schema=columns).where(~file.isin(joined)).select("*", file.alias("_file"))
+    return rows.union(read(True, schema=columns).where(file.isin(joined)).select("*", file.alias("_file"))) if joined else rows
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with headers and bind their columns to ``schema`` by name.
 
@@ -124,12 +142,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     Integers are read exactly, and text such as ``2008.0`` as 2008; ``NaN`` in a floating column becomes null.
     A column that the files lack is null; a file without a header raises an error.
     """
-    reader = spark.read.option("quote", '"').option("escape", '"').option("multiLine", True)
-    width = len(reader.csv(path).columns)
-    if width == 0:
+    raw = csv_rows(spark, path)
+    if raw.columns == ["_file"]:
         return spark.createDataFrame([], schema)
-    raw = reader.schema(", ".join(f"_c{i} string" for i in range(width))).csv(path)
-    rows = raw.select(F.array(*raw.columns).alias("_cells"), F.col("_metadata.file_path").alias("_file"))
+    rows = raw.select(F.array(*raw.columns[:-1]).alias("_cells"), "_file")
     # a row of values can hold column names in its text columns only, so a header is a row with more of them
     texts = sum(isinstance(f.dataType, T.StringType) for f in schema.fields)
     names = F.array(*[F.lit(f.name) for f in schema.fields])
