@@ -116,12 +116,16 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     shared = counts[lists] > 1
     lists, holders = lists[shared], owners[shared]
     by_set = np.argsort(holders, kind="stable")
-    at = np.searchsorted(holders[by_set], np.arange(len(sets) + 1))
+    bounds = np.searchsorted(holders[by_set], np.arange(len(sets) + 1))
     forest = _Forest(len(sets))
+    together = 1 + (1 << 20) // len(sets)  # a shingle's list has each set at most once, so this bounds the memory
     for i in range(len(sets)):
-        own = lists[by_set[at[i] : at[i + 1]]]
+        own = lists[by_set[bounds[i] : bounds[i + 1]]]
         if own.size:
-            both = np.bincount(np.concatenate([owners[starts[k] : starts[k] + counts[k]] for k in own.tolist()]), minlength=len(sets))
+            both = np.zeros(len(sets), np.int64)
+            for at in range(0, own.size, together):
+                members = [owners[starts[k] : starts[k] + counts[k]] for k in own[at : at + together].tolist()]
+                both += np.bincount(np.concatenate(members), minlength=len(sets))
             both[: i + 1] = 0
             for j in np.flatnonzero((both > 0) & (100 * both >= percent * (sizes + sizes[i] - both))).tolist():
                 forest.join(i, j)
