@@ -79,6 +79,7 @@ JOBS = {
     "grouped_histogram_raw": features.grouped_histogram_raw,
     "grouped_histogram_log": features.grouped_histogram_log,
     "density_summary": features.density_summary,
+    "reading_density": features.reading_density,
     "correlation_matrix_base": features.correlation_matrix_base,
     "correlation_matrix_lags": features.correlation_matrix_lags,
     "time_split_train": splits.time_split_train,

@@ -157,6 +157,28 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] = (), points: in
     return summed.select(*by, F.col("point").cast("int").alias("point"), "y", density.alias("density"))
 
 
+def binned_density(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 100, cells: int = 64) -> DataFrame:
+    """The result of :func:`kernel_density` for many values: these are counted in cells first, then the counts smoothed.
+
+    A cell is 1/``cells`` of the bandwidth wide and stands at the mean of its values, so a density is off by at most
+    1 / (8 cells^2) of the highest that a kernel of all values would reach, 1 / (h sqrt(2 pi)). Only cells are expanded
+    to grid points. Infinite values are left out.
+    """
+    base, keys = _with_group(df.select(*by, F.col(value).cast("double").alias("_v")).where(F.abs("_v") < math.inf), by)
+    stats = base.groupBy(*keys).agg(F.count("*").alias("_n"), F.stddev_samp("_v").alias("_s"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    h = F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    stats = checkpointed(stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn("_h", h))
+    cell = F.floor((F.col("_v") - F.col("_min")) * cells / F.col("_h"))
+    counted = base.join(F.broadcast(stats), keys).groupBy(*keys, cell.alias("_cell"))  # a row per group
+    counted = counted.agg(F.count("*").alias("_c"), F.avg("_v").alias("_v")).join(F.broadcast(stats), keys)
+    low = F.col("_min") - 2 * F.col("_h")
+    step = (F.col("_max") + 2 * F.col("_h") - low) / F.lit(points - 1)
+    each = counted.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).withColumn("y", low + F.col("point") * step)
+    z = (F.col("y") - F.col("_v")) / F.col("_h")
+    summed = each.groupBy(*keys, "point", "y", "_n", "_h").agg(F.sum(F.col("_c") * F.exp(-(z * z) / 2)).alias("_k"))
+    return summed.select(*by, "point", "y", (F.col("_k") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+
+
 def column_sums(name: str) -> Column:
     """Count, total, squares and range of a column's non-null values, as a struct of that name.
 

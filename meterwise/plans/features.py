@@ -32,7 +32,7 @@ from meterwise.operators.features import (
 from meterwise.operators.joins import join_by_building
 from meterwise.operators.quantiles import approx_quantiles, bin_fractions, quantile_edges, value_counts
 from meterwise.operators.quality import tag_problems
-from meterwise.operators.stats import column_sums, correlations, equal_width_histogram, fixed_histogram, kernel_density, pair_moments
+from meterwise.operators.stats import binned_density, column_sums, correlations, equal_width_histogram, fixed_histogram, kernel_density, pair_moments
 from meterwise.operators.transformers import FeaturePreprocessor
 from meterwise.plans.combined import combined_training_rows, site_hours
 from meterwise.plans.profiles import daily_mean_by_time_segment
@@ -224,6 +224,12 @@ def density_summary(spark: SparkSession, data_dir: str, points: int = 100) -> Da
     return kernel_density(daily, "mean_reading", ["segment_value"], points)
 
 
+def reading_density(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """Gaussian kernel density, per meter type, of ln(1 + reading) over all readings: the shape that a model has to learn."""
+    rows = load_readings(spark, data_dir).where(F.col("meter").isNotNull() & (F.col("meter_reading") > -1))
+    return binned_density(rows.select("meter", F.log1p("meter_reading").alias("log1p_reading")), "log1p_reading", ["meter"], points)
+
+
 def correlation_matrix_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among reading, building attributes and weather, all combined rows.
 
