@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,29 +80,36 @@ def rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("relative_use", F.try_divide("mean_reading", "dry_mean_reading"))
 
 
-RESPONSE = "building_id long, meter string, days long, balance_temperature int, base_load double, heating_slope double, cooling_slope double, r_squared double"
-
-
-def fit_response(days: pd.DataFrame) -> pd.DataFrame:
-    """The temperature response of one building meter, from a row with ``use`` and ``t`` for each of its days.
+def fit_response(days: DataFrame) -> DataFrame:
+    """The temperature response of each building meter, from a row with ``use`` and ``t`` for each of its days.
 
     Every whole degree with at least a tenth of the days on either side is tried as the balance temperature. The lowest
     of those that fit best counts. The fit is null with fewer than three temperatures, without such a degree, or where
     the use never changes.
     """
-    use, t = days["use"].to_numpy(), days["t"].to_numpy()
-    spread = ((use - use.mean()) ** 2).sum()
-    fits = []
-    if np.unique(t).size >= 3 and use.min() < use.max():
-        for b in range(int(np.floor(t.min())), int(np.ceil(t.max())) + 1):
-            if 10 * min((t < b).sum(), (t > b).sum()) >= t.size:
-                sides = np.column_stack([np.ones(t.size), np.maximum(0, b - t), np.maximum(0, t - b)])
-                found = np.linalg.lstsq(sides, use)[0]
-                fits.append((b, *found, 1 - ((use - sides @ found) ** 2).sum() / spread))
-    best = max((f[-1] for f in fits), default=0)
-    fit = next((f for f in fits if f[-1] >= best - 1e-6), (None,) * 5)
-    names = ["balance_temperature", "base_load", "heating_slope", "cooling_slope", "r_squared"]
-    return days[["building_id", "meter"]].head(1).assign(days=t.size, **dict(zip(names, fit, strict=True)))
+    keys = ["building_id", "meter"]
+    meter = Window.partitionBy(*keys)
+    rows = days.withColumns({"low": F.min("t").over(meter), "high": F.max("t").over(meter)})
+    rows = rows.withColumn("b", F.explode(F.sequence(F.floor("low"), F.ceil("high"))))
+    rows = rows.withColumns({"h": F.greatest(F.lit(0.0), F.col("b") - F.col("t")), "c": F.greatest(F.lit(0.0), F.col("t") - F.col("b"))})
+    moments = {"hh": F.var_pop("h"), "cc": F.var_pop("c"), "hc": F.covar_pop("h", "c"), "hu": F.covar_pop("h", "use"), "cu": F.covar_pop("c", "use")}
+    between = F.count_if((F.col("t") > F.col("low")) & (F.col("t") < F.col("high"))) > 0
+    sides = F.least(F.count_if(F.col("t") < F.col("b")), F.count_if(F.col("t") > F.col("b")))
+    fits = rows.groupBy(*keys, "b").agg(
+        F.count("*").alias("days"),
+        (between & (10 * sides >= F.count("*")) & (F.min("use") < F.max("use"))).alias("usable"),
+        *(F.avg(x).alias(f"mean_{x}") for x in ("h", "c", "use")),
+        *(v.alias(k) for k, v in (moments | {"uu": F.var_pop("use")}).items()),
+    )
+    # least squares with two columns and an intercept
+    fits = fits.selectExpr("*", "if(usable, hh * cc - hc * hc, NULL) AS det")
+    fits = fits.selectExpr("*", "try_divide(hu * cc - cu * hc, det) AS heating_slope", "try_divide(cu * hh - hu * hc, det) AS cooling_slope")
+    fits = fits.selectExpr("*", "mean_use - heating_slope * mean_h - cooling_slope * mean_c AS base_load", "try_divide(heating_slope * hu + cooling_slope * cu, uu) AS r_squared")
+    fits = fits.withColumn("good", F.col("r_squared") >= F.max("r_squared").over(meter) - 1e-6)
+    names = ["base_load", "heating_slope", "cooling_slope", "r_squared"]
+    best = F.min(F.when(F.col("good"), F.struct(F.col("b").cast("int").alias("balance_temperature"), *names))).alias("fit")
+    found = fits.groupBy(*keys).agg(F.max("days").alias("days"), best)
+    return found.select(*keys, "days", "fit.balance_temperature", *(f"fit.{c}" for c in names))
 
 
 def temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +124,4 @@ def temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = fill_weather(spark, data_dir).groupBy("site_id", F.to_date("timestamp").alias("dt")).agg(t).where("t is not null")
     placed = join_by_building(use, load_buildings(spark, data_dir).select("building_id", "site_id"))
     days = placed.join(broadcast_if_small(weather), ["site_id", "dt"])
-    return days.select("building_id", "meter", "use", "t").groupBy("building_id", "meter").applyInPandas(fit_response, RESPONSE)
+    return fit_response(days.select("building_id", "meter", "use", "t"))
