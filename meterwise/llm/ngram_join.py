@@ -5,32 +5,35 @@ Jaccard similarity of at least t share at least ``m`` of the first ``n - ceil(t
 Each document picks the m with the least estimated cost: a longer prefix means more rows to shuffle, but m common
 shingles instead of one leave fewer candidates to verify. A pair needs as many as the less demanding of the two asks.
 
-Equal sets count once. Candidates form clusters; each document's shingles travel once to its cluster, where all pairs
-are compared exactly, so nothing the size of all pairs of a group is ever written.
+Equal sets count once. Candidates form clusters; each document's shingles travel to its cluster, where sets are
+compared exactly, so nothing the size of all pairs of a group is ever written. A large cluster is compared in blocks;
+only sets that are not yet linked to most of it go to every block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
 from meterwise.llm.node_filter import node_filter, passes
-from meterwise.llm.words import free_name, shingle_set, small_batches, word_hashes
+from meterwise.llm.odd_sketches import cluster_links
+from meterwise.llm.words import free_name, set_hash, shingle_set, small_batches, word_hashes
 from meterwise.sources.sinks import write_table
 
-#: Counters of the frequency sketch; its size is fixed, whatever the input's.
+#: Rows of the frequency sketch and counters in each; its size is fixed, whatever the input's.
+_ROWS = 2
 _SLOTS = 1 << 22
 _SEGMENT = 1 << 16
+#: Documents that hold a frequent shingle, at least.
+_FREQUENT = 12
 #: Rows of a bucket that are still paired one by one.
 _SMALL = 48
-#: Shingles compared together in one task.
-_BLOCK = 1 << 21
 #: Cost of verifying a candidate, in prefix rows, and the candidates expected from a shingle not known as frequent.
 _VERIFY, _USUAL = 8.0, 0.25
 
@@ -41,43 +44,89 @@ def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         yield from (shingle_set(words[at[i] : at[i + 1]], width) for i in range(part.num_rows))
 
 
+def _slots(found: np.ndarray, row: int) -> np.ndarray:
+    """Where a set's shingles are counted in one of the sketch's rows, each of which uses other bits of their hashes."""
+    return (found >> np.uint64(24 * row) & np.uint64(_SLOTS - 1)).astype(np.int64)
+
+
+def _merged_table(parts: DataFrame, merge: np.ufunc, kind: type) -> np.ndarray:
+    """The sketch put together from segments (segment, counts) of all tasks; its size is fixed."""
+
+    def total(segment: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_SEGMENT, np.uint32)
+        for batch in batches:
+            for part in batch["counts"]:
+                merge(counts, np.ascontiguousarray(np.frombuffer(part.as_py(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel(), out=counts)
+        short = np.minimum(counts, np.iinfo(kind).max).astype(kind)
+        yield pa.RecordBatch.from_pydict({"segment": [segment[0].as_py()], "counts": [short.tobytes()]})
+
+    table = np.zeros(_ROWS * _SLOTS, kind)
+    for segment, data in parts.groupBy("segment").applyInArrow(total, "segment long, counts binary").toLocalIterator():
+        table[segment : segment + _SEGMENT] = np.frombuffer(data, kind)
+    return table.reshape(_ROWS, _SLOTS)
+
+
+def _segments(table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's sketch in segments. The high bytes, nearly all zero, are put together, so that they compress well."""
+    table = table.ravel()
+    for at in range(0, table.size, _SEGMENT):
+        part = table[at : at + _SEGMENT]
+        if part.any():
+            yield pa.RecordBatch.from_pydict({"segment": [at], "counts": [part.view(np.uint8).reshape(-1, 4).T.tobytes()]})
+
+
+def crowded(counts: np.ndarray) -> np.ndarray:
+    """Which slots of a row may hold a frequent shingle: those half a standard deviation or more above the middle."""
+    middle, high = np.percentile(counts, [50, 70])
+    return counts >= max(2, middle + 1, high)
+
+
 def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """For each slot of a hash table, how far its shingles exceed the usual count, in powers of two (0: not at all)."""
+    """For each slot of each row of a hash table, how frequent its shingles are, in powers of two (0: not frequent).
+
+    A shingle is as frequent as the lowest of its slots. A first sketch counts all shingles. It fills up as a corpus
+    grows, so it only tells which shingles may be frequent; these are then counted one by one.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SLOTS, np.uint32)
+        counts = np.zeros((_ROWS, _SLOTS), np.uint32)
         for batch in batches:
             for found in _shingle_sets(batch, width):
-                np.add.at(counts, (found & np.uint64(_SLOTS - 1)).astype(np.int64), 1)
-        for at in range(0, _SLOTS, _SEGMENT):
-            part = counts[at : at + _SEGMENT]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"segment": [at], "counts": [part.tobytes()]})
+                for row in range(_ROWS):
+                    np.add.at(counts[row], _slots(found, row), 1)
+        yield from _segments(counts)
 
-    def total(segment: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SEGMENT, np.uint64)
+    counts = _merged_table(docs.select("text").mapInArrow(count, "segment long, counts binary"), np.add, np.uint16)
+    shared = docs.sparkSession.sparkContext.broadcast(np.stack([np.packbits(crowded(row)) for row in counts]))  # 1 MB
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [np.unpackbits(row).view(bool) for row in shared.value]
         for batch in batches:
-            for part in batch["counts"]:
-                counts += np.frombuffer(part.as_py(), np.uint32)
-        yield pa.RecordBatch.from_pydict({"segment": [segment[0].as_py()], "counts": [counts.tobytes()]})
+            for part in small_batches(iter([batch])):
+                found = np.concatenate([np.zeros(0, np.uint64), *_shingle_sets(part, width)])
+                for row, table in enumerate(tables):
+                    found = found[table[_slots(found, row)]]
+                values, times = np.unique(found, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(times)], ["shingle", "n"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = np.zeros((_ROWS, _SLOTS), np.uint32)
+        for batch in batches:
+            found = batch["shingle"].to_numpy().view(np.uint64)
+            level = np.log2(batch["n"].to_numpy() / _FREQUENT).astype(np.uint32) + np.uint32(1)
+            for row in range(_ROWS):
+                np.maximum.at(levels[row], _slots(found, row), level)
+        yield from _segments(levels)
 
-    parts = docs.select("text").mapInArrow(count, "segment long, counts binary")
-    rows = parts.groupBy("segment").applyInArrow(total, "segment long, counts binary").toLocalIterator()
-    counts = np.zeros(_SLOTS, np.float32)
-    for segment, data in rows:  # a fixed number of segments
-        counts[segment : segment + _SEGMENT] = np.frombuffer(data, np.uint64)
-    usual = 2 * max(1.0, float(np.median(counts)))
-    levels = np.zeros(_SLOTS, np.uint8)
-    frequent = np.flatnonzero(counts >= usual)
-    levels[frequent] = np.log2(counts[frequent] / usual).astype(np.uint8) + 1
-    return levels
+    frequent = docs.select("text").mapInArrow(possible, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return _merged_table(frequent.where(F.col("n") >= _FREQUENT).mapInArrow(mark, "segment long, counts binary"), np.maximum, np.uint8)
 
 
 def prefix(found: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The shingles of a set to join on, and how many of them another document must share."""
     n = found.size
     needed = -(-percent * n // 100)
-    level = levels[(found & np.uint64(_SLOTS - 1)).astype(np.int64)]
+    level = np.min([table[_slots(found, row)] for row, table in enumerate(np.atleast_2d(levels))], axis=0)
     order = np.argsort(level, kind="stable")  # the set is sorted by hash already
     others = np.cumsum(np.where(level[order] > 0, np.exp2(level[order].astype(float)), _USUAL))
     options = [m for m in (1, 2, 4, 8, 16, 32, 64) if m <= needed]
@@ -184,7 +233,7 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], names: list[str], most: in
 
 def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between shingle sets that connect every two with enough common prefix shingles."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, width))  # 4 MB at any input size
+    shared = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, width))  # 8 MB at any input size
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -215,48 +264,38 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return found.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("a", "b")
 
 
-def set_hash(found: np.ndarray) -> int:
-    """A signed 64-bit hash of a shingle set."""
-    return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64)))
-
-
-def _verified_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between sets of one cluster that are truly similar, enough to connect all that are."""
-    total = clusters.join(sizes, "node").groupBy("component").agg(F.ceil(F.sum("n_shingles") / _BLOCK).cast("int").alias("blocks"))
-    clusters = write_table(clusters.join(total, "component"), "clusters")
-    shared = docs.sparkSession.sparkContext.broadcast(node_filter(clusters))
+def candidate_clusters(docs: DataFrame, nodes: DataFrame, width: int, percent: int, large: int = 1 << 21) -> DataFrame:
+    """Clusters (node, cluster) of shingle sets, such that all similar sets are in one cluster.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, wanted = set(), shared.value
+    A cluster with more than ``large`` shingles may only hold together by frequent shingles that the sketch did not
+    tell from others. Its sets are joined again without the rest, as long as that leaves less than half in such clusters.
+    """
+    found, part, before = [], docs, None
+    while True:
+        clusters = connected_components(candidate_links(part, width, percent)).withColumnRenamed("component", "cluster")
+        if before is not None:
+            clusters = clusters.join(rest, "node", "left_semi")  # the filter lets some others pass
+        sizes = clusters.join(nodes, "node").groupBy("cluster").agg((F.sum("n_shingles") > large).alias("large"))
+        clusters = write_table(clusters.join(sizes, "cluster"), "clusters")
+        rest = clusters.where("large").select("node")
+        count = rest.count()
+        if not count or (before is not None and 2 * count > before):
+            found.append(clusters)
+            return reduce(DataFrame.union, found).select("node", "cluster")
+        found.append(clusters.where("not large"))
+        part, before = _with_sets(docs, rest, width), count
+
+
+def _with_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Texts whose shingle sets are among the nodes, and a few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(node_filter(nodes))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {}
-            for found in _shingle_sets(batch, width):
-                if found.size and (node := set_hash(found)) not in seen and passes(wanted, node):
-                    seen.add(node)
-                    rows[node] = found.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], ["node", "shingles"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, start, stop, nodes, shingles in _clusters(batches):
-            links = similar_links([np.frombuffer(x, np.uint64) for x in shingles[start:stop]], percent)
-            yield pa.RecordBatch.from_pydict({"a": pa.array([nodes[start + i] for i, _ in links], pa.int64()), "b": pa.array([nodes[start + j] for _, j in links], pa.int64())})
-
-    # a cluster above the size of a block is compared block by block: each set goes to every pair of blocks with its own
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = docs.select("text").mapInArrow(sets, "node long, shingles binary").join(clusters, "node")
-    placed = placed.select("*", own.alias("own"), other.alias("other"))
-    task = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")
-    placed = placed.select(task, "node", "shingles")
-    return placed.repartition("task").sortWithinPartitions("task", "node").mapInArrow(compare, "a long, b long")
-
+            kept = [s.size > 0 and passes(shared.value, set_hash(s)) for s in _shingle_sets(batch, width)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
-def _clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each task's distinct nodes and their shingles, from rows sorted by task and node."""
-    for task, node, shingles in _sorted_groups(batches, ["task", "node", "shingles"]):
-        node = node.tolist()
-        cuts = [*np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1]))).tolist(), task.size]
-        yield from ((task[a], a, b, node, shingles) for a, b in zip(cuts, cuts[1:], strict=False))
+    return docs.select("text").mapInArrow(keep, "text string")
 
 
 def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -276,8 +315,8 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     rows = write_table(docs.mapInArrow(members, "doc_id long, node long, n_shingles long"), "shingle_sets")
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"))
-    clusters = connected_components(candidate_links(docs, width, percent))
-    links = connected_components(_verified_links(docs, clusters, nodes, width, percent))
+    clusters = candidate_clusters(docs, nodes, width, percent)
+    links = connected_components(cluster_links(docs, clusters, nodes, width, percent, similar_links))
     nodes = nodes.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
     found = nodes.join(least, "component").select("node", "component_id")

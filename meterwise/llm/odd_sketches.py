@@ -15,13 +15,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
 from meterwise.llm.node_filter import node_filter, passes
-from meterwise.llm.words import mix, shingle_set, small_batches, word_hashes
+from meterwise.llm.words import mix, set_hash, shingle_set, small_batches, word_hashes
 from meterwise.operators.joins import salted_join
 from meterwise.sources.sinks import write_table
 
@@ -65,7 +64,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Re
     for batch in small_batches(batches):
         words, at = word_hashes(batch["text"])
         found = [shingle_set(words[at[i] : at[i + 1]], width) for i in range(batch.num_rows)]
-        yield batch, found, [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if s.size else None for s in found]
+        yield batch, found, [set_hash(s) if s.size else None for s in found]
 
 
 def linked(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -163,6 +162,10 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return linked(len(sets), near)
 
 
+#: Finds links between the sets of a list, as :func:`similar_links` does.
+Similar = Callable[[list[np.ndarray], int], list[tuple[int, int]]]
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Shingles of the sets in ``nodes``, with its columns. A set may come several times, from several tasks."""
     shared = docs.sparkSession.sparkContext.broadcast(node_filter(nodes))
@@ -206,13 +209,13 @@ def _compare(placed: DataFrame, links: Callable[[dict], list[tuple[int, int]]])
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
 
 
-def _block_links(docs: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
+def _block_links(docs: DataFrame, clusters: DataFrame, width: int, percent: int, similar: Similar) -> DataFrame:
     """Exact links within clusters. Those of a cluster above the size of a block hold within its blocks only, each of
     which also has the same few sets of the whole cluster, its pivots."""
 
     def within(rows: dict) -> list[tuple[int, int]]:
         nodes = [node for node, _ in rows]
-        return [(nodes[i], nodes[j]) for i, j in similar_links([s for s, _ in rows.values()], percent)]
+        return [(nodes[i], nodes[j]) for i, j in similar([s for s, _ in rows.values()], percent)]
 
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.greatest(F.lit(1), F.expr(f"members div {_PIVOTS}"))) == 0)
     own = F.array(F.pmod(F.xxhash64("node"), "blocks"))
@@ -259,6 +262,20 @@ def _links_across(docs: DataFrame, clusters: DataFrame, links: DataFrame, width:
     return _compare(residents.union(queries).withColumn("task", F.xxhash64("cluster", "block", "turn")), across)
 
 
+def cluster_links(docs: DataFrame, clusters: DataFrame, nodes: DataFrame, width: int, percent: int, similar: Similar = similar_links) -> DataFrame:
+    """Exact links that connect all similar sets of each cluster.
+
+    ``clusters`` has the columns node and cluster, ``nodes`` has node and n_shingles.
+    """
+    clusters = clusters.join(nodes.select("node", "n_shingles"), "node")
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / _BLOCK).alias("blocks"), F.count("*").alias("members"))
+    clusters = write_table(clusters.join(sizes, "cluster"), "clusters")
+    links = write_table(_block_links(docs, clusters, width, percent, similar), "links")
+    if not clusters.where("blocks > 1").isEmpty():
+        links = links.union(_links_across(docs, clusters, links, width, percent))
+    return links
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100 (80 or more) of their shingles.
 
@@ -295,13 +312,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     sketches = rows.where("sketch is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
     banded = banded.join(sketches, "node").select("bucket", "node", "size", "sketch").repartition("bucket").sortWithinPartitions("bucket", "node")
     clusters = connected_components(banded.mapInArrow(lambda b: _bucket_links(b, percent), "a long, b long")).withColumnRenamed("component", "cluster")
-    clusters = clusters.join(nodes.select("node", "n_shingles"), "node")
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / _BLOCK).alias("blocks"), F.count("*").alias("members"))
-    clusters = write_table(clusters.join(sizes, "cluster"), "clusters")
-
-    links = write_table(_block_links(docs, clusters, width, percent), "links")
-    if not clusters.where("blocks > 1").isEmpty():
-        links = links.union(_links_across(docs, clusters, links, width, percent))
+    links = cluster_links(docs, clusters, nodes, width, percent)
     groups = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     found = write_table(groups.join(least, "component").select("node", "component_id"), "components")

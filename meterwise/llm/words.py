@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -151,3 +152,8 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     """The distinct shingle hashes of one text in ascending order."""
     out = np.sort(shingle_hashes(words, width))
     return out[np.concatenate(([True], out[1:] != out[:-1]))] if out.size else out
+
+
+def set_hash(found: np.ndarray) -> int:
+    """A signed 64-bit hash of a shingle set."""
+    return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)

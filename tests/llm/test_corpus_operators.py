@@ -145,6 +145,27 @@ def test_large_buckets_link_all_sets_despite_repeated_rows():
     assert {(r["a"], r["b"]) for r in links if r["need"] == 0} == {(0, i) for i in range(1, 60)}
 
 
+def test_frequent_shingles_show_in_a_full_sketch():
+    counts = np.random.default_rng(8).poisson(400, 100_000)
+    counts[:100] += 100
+    slots = ngram_join.crowded(counts)
+    assert slots[:100].all() and slots.mean() < 0.35
+
+
+def test_large_clusters_are_parted_without_losing_links(spark):
+    # made-up texts: all share 40 words, and each is there with one word changed
+    texts = [[f"t{i}w{k}" for k in range(60)] + [f"notice{k}" for k in range(40)] for i in range(60)]
+    texts += [[*t[:30], "changed", *t[31:]] for t in texts]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [r for batch in table.toArrow().to_batches() for r in ngram_join._shingle_sets(batch, 5)]
+    names = [ngram_join.set_hash(s) for s in sets]
+    nodes = spark.createDataFrame([(n, s.size) for n, s in zip(names, sets, strict=True)], "node long, n_shingles long")
+    for large in (50, 1 << 21):
+        found = dict(ngram_join.candidate_clusters(table, nodes, 5, 80, large).select("node", "cluster").collect())
+        assert all(found[names[i]] == found[names[i + 60]] for i in range(60))
+    assert {r.component_id for r in ngram_join.similarity_components(table).collect()} == set(range(60))
+
+
 def test_prefixes_share_what_they_promise():
     rng = np.random.default_rng(6)
     levels = rng.choice([0, 0, 0, 3, 9], ngram_join._SLOTS).astype(np.uint8)
