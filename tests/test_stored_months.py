@@ -18,3 +18,14 @@ def test_the_holdout_reads_its_own_months_only(spark, small_dir):
     assert same_rows(holdout.collect(), splits.holdout_rows(spark, small_dir).select(holdout.columns).collect())
     assert train.count() == splits.train_rows(spark, small_dir).count()
     assert re.search(r"PartitionFilters: \[[^]]*utc_month#\d+ >= ", plan_text(holdout))
+
+
+def test_months_are_written_in_few_files(spark, small_dir, tmp_path):
+    for name in ("buildings", "weather_train"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    readings = spark.read.parquet(f"{small_dir}/meter_readings.parquet")
+    readings.repartition(6).write.parquet(f"{tmp_path}/meter_readings.parquet")
+    got = combined.combine_training_data(spark, str(tmp_path))
+    assert same_rows(got.collect(), combined.combined_training_rows(spark, small_dir).select(got.columns).collect())
+    files = got.inputFiles()  # a month's readings come from all six files, but go to one task
+    assert len(files) == len({re.search("utc_month=([^/]*)", f)[1] for f in files})
