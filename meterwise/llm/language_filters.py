@@ -76,6 +76,19 @@ class LanguageFilters:
         return self.languages[best], float(shares[best])
 
 
+def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct n-grams (lang, gram, n) of rows with text and lang, in pieces, as each byte of text may take 75 bytes here."""
+    for batch in small_batches(batches, most=1 << 21):
+        for lang in set(batch["lang"].to_pylist()):
+            texts = batch.filter(pa.compute.equal(batch["lang"], lang))["text"]
+            found = [g for text in texts for g in _grams(text.as_py())]
+            if sum(g.size for g in found):
+                grams, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_pydict(
+                    {"lang": [lang] * grams.size, "gram": grams.astype(np.int64), "n": counts.astype(np.int64)}
+                )
+
+
 def fit_language_filters(
     labelled: DataFrame, max_docs: int = 20_000, min_share: float = 3e-5, slots: int = 1 << 20, hashes: int = 2
 ) -> LanguageFilters:
@@ -93,18 +106,7 @@ def fit_language_filters(
     bounds = labelled.sparkSession.createDataFrame([(r.lang, r.bound) for r in sizes], "lang string, bound double")
     rows = rows.join(F.broadcast(bounds), "lang").where("at <= bound").dropDuplicates(["lang", "at"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in set(batch["lang"].to_pylist()):
-                texts = batch.filter(pa.compute.equal(batch["lang"], lang))["text"]
-                found = [g for text in texts for g in _grams(text.as_py())]
-                if sum(g.size for g in found):
-                    grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                    yield pa.RecordBatch.from_pydict(
-                        {"lang": [lang] * grams.size, "gram": grams.astype(np.int64), "n": counts.astype(np.int64)}
-                    )
-
-    counts = rows.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
+    counts = rows.select("text", "lang").mapInArrow(gram_counts, "lang string, gram long, n long")
     counts = write_table(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_grams")
     # at most 1 / min_share n-grams of a language qualify, so what is collected is bounded
     per_lang = (

@@ -16,12 +16,13 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
-from meterwise.llm.node_filter import node_filter, passes
+from meterwise.llm.node_filter import node_filter, passes, passing
 from meterwise.llm.odd_sketches import cluster_links
 from meterwise.llm.words import free_name, set_hash, shingle_set, small_batches, word_hashes
 from meterwise.sources.sinks import write_table
@@ -325,12 +326,22 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def keep_one_per_component(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of similar documents, keep one row of the smallest id. Rows with a null id always stay."""
-    found = similarity_components(docs, width, percent)
-    name, row = (free_name(docs.columns, c) for c in ("_kept", "_row"))
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
-    one = Window.partitionBy(name).orderBy(F.xxhash64("text"))
-    chosen = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col(name)).withColumn(row, F.row_number().over(one))
-    return chosen.where(f"{row} = 1").select(*(f"`{c}`" for c in docs.columns)).union(docs.where("doc_id is null"))
+    found = similarity_components(docs, width, percent).where("doc_id is not null")
+    ids = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    ids = write_table(ids.where("n > 1 or not kept"), "joined_ids")
+    shared = docs.sparkSession.sparkContext.broadcast(node_filter(ids.select(F.xxhash64("doc_id").alias("node"))))
+
+    @F.pandas_udf("boolean")
+    def listed(nodes: pd.Series) -> pd.Series:
+        return pd.Series(passing(shared.value, nodes.to_numpy()))
+
+    # most rows are alone with their id and stay, so that only the others' texts, and a few more, need to be sent
+    sent = F.col("doc_id").isNotNull() & listed(F.xxhash64(F.col("doc_id").cast("long")))
+    name, row = (free_name(docs.columns, c) for c in ("_dropped", "_row"))
+    dropped = ids.where("not kept").select(F.col("doc_id").alias(name))
+    one = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    chosen = docs.where(sent).join(dropped, F.col("doc_id") == F.col(name), "left_anti").withColumn(row, F.row_number().over(one))
+    return docs.where(~sent).union(chosen.where(f"{row} = 1").drop(row))
 
 
 def document_ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ def passes(table: np.ndarray, node: int) -> bool:
     return bool(table[node % _FILTER >> 3] >> (node & 7) & 1)
 
 
+def passing(table: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Which nodes of an array pass."""
+    return (table[nodes % _FILTER >> 3] >> (nodes & 7) & 1).astype(bool)
+
+
 def node_filter(nodes: DataFrame) -> np.ndarray:
     """Bitmap of 8 MB over the nodes' lowest bits."""
 

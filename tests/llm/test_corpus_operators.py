@@ -6,6 +6,7 @@ import collections
 import itertools
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +123,15 @@ def test_similar_documents_share_a_component(docs, nothing):
     assert ngram_join.similarity_components(nothing).count() == 0
 
 
+def test_texts_without_duplicates_stay_where_they_are(spark):
+    text = "concat_ws(' ', transform(sequence(1, 20), i -> hash(if(id = 399, 0, id), i)))"
+    table = spark.range(0, 400, 1, 4).selectExpr("id as doc_id", f"{text} as text")
+    place = F.spark_partition_id().alias("place")
+    before = {r.doc_id: r.place for r in table.select("doc_id", place).collect()}
+    after = {r.doc_id: r.place for r in ngram_join.keep_one_per_component(table).select("doc_id", place).collect()}
+    assert after == {k: v for k, v in before.items() if k != 399}
+
+
 def test_links_match_all_pairs(monkeypatch):
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.choice(60, rng.integers(1, 40)).astype(np.uint64)) for _ in range(150)]
@@ -282,6 +292,19 @@ def test_any_number_of_languages_is_learned(spark):
     assert [filters.predict(t)[0] for t in texts.values()] == list(texts)
 
 
+def test_memory_of_counting_ngrams_is_bounded():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 123, 1 << 14, np.uint8).tobytes().decode() for _ in range(1 << 10)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)})
+    tracemalloc.start()
+    try:
+        total = sum(pa.compute.sum(found["n"]).as_py() for found in language_filters.gram_counts(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 250e6
+    finally:
+        tracemalloc.stop()
+    assert total == sum(g.size for t in texts for g in language_filters._grams(t))
+
+
 def test_sampled_pieces_decode_to_the_text(docs, nothing):
     first = piece_sampling.decode_pieces(piece_sampling.sample_pieces(docs, seed=1)).collect()
     assert all(r.decoded == r.text for r in first)
