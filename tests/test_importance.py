@@ -7,9 +7,11 @@ import random
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from meterwise.plans.importance import encode_levels, feature_importance, permutation_importance
 from meterwise.plans.model_inputs import MODEL_FEATURES
+from meterwise.sources.sinks import write_table
 
 
 def test_swapping_a_feature_adds_its_share_of_the_variance(spark):
@@ -31,6 +33,14 @@ def test_levels_of_categories(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 2.0), (2, 5.0), (3, None)]
 
 
+def test_repetitive_rows_are_read_by_many_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id", "0 as same").coalesce(1)
+    back = write_table(rows, "repetitive", rows_per_file=100)
+    # opening a file counts as 4 MB, and a task reads up to 128 MB
+    assert max(r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()) <= 32 * 100
+    assert sorted(r.id for r in back.collect()) == list(range(20_000))
+
+
 def test_all_model_features_are_ranked(spark, medium_dir):
     got = {r.feature: r.importance for r in feature_importance(spark, medium_dir, trees=5).collect()}
     assert set(got) == {"meter", *MODEL_FEATURES}
